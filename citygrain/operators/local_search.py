@@ -1,0 +1,119 @@
+"""Groupings found by local search, from many starts in parallel.
+
+Each step of such a search depends on the one before, so Spark spreads the starts and not the steps. Every start gets
+the whole problem: pass only aggregates whose size is fixed by the number of zones, never trips or places.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from citygrain.runtime import materialize, runs_in_tasks
+
+MAX_PROBLEM_ROWS = 1_000_000
+_GAIN = 1e-12
+
+
+def _best_of_starts(
+    problem: DataFrame, search: Callable[[pd.DataFrame, int], pd.DataFrame], schema: str, starts: int
+) -> DataFrame:
+    """The rows of the start whose ``search`` gives the highest ``score``; the first such start if several do."""
+    problem = materialize(problem)
+    if problem.count() > MAX_PROBLEM_ROWS:
+        raise ValueError(f"A local search takes at most {MAX_PROBLEM_ROWS} rows")
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        start = int(rows["start"].iloc[0])
+        return search(rows, start).assign(start=start)
+
+    copies = problem.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+    tasks = min(starts, problem.sparkSession.sparkContext.defaultParallelism)
+    results = materialize(copies.repartition(tasks, "start").groupBy("start").applyInPandas(run, f"{schema}, start int"))
+    best = results.orderBy(F.desc("score"), "start").select("start").limit(1)
+    return results.join(best, "start").drop("start")
+
+
+def modularity_communities(edges: DataFrame, starts: int = 8) -> DataFrame:
+    """For each ``node``: its ``weight``, the lowest node of its ``community``, and the modularity as ``score``.
+
+    ``edges`` holds each undirected edge once as ``a``, ``b`` and ``weight``, with labels ``a_hint`` and ``b_hint``
+    of a known grouping. One search starts from that grouping, so the result is never worse. No move of a node and
+    no merger of two communities improves it (after Blondel et al., 2008).
+    """
+    schema = "node long, weight long, community long, score double"
+    return _best_of_starts(edges, _search_communities, schema, starts)
+
+
+@runs_in_tasks
+def _search_communities(edges: pd.DataFrame, start: int) -> pd.DataFrame:
+    random = np.random.default_rng(start)
+    nodes, first, ends = np.unique(pd.concat([edges["a"], edges["b"]]), return_index=True, return_inverse=True)
+    weights = np.zeros((len(nodes), len(nodes)), dtype=np.int64)
+    weights[tuple(ends.reshape(2, -1))] = edges["weight"]
+    weights = weights + weights.T
+    shares = weights.sum(axis=1) / weights.sum()
+    surplus = weights / weights.sum() - np.outer(shares, shares)
+
+    hints = pd.concat([edges["a_hint"], edges["b_hint"]]).iloc[first]
+    labels = np.arange(len(nodes)) if start else pd.factorize(hints, use_na_sentinel=False)[0]
+    while True:
+        labels = _move_nodes(surplus, labels, random)
+        members = np.eye(labels.max() + 1)[labels]
+        between = members.T @ surplus @ members
+        merged = _move_nodes(between, np.arange(len(between)), random)
+        if merged.max() == labels.max():
+            lowest = nodes[members.argmax(axis=0)][labels]
+            return pd.DataFrame(
+                {"node": nodes, "weight": weights.sum(axis=1), "community": lowest, "score": between.trace()}
+            )
+        labels = merged[labels]
+
+
+def _move_nodes(surplus: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move each node to the group that draws it most until none moves; return labels without gaps."""
+    pull = surplus - np.diag(surplus.diagonal())
+    moved = True
+    while moved:
+        moved = False
+        for node in random.permutation(len(labels)):
+            drawn = np.bincount(labels, weights=pull[node], minlength=len(labels))
+            if drawn.max() > drawn[labels[node]] + _GAIN:
+                labels[node], moved = drawn.argmax(), True
+    return np.unique(labels, return_inverse=True)[1]
+
+
+def k_means(vectors: DataFrame, k: int, starts: int = 64) -> DataFrame:
+    """For each ``id`` with a ``vector``: the lowest id of its ``cluster`` and its ``distance`` from the mean.
+
+    There are ``k`` non-empty clusters, or one per distinct vector if those are fewer, and no vector is nearer to
+    another cluster's mean than to its own. MLlib's k-means promises neither.
+    """
+    schema = "id long, cluster long, distance double, score double"
+    return _best_of_starts(vectors, partial(_search_means, k=k), schema, starts).drop("score")
+
+
+@runs_in_tasks
+def _search_means(rows: pd.DataFrame, start: int, k: int) -> pd.DataFrame:
+    rows = rows.sort_values("id")
+    vectors = np.stack(rows["vector"].to_numpy())
+    distinct = np.unique(vectors, axis=0)
+    means = np.random.default_rng(start).choice(distinct, min(k, len(distinct)), replace=False)
+    cost = np.inf
+    while True:
+        distances = np.linalg.norm(vectors[:, None] - means, axis=2)
+        labels, nearest = distances.argmin(axis=1), distances.min(axis=1)
+        empty = np.setdiff1d(np.arange(len(means)), labels)
+        if empty.size:
+            means[empty[0]] = vectors[nearest.argmax()]
+        elif nearest @ nearest < cost:
+            cost = nearest @ nearest
+            means = np.stack([vectors[labels == label].mean(axis=0) for label in range(len(means))])
+        else:
+            lowest = rows["id"].groupby(labels).transform("min")
+            return pd.DataFrame({"id": rows["id"], "cluster": lowest, "distance": nearest, "score": -cost})

@@ -29,11 +29,18 @@ CATEGORY_RULES = {
 }
 OTHER = "other"
 ATTRACTION = "culture_attraction"
+HUB = "transport_hub"
 CATEGORIES = tuple(sorted([*CATEGORY_RULES, OTHER]))
 
 # Listings that agree in these columns are one place.
 IDENTITY = ("feature_name_norm", "lat_round", "lon_round")
 
+PLACE_TYPES = {
+    "row_no": "bigint",
+    **dict.fromkeys(("feature_name", "feature_name_norm", "poi_category"), "string"),
+    **dict.fromkeys(("latitude", "longitude", "lat_round", "lon_round"), "double"),
+}
+
 
 def describe(listings: DataFrame) -> DataFrame:
     """Clean the names, and add the category and the columns of a place's identity."""

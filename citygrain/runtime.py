@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -9,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from citygrain.sources import filesystem
@@ -61,3 +62,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor() as pool:
         return [future.result() for future in [pool.submit(target) for target in targets]]
+
+
+def runs_in_tasks(function: Callable[..., Result]) -> Callable[..., Result]:
+    """Send this function's code along with the tasks, so that executors need not have the package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

@@ -21,7 +21,7 @@ from citygrain.functions.casts import parse_number, to_number
 from citygrain.functions.geometry import parse_point
 from citygrain.operators.columns import literal_table, named, stack, with_computed
 from citygrain.runtime import run_together
-from citygrain.sources.catalog import read_input
+from citygrain.sources.catalog import read_input, stream_input
 from citygrain.sources.files import CSV_DIALECT, read_csv_text, suffix_of, with_file_order, without_missing
 
 LISTING = ("row_no", "feature_name", "kinds", "latitude", "longitude")
@@ -144,6 +144,10 @@ def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings_from_table(read_input(spark, data_dir, "poi_places"), TABLE_COLUMNS)
 
 
+def stream_listings(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return listings_from_table(stream_input(spark, data_dir, "poi_places", files_per_batch), TABLE_COLUMNS)
+
+
 def load_later_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of the later export, ``poi_csv_records``."""
     return listings_from_records(read_input(spark, data_dir, "poi_csv_records"), EXPORT_COLUMNS)

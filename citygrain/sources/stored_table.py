@@ -13,13 +13,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from citygrain.operators.columns import empty_table
 from citygrain.runtime import cached
@@ -36,30 +35,23 @@ class Change(NamedTuple):
 @dataclass
 class _Commit:
     number: int = 0
-    schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
-        """``partition_by`` computes a row's partition, such as its month. It should have few distinct values."""
+    def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str], partition_by: Column | None = None):
+        """Open the table at ``path``, which is empty until its first change.
+
+        ``partition_by`` computes a row's partition, such as its month. It should have few distinct values.
+        """
         self.spark = spark
         self.path = path
+        self.types = types
         self._partition = F.lit("all")
         if partition_by is not None:
             self._partition = F.coalesce(partition_by.cast("string"), F.lit("none"))
 
-    def exists(self) -> bool:
-        return self._latest().schema is not None
-
-    def create(self, schema: StructType | str) -> StoredTable:
-        """Start an empty table, unless there is one already."""
-        if not self.exists():
-            fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(_Commit(schema=fields.jsonValue()))
-        return self
-
     def partitions(self) -> list[str]:
         return sorted(self._latest().folders)
 
@@ -71,62 +63,69 @@ class StoredTable:
         """The highest number applied from each source."""
         return self._latest().applied
 
-    def has_applied(self, change: Change | None) -> bool:
-        return change is not None and self.applied().get(change.source, -1) >= change.number
+    def has_applied(self, change: Change) -> bool:
+        return self.applied().get(change.source, -1) >= change.number
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
-        commit = self._latest()
-        if commit.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        schema = StructType.fromJson(commit.schema)
         paths = [
             f"{self.path}/data/{folder}/part={partition}"
-            for partition, folders in commit.folders.items()
+            for partition, folders in self._latest().folders.items()
             if partitions is None or partition in partitions
             for folder in folders
         ]
         if not paths:
-            return empty_table(self.spark, {column.name: column.dataType for column in schema})
+            return empty_table(self.spark, self.types)
+        schema = ", ".join(f"{name} {kind}" for name, kind in self.types.items())
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def append(self, rows: DataFrame, change: Change | None = None) -> None:
-        self.replace(rows, (), change)
+    def append(self, rows: DataFrame, *changes: Change) -> None:
+        self.replace(rows, (), *changes)
 
-    def overwrite(self, rows: DataFrame, change: Change | None = None) -> None:
-        self.replace(rows, self.partitions(), change)
+    def overwrite(self, rows: DataFrame, *changes: Change) -> None:
+        self.replace(rows, self.partitions(), *changes)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str], change: Change | None = None) -> None:
-        """Take out ``partitions`` and add ``rows`` in one step, unless ``change`` has been applied before."""
-        if self.has_applied(change):
+    def replace(self, rows: DataFrame, partitions: Collection[str], *changes: Change) -> None:
+        """Take out ``partitions``, add ``rows`` and record ``changes``, all in one step; skip a recorded change."""
+        if any(map(self.has_applied, changes)):
             return
         commit = self._latest()
         folder = uuid.uuid4().hex
-        rows.withColumn("part", self._partition).write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
+        laid_out = rows.select(*self.types, self._partition.alias("part"))
+        laid_out.write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
 
-        commit.schema = rows.schema.jsonValue()
+        commit.number += 1
+        commit.applied.update(changes)
         commit.folders = {kept: folders for kept, folders in commit.folders.items() if kept not in partitions}
         for name in filesystem.list_names(self.spark, f"{self.path}/data/{folder}"):
             if name.startswith("part="):
                 commit.folders.setdefault(name.removeprefix("part="), []).append(folder)
-        if change:
-            commit.applied[change.source] = change.number
-        self._publish(commit)
+        record = f"{self.path}/commits/{commit.number:012d}.json"
+        filesystem.publish_text(self.spark, record, json.dumps(asdict(commit)))
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: Change | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *changes: Change) -> None:
         """Rewrite the partitions that ``rows`` touch as ``combine(their stored rows, rows)``."""
-        if self.has_applied(change):
+        if any(map(self.has_applied, changes)):
             return
         with cached(rows):
             touched = self.partitions_of(rows)
             if touched:
-                self.replace(combine(self.read(touched), rows), touched, change)
+                self.replace(combine(self.read(touched), rows), touched, *changes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that have the keys of ``rows`` and insert the others. Repeating it is harmless."""
-        self.merge(rows, lambda stored, new: new.unionByName(stored.join(new, list(keys), "left_anti")))
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            merged = stored.join(new, list(keys), "left_anti").unionByName(new.select(*self.types))
+            # Otherwise every task would add a sliver of a file to every partition.
+            return merged.withColumn("part", self._partition).hint("rebalance", "part")
+
+        self.merge(rows, combine)
+
+    def add_counts(self, rows: DataFrame, count: str, change: Change) -> None:
+        """Add the column ``count`` of ``rows`` to the stored rows that equal them in all other columns."""
+        keys = [name for name in self.types if name != count]
+        self.merge(rows, lambda stored, new: stored.unionByName(new).groupBy(keys).agg(F.sum(count).alias(count)), change)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current table does not use, for a retention job to expire once nobody reads them."""
@@ -139,8 +138,3 @@ class StoredTable:
         if name is None:
             return _Commit()
         return _Commit(**json.loads(filesystem.read_text(self.spark, f"{self.path}/commits/{name}")))
-
-    def _publish(self, commit: _Commit) -> None:
-        commit.number += 1
-        path = f"{self.path}/commits/{commit.number:012d}.json"
-        filesystem.publish_text(self.spark, path, json.dumps(asdict(commit)))

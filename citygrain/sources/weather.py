@@ -11,7 +11,7 @@ from citygrain.functions.casts import parse_date, to_number
 from citygrain.functions.json_text import parse_json
 from citygrain.operators.columns import harmonize_columns, with_computed
 from citygrain.runtime import scratch_path
-from citygrain.sources.catalog import read_input
+from citygrain.sources.catalog import read_input, stream_input
 from citygrain.sources.files import read_csv_text, suffix_of, with_file_order, write_table
 
 ELEMENTS = ("tmax", "tmin", "prcp", "awnd", "snow")
@@ -72,6 +72,10 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_observations(read_input(spark, data_dir, "weather_observations"))
 
 
+def stream_observations(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return project_observations(stream_input(spark, data_dir, "weather_observations", files_per_batch))
+
+
 def weather_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the later weather responses, typed but not sanitized; unreadable bodies are set aside."""
     responses = read_input(spark, data_dir, "weather_responses")

@@ -103,6 +103,17 @@ def load_zones(spark: SparkSession, data_dir: str) -> ZoneLayer:
     return ZoneLayer(shapes, coordinate_system(declaration) if declaration else CITY_PLANE)
 
 
+def load_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``borough`` per zone id: the smallest, where its shapes disagree."""
+    return load_zones(spark, data_dir).shapes.groupBy("taxi_zone_id").agg(F.min("borough").alias("borough"))
+
+
+def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct ids of the zones that are named as airports."""
+    shapes = load_zones(spark, data_dir).shapes
+    return shapes.where(F.col("zone_name").rlike("(?i)airport")).select("taxi_zone_id").distinct()
+
+
 def vertices(shapes: DataFrame) -> DataFrame:
     """One row per vertex (``x``, ``y``), with ``polygon_no``, ``ring_no`` and ``vertex_no`` counted from 1."""
     rows = shapes.withColumnRenamed("polygons", "piece")

@@ -25,6 +25,7 @@ CITY_STATION = "USW00094728"
 
 FIRST_DAY = date(YEAR, 1, 1)
 LAST_DAY = date(YEAR, 12, 31)
+LAST_TRAINING_DAY = date(YEAR, 10, 31)
 
 
 def months_of(year: int) -> list[str]:
