@@ -21,7 +21,7 @@ from citygrain.sources.trips import (
     TRIP_TYPES,
     ZONES,
     load_trips,
-    read_trip_tables,
+    load_trip_tables,
     tag_mode,
 )
 
@@ -107,7 +107,7 @@ def find_copies(source: DataFrame, mode: str) -> DataFrame:
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that were reported more than once, which the facts count in full."""
-    return stack(find_copies(table, mode) for mode, table in read_trip_tables(spark, data_dir).items())
+    return stack(find_copies(table, mode) for mode, table in load_trip_tables(spark, data_dir).items())
 
 
 def net_of_reversals(trips: DataFrame) -> DataFrame:

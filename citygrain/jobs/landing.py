@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from citygrain.jobs.output import publish
 from citygrain.operators.columns import literal_table, stack
 from citygrain.runtime import run_together, scratch_path
-from citygrain.sources.trips import check_months, monthly_file_name, read_trip_tables, tag_mode
+from citygrain.sources.trips import check_months, monthly_file_name, load_trip_tables, tag_mode
 from citygrain.study import MODES, YEAR, months_of
 
 _REPORT = "trip_mode string, file_month string, file_name string, status string, row_count bigint"
@@ -25,7 +25,7 @@ def land_trips(
     A rerun overwrites each month. A month without rows is warned of and not written. The month filter reaches
     the scan, so a copy skips the row groups of other deliveries, and nothing is shuffled.
     """
-    tables = read_trip_tables(spark, data_dir, modes)
+    tables = load_trip_tables(spark, data_dir, modes)
     months = months_of(year)
     deliveries = stack(tag_mode(table.select("file_month"), mode) for mode, table in tables.items())
     arrived = deliveries.where(F.col("file_month").isin(months)).distinct().collect()

@@ -11,7 +11,7 @@ from citygrain.functions.arithmetic import all_of
 from citygrain.functions.dates import seconds_between
 from citygrain.operators.columns import conform_to, stack
 from citygrain.operators.filters import in_time_order, in_year, none_negative, null_out_of_range
-from citygrain.sources.trips import MEASURES, TIMES, TRIP_TYPES, harmonize_trips, load_trips, read_trip_tables
+from citygrain.sources.trips import MEASURES, TIMES, TRIP_TYPES, harmonize_trips, load_trips, load_trip_tables
 from citygrain.study import FIRST_ZONE, LAST_ZONE, MODES, YEAR
 
 
@@ -92,5 +92,5 @@ def trip_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning does to each mode, even to one without trips."""
     return stack(
         audit_cleaning(harmonize_trips(table, mode)).select(F.lit(mode).alias("trip_mode"), "*")
-        for mode, table in read_trip_tables(spark, data_dir).items()
+        for mode, table in load_trip_tables(spark, data_dir).items()
     )

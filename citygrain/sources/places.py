@@ -144,7 +144,7 @@ def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings_from_table(read_input(spark, data_dir, "poi_places"), TABLE_COLUMNS)
 
 
-def stream_listings(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_listings(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return listings_from_table(stream_input(spark, data_dir, "poi_places", files_per_batch), TABLE_COLUMNS)
 
 

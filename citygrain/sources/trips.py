@@ -81,7 +81,7 @@ def _typed(field: T.StructField) -> Column:
     return value.alias(field.name)
 
 
-def read_trip_tables(spark: SparkSession, data_dir: str, modes: Iterable[str] = MODES) -> dict[str, DataFrame]:
+def load_trip_tables(spark: SparkSession, data_dir: str, modes: Iterable[str] = MODES) -> dict[str, DataFrame]:
     """Each mode's table ``<mode>_trips``, with whatever columns it has."""
     paths = {mode: input_path(data_dir, f"{mode}_trips") for mode in checked_modes(modes)}
     return dict(zip(paths, run_together(spark, [partial(spark.read.parquet, path) for path in paths.values()])))
@@ -89,10 +89,10 @@ def read_trip_tables(spark: SparkSession, data_dir: str, modes: Iterable[str] =
 
 def load_trips(spark: SparkSession, data_dir: str, modes: Iterable[str] = MODES) -> DataFrame:
     """The modes' tables harmonized and stacked, uncleaned, with their ``file_month``."""
-    return stack(harmonize_trips(table, mode) for mode, table in read_trip_tables(spark, data_dir, modes).items())
+    return stack(harmonize_trips(table, mode) for mode, table in load_trip_tables(spark, data_dir, modes).items())
 
 
-def stream_trips(
+def arriving_trips(
     spark: SparkSession, data_dir: str, modes: Iterable[str] = MODES, files_per_batch: int | None = None
 ) -> DataFrame:
     """``load_trips`` as a stream of arriving files."""
@@ -122,7 +122,7 @@ def read_year(spark: SparkSession, raw_dir: str, mode: str, year: int, allow_mis
     if paths or f"{mode}_trips.parquet" not in names:
         arrived, layouts = paths, _read_by_schema(spark, list(paths.values()))
     else:
-        table = read_trip_tables(spark, raw_dir, [mode])[mode].where(F.col("file_month").startswith(f"{year}-"))
+        table = load_trip_tables(spark, raw_dir, [mode])[mode].where(F.col("file_month").startswith(f"{year}-"))
         arrived, layouts = [row.file_month for row in table.select("file_month").distinct().collect()], [table]
     check_months(mode, year, arrived, allow_missing)
     return stack(harmonize_trips(layout, mode) for layout in layouts) if arrived else None

@@ -72,7 +72,7 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_observations(read_input(spark, data_dir, "weather_observations"))
 
 
-def stream_observations(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_observations(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return project_observations(stream_input(spark, data_dir, "weather_observations", files_per_batch))
 
 

@@ -35,3 +35,7 @@ def standalone(statement: str) -> str:
 def definition(name: str) -> str:
     """The standalone statement of ``NAME.sql``."""
     return standalone(_statements()[name])
+
+
+def defined_names() -> set[str]:
+    return set(_statements())

@@ -10,7 +10,7 @@ from citygrain.plans.facts import with_pickup_zone
 from citygrain.plans.trips import clean_trips
 from citygrain.runtime import scratch_path
 from citygrain.sources.stored_table import Change, StoredTable
-from citygrain.sources.trips import stream_trips
+from citygrain.sources.trips import arriving_trips
 from citygrain.streaming.runner import run_streams
 
 WINDOW = "60 minutes"
@@ -42,4 +42,4 @@ def monitor_demand(trips: DataFrame, output_dir: str, interval: str | None = Non
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's pickups over the last hour, every quarter of an hour, late trips included."""
-    return monitor_demand(stream_trips(spark, data_dir), scratch_path(spark, "demand"))
+    return monitor_demand(arriving_trips(spark, data_dir), scratch_path(spark, "demand"))

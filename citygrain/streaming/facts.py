@@ -18,8 +18,8 @@ from citygrain.plans.trips import clean_trips
 from citygrain.plans.weather import latest_per_day, of_station
 from citygrain.runtime import scratch_path
 from citygrain.sources.stored_table import StoredTable
-from citygrain.sources.trips import stream_trips
-from citygrain.sources.weather import stream_observations
+from citygrain.sources.trips import arriving_trips
+from citygrain.sources.weather import arriving_observations
 from citygrain.streaming.runner import run_streams
 
 
@@ -60,10 +60,10 @@ def _wide_facts(trips: DataFrame) -> DataFrame:
 
 def stream_zone_date_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean facts, kept current from the trip files as they arrive."""
-    return maintain_facts(stream_trips(spark, data_dir), scratch_path(spark, "facts"))
+    return maintain_facts(arriving_trips(spark, data_dir), scratch_path(spark, "facts"))
 
 
 def stream_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table, kept current from streams of trips and of weather, whichever comes first."""
-    trips, observations = stream_trips(spark, data_dir), stream_observations(spark, data_dir)
+    trips, observations = arriving_trips(spark, data_dir), arriving_observations(spark, data_dir)
     return maintain_master(trips, observations, load_zone_features(spark, data_dir), scratch_path(spark, "master"))

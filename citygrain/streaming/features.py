@@ -10,7 +10,7 @@ from citygrain.incremental.places import latitude_band
 from citygrain.plans.features import FEATURE_TYPES, zone_features
 from citygrain.plans.places import IDENTITY, PLACE_TYPES, distinct_places, locate
 from citygrain.runtime import cached, scratch_path
-from citygrain.sources.places import stream_listings
+from citygrain.sources.places import arriving_listings
 from citygrain.sources.stored_table import StoredTable
 from citygrain.sources.zones import ZoneLayer, load_zones
 from citygrain.streaming.runner import run_streams
@@ -55,5 +55,5 @@ def _contest(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFram
 
 def stream_poi_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone features, kept current from listings that arrive in any order."""
-    listings, zones = stream_listings(spark, data_dir), load_zones(spark, data_dir)
+    listings, zones = arriving_listings(spark, data_dir), load_zones(spark, data_dir)
     return maintain_features(listings, zones, scratch_path(spark, "features"))

@@ -14,7 +14,7 @@ from citygrain.plans.facts import FACT_KEYS, FACT_TYPES, with_pickup_zone
 from citygrain.plans.trips import clean_trips
 from citygrain.runtime import run_together, scratch_path
 from citygrain.sources.stored_table import Change, StoredTable
-from citygrain.sources.trips import TRIP_TYPES, stream_trips
+from citygrain.sources.trips import TRIP_TYPES, arriving_trips
 from citygrain.streaming.runner import run_streams
 
 # A month stays open until the deliveries of this many further months are through.
@@ -75,6 +75,6 @@ class MonthlyClose:
 def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, zone and mode: the pickups published when the month closed, and those that came after."""
     books = MonthlyClose(spark, scratch_path(spark, "close"))
-    books.follow(stream_trips(spark, data_dir))
+    books.follow(arriving_trips(spark, data_dir))
     books.close_all()
     return books.counts()

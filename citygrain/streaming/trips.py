@@ -14,7 +14,7 @@ from citygrain.plans.trips import clean_trips, is_valid_zone, rejected_trips
 from citygrain.plans.weather import load_city_weather
 from citygrain.runtime import materialize, run_together, scratch_path
 from citygrain.sources.stored_table import Change, StoredTable
-from citygrain.sources.trips import TRIP_TYPES, ZONES, stream_trips
+from citygrain.sources.trips import TRIP_TYPES, ZONES, arriving_trips
 from citygrain.streaming.runner import run_streams
 from citygrain.study import YEAR
 
@@ -69,10 +69,10 @@ def store_distinct_trips(trips: DataFrame, output_dir: str, interval: str | None
 def stream_trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean trip, as it arrives, with the attractions at both its ends and the weather of its day."""
     features, weather = load_zone_counts(spark, data_dir), load_city_weather(spark, data_dir)
-    return enrich_trips(stream_trips(spark, data_dir), features, weather, scratch_path(spark, "trips"))
+    return enrich_trips(arriving_trips(spark, data_dir), features, weather, scratch_path(spark, "trips"))
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct clean trips per date, zone and mode, however often each was delivered."""
-    stored = store_distinct_trips(stream_trips(spark, data_dir), scratch_path(spark, "distinct"))
+    stored = store_distinct_trips(arriving_trips(spark, data_dir), scratch_path(spark, "distinct"))
     return with_pickup_zone(stored).groupBy(*FACT_KEYS).agg(F.count("*").alias("distinct_trips"))

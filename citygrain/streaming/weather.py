@@ -10,7 +10,7 @@ from citygrain.operators.ranking import keep_last
 from citygrain.plans.weather import STATION_DAY, WEATHER_TYPES, sanitize
 from citygrain.runtime import scratch_path
 from citygrain.sources.stored_table import Change, StoredTable
-from citygrain.sources.weather import stream_observations
+from citygrain.sources.weather import arriving_observations
 from citygrain.streaming.runner import run_streams
 
 _TYPES = {"station": "string", "date": "date", **WEATHER_TYPES, "row_no": "bigint", "versions": "bigint"}
@@ -36,4 +36,4 @@ def maintain_weather(observations: DataFrame, output_dir: str, interval: str | N
 
 def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest sanitized record of every station and day, and how many records there were."""
-    return maintain_weather(stream_observations(spark, data_dir), scratch_path(spark, "weather"))
+    return maintain_weather(arriving_observations(spark, data_dir), scratch_path(spark, "weather"))
