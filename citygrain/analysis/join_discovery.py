@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citygrain.functions.arithmetic import sum_where
+from citygrain.functions.arithmetic import or_zero, sum_where
 from citygrain.functions.casts import parse_date, parse_number, to_number, to_timestamp, whole_number
 from citygrain.functions.dates import month_label
 from citygrain.functions.geometry import parse_point
@@ -40,7 +40,7 @@ def discover_joins(tables: Mapping[str, DataFrame], layers: Mapping[str, Coordin
 
     ``layers`` gives the coordinate system of each table that has ``polygons``. A coverage is the share of a
     column's non-null rows that find a partner. The score is the geometric mean of both coverages, discounted when
-    there are so few shared values that they may meet by chance.
+    the values may meet by chance: when they are few, or are numbers in columns of unlike names.
     """
     cells = materialize(stack(_distinct_cells(name, table) for name, table in tables.items()))
     spatial = [_spatial_readings(cells, name, tables[name], system) for name, system in layers.items()]
@@ -117,29 +117,46 @@ def _spatial_readings(cells: DataFrame, name: str, layer: DataFrame, system: Coo
     )
 
 
+def _name_likeness(one: Column, other: Column) -> Column:
+    """The share of three-letter runs that the names of two columns have in common."""
+    first, second = (
+        F.regexp_extract_all(F.lower(F.substring_index(name, ".", -1)), F.lit("(?=(.{3}))")) for name in (one, other)
+    )
+    return or_zero(F.try_divide(F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second))))
+
+
 def _ranked(overlap: DataFrame) -> DataFrame:
-    left, right = F.col("left_column"), F.col("right_column")
+    one, other = F.col("left_column"), F.col("right_column")
     coverage = F.col("matched_rows") / F.col("left_rows")
     pairs = (
         overlap.where(F.col("shared_distinct") > 0)
-        .groupBy(F.least(left, right).alias("left"), F.greatest(left, right).alias("right"), "domain", "shared_distinct")
+        .groupBy(F.least(one, other).alias("left"), F.greatest(one, other).alias("right"), "domain", "shared_distinct")
         .agg(
-            F.max(F.when(left < right, coverage)).alias("left_coverage"),
-            F.max(F.when(left > right, coverage)).alias("right_coverage"),
+            F.max(F.when(one < other, coverage)).alias("left_coverage"),
+            F.max(F.when(one > other, coverage)).alias("right_coverage"),
+            F.bool_and(F.col("left_rows") == F.col("left_distinct")).alias("both_unique"),
         )
     )
-    score = F.sqrt(F.col("left_coverage") * F.col("right_coverage")) * (1 - 1 / F.sqrt("shared_distinct"))
-    sides = [
-        F.regexp_extract(side, r"^([^.]*)\.(.*)", group).alias(f"{side}_{part}")
-        for side in ("left", "right")
-        for group, part in ((1, "table"), (2, "key"))
-    ]
+    # Any two ranges of whole numbers overlap, and so do any two row counters: numbers need more evidence.
+    evidence = F.when(F.col("both_unique"), 0.0).otherwise(_name_likeness(F.col("left"), F.col("right")))
+    trust = F.when(F.col("domain") == "number", 0.25 + 0.75 * F.sqrt(evidence)).otherwise(1.0)
+    score = trust * F.sqrt(F.col("left_coverage") * F.col("right_coverage")) * (1 - 1 / F.sqrt("shared_distinct"))
+
     paths = pairs.select(
-        *sides, F.col("domain").alias("read_as"), "shared_distinct", "left_coverage", "right_coverage", score.alias("score")
-    )
-    best_first = Window.partitionBy("left_table", "right_table").orderBy(F.desc("score"), "left_key", "right_key", "read_as")
-    between_tables = paths.where(F.col("left_table") != F.col("right_table"))
-    return between_tables.withColumn("path_rank", F.row_number().over(best_first))
+        *[
+            F.split(side, r"\.", 2)[position].alias(f"{side}_{part}")
+            for side in ("left", "right")
+            for position, part in enumerate(("table", "key"))
+        ],
+        F.col("domain").alias("read_as"),
+        "shared_distinct",
+        "left_coverage",
+        "right_coverage",
+        score.alias("score"),
+    ).where(F.col("left_table") != F.col("right_table"))
+    tables = Window.partitionBy("left_table", "right_table")
+    best_first = tables.orderBy(F.desc("score"), "left_key", "right_key", "read_as")
+    return paths.withColumn("path_rank", F.row_number().over(best_first))
 
 
 def join_path_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

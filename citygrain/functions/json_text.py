@@ -10,7 +10,8 @@ def parse_json(text: Column, schema: str) -> Column:
     """The value of ``text``, or null unless the whole text is one JSON value of the shape ``schema``.
 
     ``from_json`` alone ignores whatever follows the value and takes a lone object for an array of one. It does
-    neither for a field of an enclosing object, so the text is parsed as such a field.
+    neither inside a larger document, so the text is parsed as a field of an object that has a null after it.
     """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.from_json(enclosed, f"value {schema}", {"allowSingleQuotes": "false"})["value"]
+    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}, null]"))
+    document = F.from_json(enclosed, f"array<struct<value: {schema}>>", {"allowSingleQuotes": "false"})
+    return F.try_element_at(document, F.lit(-2))["value"]

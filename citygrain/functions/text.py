@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from citygrain.functions.arithmetic import any_of
+
 # The characters with the Unicode White_Space property. Spark's trim removes only U+0020.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680"
@@ -37,15 +38,15 @@ def normalize_text(name: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(folded, _PUNCTUATION, ""), _SPACE_RUN, " ")
 
 
-def classify_keywords(fields: Sequence[Column], rules: Mapping[str, Sequence[str]], default: str) -> Column:
-    """The first label of ``rules`` with a lower-case keyword inside any one field, else ``default``.
+def searchable(fields: Column) -> Column:
+    """An array of texts as one lower-case text, without its nulls, in which no word runs into the next field."""
+    return lower_case(F.concat_ws(" | ", fields))
+
+
+def classify_keywords(text: Column, rules: Mapping[str, Sequence[str]], default: str) -> Column:
+    """The first label of ``rules`` that has a keyword inside ``text``, else ``default``.
 
-    A field is text or an array of texts; nulls are skipped.
+    ``text`` is evaluated once per keyword, so it should be a plain column.
     """
-    text = lower_case(F.concat_ws(" | ", *fields))
-    hits = [
-        F.when(text.rlike("|".join(map(re.escape, keywords))), label)
-        for label, keywords in rules.items()
-        if keywords
-    ]
+    hits = [F.when(any_of(map(text.contains, keywords)), label) for label, keywords in rules.items()]
     return F.coalesce(*hits, F.lit(default))

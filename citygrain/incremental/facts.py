@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain.functions.dates import month_label
 from citygrain.operators.columns import conform_to
 from citygrain.plans.facts import FACT_KEYS, FACT_TYPES, MEANS, with_pickup_zone
-from citygrain.plans.trips import clean_trips
-from citygrain.runtime import cached, materialize, scratch_path
+from citygrain.plans.trips import mask_rejected
+from citygrain.runtime import materialize, scratch_path
 from citygrain.sources.stored_table import Change, StoredTable
 from citygrain.sources.trip_records import reissues_harmonized
 from citygrain.sources.trips import load_trips
@@ -43,17 +43,18 @@ class FactStore:
     def load(self, trips: DataFrame) -> None:
         """Fill a new store from all deliveries of harmonized ``trips`` at once."""
         if not self.table.applied():
-            with cached(self._totals(trips)) as totals:
-                deliveries = [Change(row.file_month) for row in totals.select("file_month").distinct().collect()]
-                self.table.overwrite(_facts(totals), *deliveries)
+            totals = self._totals(trips)
+            deliveries = [Change(row.file_month) for row in totals.select("file_month").distinct().collect()]
+            self.table.overwrite(_facts(totals), *deliveries)
 
     def backfill(self, trips: DataFrame) -> list[str]:
         """Merge the deliveries in ``trips`` that are not in yet, oldest first, and return their months.
 
-        The trips are read once. Each delivery is then committed on its own, together with the record of it.
+        The trips are read once. Each delivery is then committed on its own, together with the record of it. A
+        file whose reissue is already in is skipped.
         """
-        pending = trips.where(~F.col("file_month").isin(list(self.table.applied())))
-        totals = materialize(self._totals(pending))
+        applied = list(self.table.applied())
+        totals = self._totals(trips.where(~F.col("file_month").isin(applied) & ~_file().isin(applied)))
         months_touched = dict(totals.groupBy("file_month").agg(F.collect_set(month_label("date"))).collect())
         for delivery, months in sorted(months_touched.items()):
             merged = self._stored_totals(months).unionByName(totals.where(F.col("file_month") == delivery))
@@ -66,29 +67,36 @@ class FactStore:
         ``on_change`` gets the new facts of the affected months, and those months, before they are committed. A
         table derived from this one therefore misses nothing if the job stops in between.
         """
-        file = F.concat_ws("/", "trip_mode", "file_month")
-        replaced = file.isin([row[0] for row in trips.select(file).distinct().collect()])
-        totals = materialize(self._totals(trips))
+        totals = self._totals(trips)
+        files = [row[0] for row in totals.select(_file()).distinct().collect()]
+        replaced = _file().isin(files)
         months = self.table.partitions_of(self._stored_totals().where(replaced).unionByName(totals))
         facts = _facts(self._stored_totals(months).where(~replaced).unionByName(totals))
         if on_change:
             on_change(facts.select(*FACT_TYPES), months)
-        self.table.replace(facts, months)
+        self.table.replace(facts, months, *[self.table.next_change(file) for file in files])
 
     def _totals(self, trips: DataFrame) -> DataFrame:
-        clean = conform_to(with_pickup_zone(clean_trips(trips, self.year)), {**FACT_TYPES, "file_month": "string"})
-        return clean.groupBy(*FACT_KEYS, "file_month").agg(
+        """The totals per fact and file. Dropped trips have a null date, so even a file of only those is seen."""
+        keyed = conform_to(with_pickup_zone(mask_rejected(trips, self.year)), {**FACT_TYPES, "file_month": "string"})
+        totals = keyed.groupBy(*FACT_KEYS, "file_month").agg(
             F.count("*").alias("trips"),
             *[F.sum(name).alias(f"{name}_sum") for name in MEANS],
             *[F.count(name).alias(f"{name}_count") for name in MEANS],
         )
+        return materialize(totals)
 
     def _stored_totals(self, months: list[str] | None = None) -> DataFrame:
         return self.table.read(months).select(*FACT_KEYS, F.inline("files"))
 
 
+def _file() -> Column:
+    return F.concat_ws("/", "trip_mode", "file_month")
+
+
 def _facts(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*FACT_KEYS).agg(
+    clean = totals.where(F.isnotnull("date"))
+    return clean.groupBy(*FACT_KEYS).agg(
         F.sum("trips").alias("trips_pickup"),
         *[F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in MEANS],
         F.collect_list(F.struct(*_FILE_TOTALS)).alias("files"),

@@ -66,9 +66,9 @@ class MasterStore:
 
     def upsert_weather(self, days: DataFrame) -> None:
         """Give the rows of these dates, present and future, this weather."""
-        with self._writing, cached(days):
+        with self._writing, cached(days.select(*self._weather.types)) as days:
             months = set(self.table.partitions_of(days)) & set(self.table.partitions())
-            self._weather.upsert(days, ["date"])
+            self._weather.overwrite(self._weather.read().join(days, "date", "left_anti").union(days).coalesce(1))
             self._rejoin(self._weather, "date", months)
 
     def _with_context(self, wide_facts: DataFrame) -> DataFrame:

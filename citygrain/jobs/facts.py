@@ -13,7 +13,7 @@ from citygrain.functions.arithmetic import or_zero, sum_where
 from citygrain.jobs.output import Output, publish
 from citygrain.operators.columns import conform_to, empty_table, stack
 from citygrain.plans.facts import FACT_TYPES, ZONE_DATE, aggregate_facts, summarize_pickups
-from citygrain.plans.trips import is_clean, rejected_trips
+from citygrain.plans.trips import mask_rejected, rejected_trips
 from citygrain.runtime import run_together, scratch_path
 from citygrain.sources.trips import TRIP_TYPES, load_trips, read_year
 from citygrain.study import MODES, YEAR, checked_modes
@@ -49,11 +49,8 @@ def build_clean_facts(
     """Write each mode's facts of its clean trips, skipping missing months, and report what cleaning did."""
 
     def write(trips: DataFrame, path: str) -> Output:
-        # Dropped trips are summed up under a null key, so that the report needs no second pass over the trips.
-        kept = is_clean(trips.columns, year)
-        masked = trips.withColumns({key: F.when(kept, F.col(key)) for key in ("date", "pickup_location_id")})
         audit = Observation()
-        groups = summarize_pickups(masked).observe(
+        groups = summarize_pickups(mask_rejected(trips, year)).observe(
             audit,
             or_zero(F.sum("trips_pickup")).alias("rows_before"),
             sum_where(F.isnotnull("date"), "trips_pickup").alias("rows_after"),

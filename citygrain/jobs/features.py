@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from citygrain.functions.arithmetic import sum_where
 from citygrain.jobs.output import Output, publish
 from citygrain.plans.features import without_empty_categories, zone_features
-from citygrain.plans.places import audit_location, distinct_places, locate
-from citygrain.runtime import cached, materialize, run_together, scratch_path
+from citygrain.plans.places import distinct_places, locate
+from citygrain.runtime import materialize, scratch_path
 from citygrain.sources.catalog import input_path
 from citygrain.sources.places import EXPORT_COLUMNS, TABLE_COLUMNS, PlaceColumns, read_listings
 from citygrain.sources.zones import ZoneLayer, load_zones, read_zone_layer
@@ -27,18 +28,25 @@ def build_zone_features(
     ``zones`` is a layer or its path. ``columns`` names the export's name, category and coordinate columns.
     """
     layer = read_zone_layer(spark, zones) if isinstance(zones, str) else zones
-    places = distinct_places(read_listings(spark, places_path, columns))
-    assigned = locate(places, layer, "left").select("row_no", "feature_name", "poi_category", "taxi_zone_id")
-
-    def write() -> Output:
-        features = zone_features(assigned.where(F.isnotnull("taxi_zone_id")))
-        if not keep_empty_categories:
-            features = without_empty_categories(materialize(features))
-        return publish(features.sortWithinPartitions("taxi_zone_id"), output_path)
-
-    with cached(assigned):
-        output, audit = run_together(spark, [write, lambda: audit_location(assigned).first()])
-    return output.reporting(audit.asDict())
+    before, after = Observation(), Observation()
+    places = distinct_places(read_listings(spark, places_path, columns)).observe(before, F.count("*").alias("points"))
+    # Unmatched places are tallied like a zone, under a null id, so that the report needs no pass of its own.
+    in_zone = F.isnotnull("taxi_zone_id")
+    totals = [sum_where(in_zone, "poi_count_total").alias("matched"), sum_where(~in_zone, "poi_count_total").alias("lost")]
+    features = zone_features(locate(places, layer, "left")).observe(after, *totals).where(in_zone)
+    if not keep_empty_categories:
+        features = without_empty_categories(materialize(features))
+    output = publish(features.sortWithinPartitions("taxi_zone_id"), output_path)
+    matched, unmatched = after.get["matched"], after.get["lost"]
+    points = before.get["points"] if matched + unmatched else 0
+    return output.reporting(
+        {
+            "points_before_join": points,
+            "rows_after_join": matched,
+            "matched_points": points - unmatched,
+            "unmatched_points": unmatched,
+        }
+    )
 
 
 def poi_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:

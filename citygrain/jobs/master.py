@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from citygrain.jobs.output import Output, publish
 from citygrain.plans.facts import FACT_TYPES, ZONE_DATE
@@ -13,7 +14,7 @@ from citygrain.plans.features import FEATURE_TYPES
 from citygrain.plans.master import ROW_ORDER, MetricPairs, master_table
 from citygrain.plans.weather import WEATHER_TYPES
 from citygrain.runtime import run_together
-from citygrain.sources.files import read_table, with_file_order
+from citygrain.sources.files import read_table
 
 # Keys stay text until they are conformed, so that a bad one fails there and is not read as null.
 _CSV_TYPES = {**FACT_TYPES, **FEATURE_TYPES, **WEATHER_TYPES, **dict.fromkeys(ZONE_DATE, "string")}
@@ -41,5 +42,7 @@ def build_master(
             for path in (*fact_paths, features_path, weather_path)
         ],
     )
-    master = master_table([with_file_order(table, ROW_ORDER) for table in facts], features, weather, pairs)
+    # Numbered straight off the files, so that a retried task gives its rows the same numbers.
+    numbered = [table.withColumn(ROW_ORDER, F.monotonically_increasing_id()) for table in facts]
+    master = master_table(numbered, features, weather, pairs)
     return publish(master.sortWithinPartitions(*ZONE_DATE), output_path)

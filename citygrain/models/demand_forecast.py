@@ -31,7 +31,7 @@ def _conditions() -> Column:
     ]
     attraction = or_zero(F.col("attraction_zone").cast("double"))
     common = [or_zero(value.cast("double")) for value in day]
-    return array_to_vector(F.array(attraction, *common, *[attraction * value for value in common]))
+    return F.array(attraction, *common, *[attraction * value for value in common])
 
 
 def forecast_demand(panel: DataFrame, last_training_day: date = LAST_TRAINING_DAY) -> DataFrame:
@@ -42,27 +42,36 @@ def forecast_demand(panel: DataFrame, last_training_day: date = LAST_TRAINING_DA
     """
     training = F.col("date") <= last_training_day
     known = F.when(training, F.col("trips"))
-    of_zone = Window.partitionBy("taxi_zone_id")
-    panel = materialize(panel.withColumn("level", or_zero(F.avg(known).over(of_zone))))
-    days = panel.withColumns({"features": _conditions(), "offset": or_zero(F.log("level"))})
+    level = or_zero(F.avg(known).over(Window.partitionBy("taxi_zone_id")))
+    days = materialize(panel.select(*ZONE_DATE, "trips", "weekend", level.alias("level"), _conditions().alias("kind")))
+    expected = _with_day_factor(days, days.where(training)).withColumn("expected", F.col("level") * F.col("factor"))
 
-    train = days.where(training & (F.col("level") > 0))
-    if train.isEmpty():
-        return panel.where(~training).select(*ZONE_DATE, "trips", F.lit(0.0).alias("predicted_trips"))
+    def on_like_days(trips: Column) -> Column:
+        return or_zero(F.sum(trips).over(Window.partitionBy("taxi_zone_id", "weekend"))) + PRIOR_TRIPS
+
+    predicted = F.col("expected") * on_like_days(known) / on_like_days(F.when(training, F.col("expected")))
+    # Rounding hides the last digits, which depend on the order in which tasks finish.
+    return expected.select(*ZONE_DATE, "trips", F.round(predicted, 5).alias("predicted_trips")).where(~training)
+
+
+def _with_day_factor(days: DataFrame, train: DataFrame) -> DataFrame:
+    """Poisson counts add up, so the regression needs only the totals of each kind of day."""
+    kinds = train.groupBy("kind").agg(F.sum("trips").alias("label"), F.log(F.sum("level")).alias("offset"))
+    kinds = materialize(kinds.where(F.isnotnull("offset")))
+    if kinds.isEmpty():
+        return days.withColumn("factor", F.lit(1.0))
+    features = array_to_vector(F.col("kind"))
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="trips", offsetCol="offset", regParam=1e-3, tol=1e-3
+        family="poisson", offsetCol="offset", predictionCol="factor", regParam=1e-3, tol=1e-3
     )
-    fitted = regression.fit(train).transform(days)
+    model = regression.fit(kinds.withColumn("features", features))
+    return model.transform(days.withColumns({"features": features, "offset": F.lit(0.0)}))
 
-    alike = Window.partitionBy("taxi_zone_id", "weekend")
-    expected = F.when(training, F.col("prediction"))
-    correction = (or_zero(F.sum(known).over(alike)) + PRIOR_TRIPS) / (or_zero(F.sum(expected).over(alike)) + PRIOR_TRIPS)
-    predicted = F.when(F.col("level") > 0, F.col("prediction") * correction).otherwise(0.0)
-    # Rounding hides the last digits, which depend on the order in which tasks finish.
-    return fitted.select(*ZONE_DATE, "trips", F.round(predicted, 5).alias("predicted_trips")).where(~training)
+
+def load_forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_weather_panel(spark, data_dir).join(load_attractions(spark, data_dir), "taxi_zone_id", "left")
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone's actual and predicted pickups in November and December, learned from the months before."""
-    panel = load_weather_panel(spark, data_dir).join(load_attractions(spark, data_dir), "taxi_zone_id", "left")
-    return forecast_demand(panel)
+    return forecast_demand(load_forecast_panel(spark, data_dir))

@@ -75,11 +75,10 @@ def with_computed(table: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that are costly to compute, such as parsed text.
 
     Catalyst copies a projected expression into every filter on it, so ten rules on parsed JSON would parse it ten
-    times. It does not move filters below a generator, so the columns come from a generator of one row.
+    times. It does not move filters below a generator, so the columns are passed through a generator of one row.
     """
     kept = [named(name) for name in table.columns if name.lower() not in columns]
-    row = F.struct([value.alias(name) for name, value in columns.items()])
-    return table.select(*kept, F.inline(F.array(row)))
+    return table.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citygrain.functions.arithmetic import or_zero
 from citygrain.operators.columns import stack
-from citygrain.runtime import materialize
+from citygrain.runtime import materialize, spread
 
 _STEPS_PER_CHECK = 8
 _MAX_CHECKS = 100
@@ -72,8 +72,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     improved = F.col("improved")
     paths = materialize(edges.withColumns({"direct": F.col("weight"), "improved": F.lit(True)}))
     while True:
-        # The join's output is far larger than its input, so its tasks must not be sized by the input.
-        first = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "source").alias("first")
+        first = spread(paths, "source").alias("first")
         joined = first.join(paths.alias("then"), F.col("first.target") == F.col("then.source"))
         chained = joined.where(F.col("first.improved") | F.col("then.improved")).select(
             "first.source", "then.target", (F.col("first.weight") + F.col("then.weight")).alias("chained")

@@ -14,11 +14,13 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citygrain.runtime import materialize, spread
+
 MAX_EDITS = 2
 
-# A block with at most this many texts is cheaper to compare in full than to file under signatures.
-SMALL_BLOCK = 64
-_SEGMENTS = 6
+# A block with at most this many texts is cheaper to sift by character sets alone than to file under signatures.
+SMALL_BLOCK = 512
+_SEGMENTS = 5
 
 
 def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str], small_block: int = SMALL_BLOCK) -> DataFrame:
@@ -28,15 +30,30 @@ def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str], small
     """
     block = list(block)
     left, right = (side.select(*block, "text").distinct() for side in (left, right))
-    sizes = right.groupBy(*block).agg((F.count("*") > small_block).alias("crowded"))
+    crowded = materialize(right.groupBy(*block).count().where(F.col("count") > small_block))
+    any_crowded = not crowded.isEmpty()
+
+    def filed(texts: DataFrame, side: str, growths: Sequence[int]) -> DataFrame:
+        texts = texts.withColumns({"characters": _character_set(F.col("text")), "key": F.lit(0)})
+        if any_crowded:
+            many = spread(texts.join(crowded, block, "left_semi"), "text")
+            signed = many.withColumn("key", F.explode(_signatures(F.col("text"), growths)))
+            texts = texts.join(crowded, block, "left_anti").union(signed)
+        return texts.toDF(*block, f"{side}_text", f"{side}_characters", "key")
+
+    # An edit takes at most one character out of the set, and puts at most one in.
+    differing = F.bit_count(F.col("left_characters").bitwiseXOR(F.col("right_characters")))
+    edits = F.when(differing <= 2 * MAX_EDITS, F.levenshtein("left_text", "right_text", MAX_EDITS)).alias("edits")
+    candidates = filed(left, "left", (-1, 0, 1)).join(filed(right, "right", (0,)), [*block, "key"])
+    return candidates.select(*block, "left_text", "right_text", edits).where(F.col("edits") >= 0).distinct()
 
-    def filed(side: DataFrame, name: str, growths: Sequence[int]) -> DataFrame:
-        signatures = F.when(F.col("crowded"), _signatures(F.col("text"), growths)).otherwise(F.array(F.lit(0)))
-        return side.join(sizes, block).select(*block, F.col("text").alias(name), F.explode(signatures).alias("key"))
 
-    candidates = filed(left, "left_text", (-1, 0, 1)).join(filed(right, "right_text", (0,)), [*block, "key"])
-    edits = F.levenshtein("left_text", "right_text", MAX_EDITS).alias("edits")
-    return candidates.select(*block, "left_text", "right_text", edits).where(F.col("edits") >= 0).distinct()
+def _character_set(text: Column) -> Column:
+    """The text's characters folded into the bits of a long."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        F.split(text, ""), one - 1, lambda bits, char: bits.bitwiseOR(F.call_function("shiftleft", one, F.ascii(char)))
+    )
 
 
 def _signatures(text: Column, growths: Sequence[int]) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygrain.functions.geometry import box_distance, cells_around, distance, grid_cell, make_box, segment_distance
-from citygrain.runtime import materialize
+from citygrain.runtime import materialize, spread
 
 # The number of targets that a cell of the last level may hold.
 LEAF_SIZE = 64
@@ -100,7 +100,7 @@ def nearest(points: DataFrame, segments: DataFrame, tolerance: float, leaf_size:
     grids = _Grids(targets, (), side, west, south, top_cells=1)
     x = F.greatest(F.lit(west), F.least("x", F.lit(east)))
     y = F.greatest(F.lit(south), F.least("y", F.lit(north)))
-    probes = points.repartition("point_id").select("point_id", "x", "y", grids.cell(x, y, 0).alias("cell"))
+    probes = spread(points, "point_id").select("point_id", "x", "y", grids.cell(x, y, 0).alias("cell"))
 
     of_point = Window.partitionBy("point_id")
     promising = _to_box() <= F.min(_to_target()).over(of_point) + 2 * tolerance

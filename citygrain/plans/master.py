@@ -20,7 +20,7 @@ from citygrain.study import MODES
 # The means that each mode's source can supply.
 MODE_MEANS = {"yellow": MEANS, "green": MEANS, "fhv": (), "hvfhv": ("trip_distance",)}
 
-# An optional column of a fact table that orders its rows, in case it holds a key twice.
+# An optional column of a fact table that orders its rows, in case it holds a key twice; it is below 2^50.
 ROW_ORDER = "row_order"
 
 MetricPairs = Sequence[tuple[str, str]]
@@ -47,7 +47,7 @@ def widen_facts(fact_tables: Iterable[DataFrame], pairs: MetricPairs | None = No
     """
     facts = stack_in_order(map(conform_keys, fact_tables), "input_no")
     if ROW_ORDER in facts.columns:
-        facts = facts.withColumn("input_no", F.struct("input_no", ROW_ORDER)).drop(ROW_ORDER)
+        facts = facts.withColumn("input_no", F.col("input_no") * 2**50 + F.col(ROW_ORDER)).drop(ROW_ORDER)
     if "trip_mode" not in facts.columns:
         return facts.drop("input_no")
     return pivot_first(facts, ZONE_DATE, "trip_mode", "input_no", pairs)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citygrain.functions.arithmetic import or_zero
 from citygrain.functions.geometry import round_coordinate
 from citygrain.functions.projections import CoordinateSystem
-from citygrain.functions.text import classify_keywords, display_name, normalize_text
+from citygrain.functions.text import classify_keywords, display_name, normalize_text, searchable
 from citygrain.operators.columns import stack, with_computed
 from citygrain.operators.filters import all_present, in_box
 from citygrain.operators.point_in_polygon import join_within
@@ -44,11 +44,11 @@ PLACE_TYPES = {
 
 def describe(listings: DataFrame) -> DataFrame:
     """Clean the names, and add the category and the columns of a place's identity."""
-    return listings.select(
+    return listings.withColumn("kinds", searchable(F.col("kinds"))).select(
         "row_no",
         display_name(F.col("feature_name")).alias("feature_name"),
         normalize_text(F.col("feature_name")).alias("feature_name_norm"),
-        classify_keywords([F.col("kinds")], CATEGORY_RULES, OTHER).alias("poi_category"),
+        classify_keywords(F.col("kinds"), CATEGORY_RULES, OTHER).alias("poi_category"),
         "latitude",
         "longitude",
         round_coordinate(F.col("latitude")).alias("lat_round"),

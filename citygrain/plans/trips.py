@@ -45,6 +45,15 @@ def clean_trips(trips: DataFrame, year: int = YEAR) -> DataFrame:
     return null_out_of_range(kept, "dropoff_location_id", FIRST_ZONE, LAST_ZONE)
 
 
+def mask_rejected(trips: DataFrame, year: int = YEAR) -> DataFrame:
+    """Keep all trips, but blank the date and pickup zone of those that break a rule.
+
+    An aggregation then sums them up under a null key, and so accounts for them without a second pass.
+    """
+    kept = is_clean(trips.columns, year)
+    return trips.withColumns({key: F.when(kept, F.col(key)) for key in ("date", "pickup_location_id")})
+
+
 def rejected_trips(trips: DataFrame, year: int = YEAR) -> DataFrame:
     """The trips that ``clean_trips`` drops, unchanged, with the first rule each broke as ``reason``."""
     broken = [F.when(~rule.eqNullSafe(True), reason) for reason, rule in trip_rules(trips.columns, year).items()]

@@ -63,8 +63,11 @@ class StoredTable:
         """The highest number applied from each source."""
         return self._latest().applied
 
+    def next_change(self, source: str) -> Change:
+        return Change(source, self.applied().get(source, -1) + 1)
+
     def has_applied(self, change: Change) -> bool:
-        return self.applied().get(change.source, -1) >= change.number
+        return change.number < self.next_change(change.source).number
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""

@@ -41,14 +41,15 @@ def harmonize_records(records: DataFrame) -> DataFrame:
     )
     checked = parsed.where(F.when(F.size(fed) > F.size(F.array_distinct(fed)), clash).otherwise(True))
 
-    def text(name: str) -> Column:
-        return F.get("texts", (F.array_position("targets", name) - 1).cast("int"))
-
-    columns = {name: parse_timestamp(text(name)) for name in TIMES}
-    columns |= {name: parse_number(text(name)) for name in ZONES + MEASURES}
-    typed = with_computed(checked, **columns, has_pickup=F.array_position("targets", "pickup_datetime") > 0)
+    parsers = {**dict.fromkeys(TIMES, parse_timestamp), **dict.fromkeys(ZONES + MEASURES, parse_number)}
+    picked = checked.select(
+        *others,
+        (F.array_position("targets", "pickup_datetime") > 0).alias("has_pickup"),
+        *[F.get("texts", (F.array_position("targets", name) - 1).cast("int")).alias(name) for name in parsers],
+    )
+    typed = with_computed(picked, **{name: parse(F.col(name)) for name, parse in parsers.items()})
     dated_by = F.when(F.col("has_pickup"), F.col("pickup_datetime")).otherwise(F.col("dropoff_datetime"))
-    return typed.select(*others, *columns, dated_by.cast("date").alias("date"))
+    return typed.select(*others, *parsers, dated_by.cast("date").alias("date"))
 
 
 def reissues_harmonized(spark: SparkSession, data_dir: str) -> DataFrame:

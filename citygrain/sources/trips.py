@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +70,7 @@ def harmonize_trips(source: DataFrame, mode: str) -> DataFrame:
     return derive_date(tag_mode(kept.select([_typed(field) for field in kept.schema]), mode), TIMES)
 
 
+@cache
 def _typed(field: T.StructField) -> Column:
     value = F.col(field.name)
     if field.name in TIMES:

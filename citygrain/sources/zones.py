@@ -11,10 +11,12 @@ from citygrain.functions.casts import parse_number, whole_number, zone_key
 from citygrain.functions.geometry import make_point
 from citygrain.functions.projections import CoordinateSystem
 from citygrain.operators.columns import harmonize_columns, resolve_key, select_available, with_computed
+from citygrain.runtime import materialize
 from citygrain.sources import filesystem
 from citygrain.sources.catalog import input_path, read_input
 from citygrain.sources.coordinate_systems import CITY_PLANE, coordinate_system
 from citygrain.sources.files import suffix_of
+from citygrain.sources.shapefile import read_shapefiles
 
 ID_COLUMN = "LocationID"
 
@@ -38,24 +40,24 @@ def shapes_from_table(table: DataFrame) -> DataFrame:
 
 
 def shapes_from_geojson(features: DataFrame) -> DataFrame:
-    """The shapes of rows of ``feature_no`` and ``feature_json``; other geometries than polygons are skipped.
-
-    An id that is not a whole number is null. Fails if there are features but none has an id property.
-    """
+    """The shapes of rows of ``feature_no`` and ``feature_json``; other geometries than polygons are skipped."""
     parsed = with_computed(features, feature=F.from_json("feature_json", _FEATURE)).select("feature_no", "feature.*")
+    areas = _identified(parsed).where(F.col("geometry.type").isin("Polygon", "MultiPolygon"))
+    return with_computed(areas, polygons=_polygons(F.col("geometry"))).drop("geometry")
+
+
+def _identified(features: DataFrame) -> DataFrame:
+    """Replace ``properties`` by the id, null unless whole, and the names. Fails if features have no id at all."""
     id_keys = F.filter(F.map_keys("properties"), lambda key: F.lower(key) == ID_COLUMN.lower())
-    if parsed.where(F.size(id_keys) > 0).isEmpty() and not features.isEmpty():
+    if features.where(F.size(id_keys) > 0).isEmpty() and not features.isEmpty():
         raise ValueError(f"No feature of the zone layer has a {ID_COLUMN} property, in any case")
-
     id_key = F.when(F.map_contains_key("properties", ID_COLUMN), ID_COLUMN).otherwise(F.get(id_keys, 0))
-    areas = parsed.where(F.col("geometry.type").isin("Polygon", "MultiPolygon"))
-    return with_computed(areas, polygons=_polygons(F.col("geometry"))).select(
-        "feature_no",
-        whole_number(parse_number(F.try_element_at("properties", id_key))).alias("taxi_zone_id"),
-        F.try_element_at("properties", F.lit("zone")).alias("zone_name"),
-        F.try_element_at("properties", F.lit("borough")).alias("borough"),
-        "polygons",
-    )
+    columns = {
+        "taxi_zone_id": whole_number(parse_number(F.try_element_at("properties", id_key))),
+        "zone_name": F.try_element_at("properties", F.lit("zone")),
+        "borough": F.try_element_at("properties", F.lit("borough")),
+    }
+    return features.withColumns(columns).drop("properties")
 
 
 def _polygons(geometry: Column) -> Column:
@@ -76,11 +78,13 @@ def declared_system(spark: SparkSession, path: str) -> str | None:
 
 
 def read_zone_layer(spark: SparkSession, path: str, system: str | None = None) -> ZoneLayer:
-    """Read GeoJSON, or a Parquet table of polygons or of GeoJSON features.
+    """Read a shapefile, GeoJSON, or a Parquet table of polygons or of GeoJSON features.
 
     The coordinate system is ``system`` if given, else the one that the layer declares, else degrees.
     """
     declaration = system or declared_system(spark, path)
+    if suffix_of(path) == ".shp":
+        return ZoneLayer(_identified(materialize(read_shapefiles(spark, path))), coordinate_system(declaration))
     if suffix_of(path) == ".parquet":
         table = spark.read.parquet(path)
         shapes = shapes_from_geojson(table) if "feature_json" in table.columns else shapes_from_table(table)

@@ -66,6 +66,10 @@ def store_distinct_trips(trips: DataFrame, output_dir: str, interval: str | None
     return table.read()
 
 
+def count_distinct_trips(stored: DataFrame) -> DataFrame:
+    return with_pickup_zone(stored).groupBy(*FACT_KEYS).agg(F.count("*").alias("distinct_trips"))
+
+
 def stream_trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean trip, as it arrives, with the attractions at both its ends and the weather of its day."""
     features, weather = load_zone_counts(spark, data_dir), load_city_weather(spark, data_dir)
@@ -74,5 +78,4 @@ def stream_trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct clean trips per date, zone and mode, however often each was delivered."""
-    stored = store_distinct_trips(arriving_trips(spark, data_dir), scratch_path(spark, "distinct"))
-    return with_pickup_zone(stored).groupBy(*FACT_KEYS).agg(F.count("*").alias("distinct_trips"))
+    return count_distinct_trips(store_distinct_trips(arriving_trips(spark, data_dir), scratch_path(spark, "distinct")))

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from citygrain.sources import filesystem
 from citygrain.sources.catalog import SCHEMAS
-from citygrain.sql_definitions import definition
+from citygrain.sql_definitions import definition, standalone
 
 
 def arrow_table(schema: str, records: Iterable) -> pa.Table:
@@ -69,6 +74,11 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def select(data_dir: str | Path, statement: str, *uses: str) -> list[tuple]:
+    """The rows of a statement that builds on the named SQL definitions."""
+    return rows(run_sql(data_dir, standalone("".join(f"-- uses: {name}\n" for name in uses) + statement)))
+
+
 def assert_matches(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
     found = result.toArrow() if isinstance(result, DataFrame) else result
@@ -113,3 +123,40 @@ def ring(*corners: tuple[float, float]) -> list[dict]:
 
 def rectangle(west: float, south: float, east: float, north: float) -> list[dict]:
     return ring((west, south), (east, south), (east, north), (west, north))
+
+
+def well_known_text(projection: str, metres_per_unit: float, **parameters: float) -> str:
+    """The text of a ``.prj`` file."""
+    earth = f'GEOGCS["earth",DATUM["any",SPHEROID["GRS 80",6378137,298.257222101]],UNIT["degree",{math.radians(1)}]]'
+    values = "".join(f'PARAMETER["{name}",{value}],' for name, value in parameters.items())
+    return f'PROJCS["plane",{earth},PROJECTION["{projection}"],{values}UNIT["unit",{metres_per_unit}]]'
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at_commit(table_name: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to fail when, after ``after`` commits, a stored table of this name has written more data."""
+    publish, allowed = filesystem.publish_text, iter(range(after))
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{table_name}/commits/" in path and next(allowed, None) is None:
+            raise Stop("stopped before the commit")
+        publish(spark, path, text)
+
+    with mock.patch.object(filesystem, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped before"):
+        yield
+
+
+def feature(properties: dict, *polygons: list) -> dict:
+    """A GeoJSON feature of one polygon or several."""
+    nested = [[[list(point.values()) for point in ring] for ring in polygon] for polygon in polygons]
+    kind, coordinates = ("Polygon", nested[0]) if len(nested) == 1 else ("MultiPolygon", nested)
+    return {"type": "Feature", "properties": properties, "geometry": {"type": kind, "coordinates": coordinates}}
+
+
+def write_geojson(path: Path, features: list[dict], **members) -> str:
+    path.write_text(json.dumps({"type": "FeatureCollection", "features": features, **members}, indent=1))
+    return str(path)
