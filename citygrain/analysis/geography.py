@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from citygrain.analysis.panel import load_daily_pickups
 from citygrain.functions.arithmetic import or_zero
 from citygrain.functions.geometry import ring_edges, upward
-from citygrain.operators.columns import stack
+from citygrain.operators.columns import stack, stack_in_order
 from citygrain.plans.facts import with_pickup_zone
 from citygrain.plans.features import load_zone_counts
+from citygrain.plans.places import load_places, locate
 from citygrain.plans.trips import is_valid_zone, load_clean_trips
-from citygrain.sources.zones import load_zones
+from citygrain.runtime import materialize
+from citygrain.sources.catalog import input_path
+from citygrain.sources.zones import load_zones, read_zone_layer
 
 SQUARE_FEET_PER_SQUARE_MILE = 27_878_400
 
@@ -133,3 +136,21 @@ def morans_i(panel: DataFrame, shapes: DataFrame) -> DataFrame:
 def demand_spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, how far busy zones lie next to other busy zones: near 1 if they do, near 0 if at random."""
     return morans_i(load_daily_pickups(spark, data_dir), load_zones(spark, data_dir).shapes)
+
+
+def zone_layer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, how many places the projected layer puts in it, how many the GeoJSON layer does, and how many both.
+
+    Low agreement means that the two publications have different borders, or that one is in another system.
+    """
+    places = materialize(load_places(spark, data_dir).select("row_no", "latitude", "longitude"))
+    layers = [load_zones(spark, data_dir), read_zone_layer(spark, input_path(data_dir, "zone_geojson"))]
+    matches = stack_in_order((locate(places, layer) for layer in layers), "layer").groupBy("taxi_zone_id", "row_no")
+    found = matches.agg((F.min("layer") == 1).alias("projected"), (F.max("layer") == 2).alias("geojson"))
+    in_both = F.count_if(F.col("projected") & F.col("geojson"))
+    return found.groupBy("taxi_zone_id").agg(
+        F.count_if("projected").alias("projected_places"),
+        F.count_if("geojson").alias("geojson_places"),
+        in_both.alias("shared_places"),
+        (in_both / F.count("*")).alias("agreement"),
+    )

@@ -102,7 +102,8 @@ def _spatial_readings(cells: DataFrame, name: str, layer: DataFrame, system: Coo
     latitude, longitude = parse_point(F.col("text"))
     parsed = with_computed(cells.where(F.isnotnull("text")), latitude=latitude, longitude=longitude)
     point_columns = parsed.where(F.isnotnull("latitude")).select("column").distinct()
-    points = project(parsed.join(point_columns, "column"), system).select(F.col("column").alias("via"), "rows", "x", "y")
+    projected = project(parsed.join(point_columns, "column"), system)
+    points = projected.select(F.col("column").alias("via"), "rows", "x", "y")
     attributes = [field.name for field in layer.schema if isinstance(field.dataType, T.AtomicType)]
     shapes = layer.select("polygons", *[named(column).cast("string") for column in attributes])
     found = join_within(points, shapes, "left").unpivot(["via", "rows"], attributes, "attribute", "text")

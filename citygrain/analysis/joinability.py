@@ -7,7 +7,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrain.analysis.trip_quality import FILE
 from citygrain.functions.arithmetic import or_zero, sum_where
 from citygrain.functions.text import normalize_text
 from citygrain.operators.columns import literal_table, stack
@@ -18,7 +17,7 @@ from citygrain.plans.features import load_zone_counts
 from citygrain.plans.trips import is_valid_zone, load_clean_trips
 from citygrain.plans.weather import latest_per_day, load_city_weather, of_station
 from citygrain.sources.places import load_later_listings, load_listings
-from citygrain.sources.trips import ZONES, load_trips
+from citygrain.sources.trips import FILE, ZONES, load_trips
 from citygrain.sources.weather import load_observations
 from citygrain.sources.zones import load_zones
 from citygrain.study import LAST_ZONE, MODES
@@ -99,24 +98,29 @@ def every_grain(spark: SparkSession) -> DataFrame:
 
 
 def joinability_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every grain and two modes: how many keys meet, and how many rows a join of their trips would give."""
+    """For every grain and two modes: how many keys meet, and how many rows a join of their trips would give.
+
+    A number of rows is null if it is too large for a long.
+    """
     per_key = grain_keys(load_clean_trips(spark, data_dir)).groupBy("grain", "key")
     trips = per_key.agg(*[F.sum(F.when(F.col("trip_mode") == mode, 1)).alias(mode) for mode in MODES])
 
     def compare(a: str, b: str) -> Column:
-        joined = F.col(a) * F.col(b)
+        joined = F.try_multiply(or_zero(a), or_zero(b))
+        fits = F.bool_and(joined.isNotNull())
         return F.struct(
             F.lit(a).alias("mode_a"),
             F.lit(b).alias("mode_b"),
             F.count(a).alias("keys_a"),
             F.count(b).alias("keys_b"),
-            F.count(joined).alias("shared_keys"),
-            or_zero(F.sum(joined)).alias("join_rows"),
-            or_zero(F.max(joined)).alias("largest_key_rows"),
+            F.count_if(all_present([a, b])).alias("shared_keys"),
+            F.when(fits, F.try_sum(joined)).alias("join_rows"),
+            F.when(fits, F.max(joined)).alias("largest_key_rows"),
         )
 
     grains = stack([trips, every_grain(spark)]).groupBy("grain")
-    return grains.agg(F.array(*[compare(*pair) for pair in MODE_PAIRS]).alias("pairs")).select("grain", F.inline("pairs"))
+    compared = grains.agg(F.array(*[compare(*pair) for pair in MODE_PAIRS]).alias("pairs"))
+    return compared.select("grain", F.inline("pairs"))
 
 
 def zone_source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,9 @@ def attraction_nearest_transit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest transport hub of every cultural attraction, however far it is."""
     category = F.col("poi_category")
     places = materialize(_points(load_places(spark, data_dir), "poi_category").where(category.isin(ATTRACTION, HUB)))
-    hubs = places.where(category == HUB).select("point_id", "x", "y", "x", "y").toDF("target_id", "x1", "y1", "x2", "y2")
-    return nearest(places.where(category == ATTRACTION), hubs, TIE_FEET).toDF("row_no", "hub_row_no", "distance_feet")
+    hubs = places.where(category == HUB).select("point_id", "x", "y", "x", "y")
+    closest = nearest(places.where(category == ATTRACTION), hubs.toDF("target_id", "x1", "y1", "x2", "y2"), TIE_FEET)
+    return closest.toDF("row_no", "hub_row_no", "distance_feet")
 
 
 def link_listings(listings: DataFrame, places: DataFrame, radius: float = SAME_PLACE_FEET) -> DataFrame:
@@ -50,10 +51,8 @@ def link_listings(listings: DataFrame, places: DataFrame, radius: float = SAME_P
     Names are matched first, among the distinct names around each grid cell, and positions only for names that
     match. So neither a point shared by many names nor a name shared by many points leads to all pairs.
     """
-    listings, places = run_together(
-        listings.sparkSession,
-        [partial(materialize, _points(side, "feature_name_norm").toDF("point_id", "x", "y", "text")) for side in (listings, places)],
-    )
+    sides = [_points(side, "feature_name_norm").toDF("point_id", "x", "y", "text") for side in (listings, places)]
+    listings, places = run_together(listings.sparkSession, [partial(materialize, side) for side in sides])
     x, y, side, has_name = F.col("x"), F.col("y"), 2 * radius, F.col("text") != ""
     homed = listings.where(has_name).withColumn("home", grid_cell(x, y, side))
     in_reach = places.where(has_name).withColumn("home", F.explode(cells_around(x, y, radius, side)))

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygrain.functions.arithmetic import sum_where
-from citygrain.functions.casts import is_fractional, parse_number, parse_timestamp
 from citygrain.functions.dates import month_label, month_start, months_apart
 from citygrain.operators.columns import conform_to, harmonize_columns, stack
 from citygrain.operators.filters import all_present
 from citygrain.plans.facts import FACT_KEYS, with_pickup_zone
 from citygrain.plans.trips import is_clean
-from citygrain.sources.catalog import read_input
-from citygrain.sources.trip_records import record_fields, target_column
 from citygrain.sources.trips import (
     ALIASES,
+    FILE,
     MEASURES,
     TIMES,
     TRIP_TYPES,
@@ -25,8 +23,6 @@ from citygrain.sources.trips import (
     tag_mode,
 )
 
-FILE = ("trip_mode", "file_month")
-
 
 def profile_columns(trips: DataFrame) -> DataFrame:
     """Per file and zone or measure column: nulls, signs, the exact number of distinct values, range and mean.
@@ -137,26 +133,3 @@ def net_of_reversals(trips: DataFrame) -> DataFrame:
 def facts_net_of_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi facts without reversed charges. Cleaning alone drops the reversal but keeps the trip it undoes."""
     return net_of_reversals(load_trips(spark, data_dir, ["yellow", "green"]))
-
-
-def report_record_schema(records: DataFrame) -> DataFrame:
-    """Per file and key of its JSON records: the column it feeds, and how many of its values cannot be used."""
-    cells = records.select(*FILE, F.explode(record_fields(F.col("record_json"))).alias("source_column", "text"))
-    text, target = F.col("text"), F.col("target_column")
-    number = parse_number(text)
-    unparsed = F.when(target.isin(*TIMES), parse_timestamp(text).isNull()).when(target.isNotNull(), number.isNull())
-    return (
-        cells.withColumn("target_column", target_column(F.col("source_column")))
-        .groupBy(*FILE, "source_column", "target_column")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(text.isNull()).alias("null_values"),
-            F.count_if(text.isNotNull() & unparsed).alias("unparsed_values"),
-            F.count_if(target.isin(*ZONES) & is_fractional(number)).alias("fractional_values"),
-        )
-    )
-
-
-def reissue_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A check of the republished files before they are loaded: their columns, and where each one goes."""
-    return report_record_schema(read_input(spark, data_dir, "trip_reissues"))

@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 from citygrain.functions.arithmetic import any_of, or_zero, sum_where
 from citygrain.functions.casts import parse_date, parse_number
+from citygrain.functions.dates import days_between
 from citygrain.operators.filters import none_negative
+from citygrain.operators.ranking import keep_first
 from citygrain.plans.weather import AMOUNTS, STATION_DAY, weather_all_stations
+from citygrain.runtime import materialize
 from citygrain.sources.catalog import read_input
 from citygrain.sources.weather import ELEMENTS
+from citygrain.study import CITY_STATION, FIRST_DAY, LAST_DAY
+
+# A station can stand in for another if both have a temperature on at least this many days.
+MIN_SHARED_DAYS = 30
 
 
 def audit_stations(records: DataFrame) -> DataFrame:
@@ -79,3 +86,37 @@ def fill_gaps(days: DataFrame) -> DataFrame:
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken calendar for every station, so that a join by date always finds a temperature."""
     return fill_gaps(weather_all_stations(spark, data_dir))
+
+
+def borrow_temperatures(days: DataFrame, station: str = CITY_STATION) -> DataFrame:
+    """For every date of the year, ``station``'s mean temperature, or else that of the most similar station.
+
+    A borrowed value is corrected by the two stations' mean difference. ``typical_error`` is the standard deviation
+    of that difference, and the station for which it is smallest counts as most similar.
+    """
+    usable = F.col("date").between(FIRST_DAY, LAST_DAY) & F.isnotnull("temp_avg")
+    measured = materialize(days.where(usable).select(*STATION_DAY, "temp_avg"))
+    is_own = F.col("station") == station
+    # One station has at most 366 such days.
+    own = F.broadcast(measured.where(is_own).select("date", F.col("temp_avg").alias("own")))
+    difference = F.col("temp_avg") - F.col("own")
+    likeness = measured.join(own, "date").groupBy("station").agg(
+        F.count("*").alias("shared_days"),
+        F.avg(difference).alias("offset"),
+        F.round(F.stddev_pop(difference), 6).alias("typical_error"),
+    )
+    offers = measured.join(likeness.where(is_own | (F.col("shared_days") >= MIN_SHARED_DAYS)), "station").select(
+        "date",
+        (F.col("temp_avg") - F.col("offset")).alias("temp_avg"),
+        (~is_own).alias("borrowed"),
+        "station",
+        "typical_error",
+    )
+    calendar = days.sparkSession.range(0, 1, numPartitions=1).select(F.explode(days_between(FIRST_DAY, LAST_DAY)))
+    best = keep_first(offers, ["date"], ["borrowed", "typical_error", "station"])
+    return calendar.toDF("date").join(best, "date", "left")
+
+
+def city_temperature_completed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city's mean temperature on every day of the year, with outages filled from the most similar station."""
+    return borrow_temperatures(weather_all_stations(spark, data_dir))

@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     everything.add_argument("--uncleaned", action="store_true", help="count every trip that has a date and a zone")
 
     queries = all_queries()
-    listing = "\n".join(f"{name}\n    {inspect.getdoc(query).splitlines()[0]}" for name, query in sorted(queries.items()))
+    listing = "\n".join(f"{name}\n    {inspect.getdoc(queries[name]).splitlines()[0]}" for name in sorted(queries))
     query = add(_query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("--data", required=True, help="folder of input tables")

@@ -14,7 +14,7 @@ from citygrain.plans.trips import mask_rejected
 from citygrain.runtime import materialize, scratch_path
 from citygrain.sources.stored_table import Change, StoredTable
 from citygrain.sources.trip_records import reissues_harmonized
-from citygrain.sources.trips import load_trips
+from citygrain.sources.trips import FILE, load_trips
 from citygrain.study import YEAR
 
 _FILE_TOTALS = {
@@ -91,7 +91,7 @@ class FactStore:
 
 
 def _file() -> Column:
-    return F.concat_ws("/", "trip_mode", "file_month")
+    return F.concat_ws("/", *FILE)
 
 
 def _facts(totals: DataFrame) -> DataFrame:

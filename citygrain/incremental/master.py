@@ -18,7 +18,7 @@ from citygrain.plans.features import FEATURE_TYPES, zone_features
 from citygrain.plans.master import add_context, metric_pairs, widen_facts
 from citygrain.plans.places import locate
 from citygrain.plans.weather import WEATHER_TYPES, of_station
-from citygrain.runtime import cached, materialize, run_together, scratch_path
+from citygrain.runtime import materialize, materialized, run_together, scratch_path
 from citygrain.sources.catalog import read_input
 from citygrain.sources.places import load_later_listings, load_listings
 from citygrain.sources.stored_table import StoredTable
@@ -66,9 +66,9 @@ class MasterStore:
 
     def upsert_weather(self, days: DataFrame) -> None:
         """Give the rows of these dates, present and future, this weather."""
-        with self._writing, cached(days.select(*self._weather.types)) as days:
-            months = set(self.table.partitions_of(days)) & set(self.table.partitions())
-            self._weather.overwrite(self._weather.read().join(days, "date", "left_anti").union(days).coalesce(1))
+        with materialized(days.select(*self._weather.types)) as new, self._writing:
+            months = set(self.table.partitions_of(new)) & set(self.table.partitions())
+            self._weather.overwrite(self._weather.read().join(new, "date", "left_anti").union(new).coalesce(1))
             self._rejoin(self._weather, "date", months)
 
     def _with_context(self, wide_facts: DataFrame) -> DataFrame:

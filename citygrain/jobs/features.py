@@ -32,12 +32,16 @@ def build_zone_features(
     places = distinct_places(read_listings(spark, places_path, columns)).observe(before, F.count("*").alias("points"))
     # Unmatched places are tallied like a zone, under a null id, so that the report needs no pass of its own.
     in_zone = F.isnotnull("taxi_zone_id")
-    totals = [sum_where(in_zone, "poi_count_total").alias("matched"), sum_where(~in_zone, "poi_count_total").alias("lost")]
-    features = zone_features(locate(places, layer, "left")).observe(after, *totals).where(in_zone)
+    tallied = zone_features(locate(places, layer, "left")).observe(
+        after,
+        sum_where(in_zone, "poi_count_total").alias("matched"),
+        sum_where(~in_zone, "poi_count_total").alias("unmatched"),
+    )
+    features = tallied.where(in_zone)
     if not keep_empty_categories:
         features = without_empty_categories(materialize(features))
     output = publish(features.sortWithinPartitions("taxi_zone_id"), output_path)
-    matched, unmatched = after.get["matched"], after.get["lost"]
+    matched, unmatched = after.get["matched"], after.get["unmatched"]
     points = before.get["points"] if matched + unmatched else 0
     return output.reporting(
         {

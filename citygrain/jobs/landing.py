@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from citygrain.jobs.output import publish
-from citygrain.operators.columns import literal_table, stack
+from citygrain.operators.columns import literal_table
 from citygrain.runtime import run_together, scratch_path
-from citygrain.sources.trips import check_months, monthly_file_name, load_trip_tables, tag_mode
+from citygrain.sources import filesystem
+from citygrain.sources.files import write_table
+from citygrain.sources.trips import check_months, load_trip_tables, monthly_file_name
 from citygrain.study import MODES, YEAR, months_of
 
 _REPORT = "trip_mode string, file_month string, file_name string, status string, row_count bigint"
@@ -22,29 +23,36 @@ def land_trips(
 ) -> DataFrame:
     """Copy each monthly delivery of the modes' tables, unchanged, into ``raw_dir``; report on all twelve months.
 
-    A rerun overwrites each month. A month without rows is warned of and not written. The month filter reaches
-    the scan, so a copy skips the row groups of other deliveries, and nothing is shuffled.
+    A rerun overwrites each month. A month without rows is warned of and not written.
     """
     tables = load_trip_tables(spark, data_dir, modes)
-    months = months_of(year)
-    deliveries = stack(tag_mode(table.select("file_month"), mode) for mode, table in tables.items())
-    arrived = deliveries.where(F.col("file_month").isin(months)).distinct().collect()
-    for mode in tables:
-        check_months(mode, year, [row.file_month for row in arrived if row.trip_mode == mode], allow_missing=True)
-
-    def land(mode: str, month: str) -> tuple:
-        name = monthly_file_name(mode, month)
-        if (month, mode) not in arrived:
-            return mode, month, name, "missing", 0
-        audit = Observation()
-        rows = tables[mode].where(F.col("file_month") == month).observe(audit, F.count("*").alias("rows"))
-        publish(rows, f"{raw_dir}/{name}")
-        return mode, month, name, "landed", audit.get["rows"]
-
-    report = run_together(spark, [partial(land, mode, month) for mode in tables for month in months])
+    counts = run_together(spark, [partial(_land_mode, table, raw_dir, mode, year) for mode, table in tables.items()])
+    report = [
+        (mode, month, monthly_file_name(mode, month), "landed" if rows else "missing", rows)
+        for mode, by_month in zip(tables, counts)
+        for month, rows in by_month.items()
+    ]
     return literal_table(spark, report, _REPORT)
 
 
+def _land_mode(table: DataFrame, raw_dir: str, mode: str, year: int) -> dict[str, int]:
+    """Split the table in one pass, without a shuffle, then move each month into place. Return the months' rows."""
+    spark, months, delivery = table.sparkSession, months_of(year), F.col("file_month")
+    written = Observation()
+    counts = [F.count_if(delivery == month).alias(month) for month in months]
+    rows = table.where(delivery.isin(months)).observe(written, *counts).withColumn("delivery", delivery)
+
+    with filesystem.temporary_folder(spark, f"{raw_dir}/_landing-") as staging:
+        rows.write.partitionBy("delivery").parquet(f"{staging}/{mode}")
+        arrived = [month for month, count in written.get.items() if count]
+        check_months(mode, year, arrived, allow_missing=True)
+        for month in arrived:
+            staged, target = f"{staging}/{mode}/delivery={month}", f"{raw_dir}/{monthly_file_name(mode, month)}"
+            if not filesystem.move_if_free(spark, staged, target):
+                write_table(spark.read.schema(table.schema).parquet(staged), target)
+    return written.get
+
+
 def monthly_trip_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all four modes and tell which months of the year arrived, with how many rows."""
     return land_trips(spark, data_dir, scratch_path(spark, "raw"), modes=MODES)

@@ -7,6 +7,7 @@ point's own slab, so the even-odd test costs the same for a ring of a dozen vert
 from __future__ import annotations
 
 import math
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,9 +42,8 @@ def join_within(
     too large to broadcast is joined by a shuffle, in which adaptive execution splits crowded cells.
     """
     attributes = [named(name) for name in shapes.columns if name != "polygons"]
-    edges = F.transform(F.flatten(F.transform("rings", ring_edges)), upward)
-    polygons = with_computed(shapes.select(*attributes, F.explode("polygons").alias("rings")), edges=edges)
-    polygons = polygons.drop("rings")
+    rings = shapes.select(*attributes, F.explode("polygons").alias("rings"))
+    polygons = with_computed(rings, edges=_edges()).drop("rings")
     grid = _fit_grid(polygons, cell_size)
     slabs = _slabs(polygons, grid)
     if grid.edge_bound <= broadcast_edges:
@@ -51,11 +51,15 @@ def join_within(
 
     x, y = F.col("x"), F.col("y")
     same_cell = (F.floor(y / grid.height) == F.col("slab_row")) & (F.floor(x / grid.width) == F.col("slab_column"))
-    within = x.between(F.col("slab_west"), F.col("slab_east")) & _encloses(F.col("edges"), x, y)
-    joined = points.join(slabs, same_cell & within, how)
+    joined = points.join(slabs, same_cell & _slab_encloses_point(), how)
     return joined.drop("edges", "slab_row", "slab_column", "slab_west", "slab_east")
 
 
+@cache
+def _edges() -> Column:
+    return F.transform(F.flatten(F.transform("rings", ring_edges)), upward)
+
+
 def _west() -> Column:
     return F.least(F.array_min("edges.x1"), F.array_min("edges.x2"))
 
@@ -105,8 +109,10 @@ def _cut(slabs: DataFrame, height: float) -> DataFrame:
     return slabs.withColumn("slab_row", F.explode(F.sequence(lowest, highest))).withColumn("edges", touching)
 
 
-def _encloses(edges: Column, x: Column, y: Column) -> Column:
-    """Whether an eastward ray crosses an odd number of upward edges; null for a point on an edge."""
+@cache
+def _slab_encloses_point() -> Column:
+    """Whether an eastward ray from the point crosses an odd number of edges; null for a point on an edge."""
+    x, y = F.col("x"), F.col("y")
 
     def crossings(edge: Column) -> Column:
         side = (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
@@ -116,4 +122,5 @@ def _encloses(edges: Column, x: Column, y: Column) -> Column:
             .when((side < 0) | ~x.between(F.least(edge.x1, edge.x2), F.greatest(edge.x1, edge.x2)), 0)
         )
 
-    return F.aggregate(edges, F.lit(0), lambda total, edge: total + crossings(edge)) % 2 == 1
+    odd = F.aggregate("edges", F.lit(0), lambda total, edge: total + crossings(edge)) % 2 == 1
+    return x.between(F.col("slab_west"), F.col("slab_east")) & odd

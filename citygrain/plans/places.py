@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain.functions.arithmetic import or_zero
@@ -44,8 +46,12 @@ PLACE_TYPES = {
 
 def describe(listings: DataFrame) -> DataFrame:
     """Clean the names, and add the category and the columns of a place's identity."""
-    return listings.withColumn("kinds", searchable(F.col("kinds"))).select(
-        "row_no",
+    return listings.withColumn("kinds", searchable(F.col("kinds"))).select("row_no", *_description())
+
+
+@cache
+def _description() -> tuple[Column, ...]:
+    return (
         display_name(F.col("feature_name")).alias("feature_name"),
         normalize_text(F.col("feature_name")).alias("feature_name_norm"),
         classify_keywords(F.col("kinds"), CATEGORY_RULES, OTHER).alias("poi_category"),
@@ -68,10 +74,15 @@ def distinct_places(listings: DataFrame, box: Box = CITY_BOX) -> DataFrame:
 
 def project(places: DataFrame, system: CoordinateSystem = CITY_PLANE) -> DataFrame:
     """Add ``x`` and ``y``, the position in ``system``."""
-    x, y = system.project(F.col("longitude"), F.col("latitude"))
+    x, y = _position_in(system)
     return with_computed(places, x=x, y=y)
 
 
+@cache
+def _position_in(system: CoordinateSystem) -> tuple[Column, Column]:
+    return system.project(F.col("longitude"), F.col("latitude"))
+
+
 def locate(places: DataFrame, zones: ZoneLayer, how: str = "inner") -> DataFrame:
     """One row per place and shape around it, with ``taxi_zone_id``; ``how="left"`` keeps places outside all."""
     shapes = zones.shapes.where(F.isnotnull("taxi_zone_id")).select("taxi_zone_id", "polygons")

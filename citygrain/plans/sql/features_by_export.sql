@@ -2,7 +2,7 @@
 WITH matches AS (
     SELECT 'first' AS export, * FROM poi_zone_assignment WHERE taxi_zone_id IS NOT NULL
     UNION ALL BY NAME
-    SELECT 'later' AS export, * FROM geojson_matches
+    SELECT 'later' AS export, * FROM geojson_matches WHERE source_table = 'poi_csv_records'
     UNION ALL BY NAME
     SELECT 'merged' AS export, * FROM poi_export_merge JOIN listing_zones USING (source_table, row_no)
 )

@@ -7,8 +7,8 @@ WITH edges AS (
     WINDOW ring AS (PARTITION BY feature_no, polygon_no, ring_no ORDER BY vertex_no)
     QUALIFY x2 IS NOT NULL
 )
-SELECT row_no, feature_name, poi_category, feature_no, taxi_zone_id
-FROM (SELECT *, longitude AS x, latitude AS y FROM first_listings WHERE source_table = 'poi_csv_records')
+SELECT source_table, row_no, feature_name, poi_category, feature_no, taxi_zone_id
+FROM (SELECT *, longitude AS x, latitude AS y FROM first_listings)
 JOIN edges ON y >= least(y1, y2) AND y <= greatest(y1, y2)
 GROUP BY ALL
 HAVING count(*) FILTER ((y1 > y) <> (y2 > y) AND x < x1 + (y - y1) / (y2 - y1) * (x2 - x1)) % 2 = 1

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,22 +17,20 @@ from citygrain.sources import filesystem
 Result = TypeVar("Result")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _scratch_prefix(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="citygrain-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="citygrain-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/citygrain-"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path ending in ``name``, under ``spark.checkpoint.dir``. It lasts as long as the application."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/citygrain-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return f"{folder}/{name}"
+    return f"{filesystem.folder_until_exit(spark, _scratch_prefix(spark))}/{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,10 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the true size of the
     result, so that it broadcasts only what is small.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream leaves nothing behind batch after batch."""
+    with filesystem.temporary_folder(rows.sparkSession, _scratch_prefix(rows.sparkSession)) as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citygrain.sources.files import use_all_cores
+
 _ZONES = "pulocationid bigint, dolocationid bigint"
 _FEES = "congestion_surcharge double, cbd_congestion_fee double"
 _METERED = (
@@ -44,13 +46,18 @@ SCHEMAS = {
     "weather_responses": "response_no bigint, body_json string",
 }
 
+# Tables whose rows take far longer to parse than to read.
+_RAW_TEXT = ("trip_reissues", "poi_places", "poi_csv_records", "weather_responses")
+
 
 def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table))
+    path = input_path(data_dir, table)
+    scan = spark.read.schema(SCHEMAS[table]).parquet(path)
+    return use_all_cores(scan, path) if table in _RAW_TEXT else scan
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:

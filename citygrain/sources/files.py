@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from citygrain.functions.casts import NUMBER_TEXT, parse_number
 from citygrain.operators.columns import named
+from citygrain.sources import filesystem
 
 # Fields that stand for a missing value in CSV.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")
@@ -21,6 +22,10 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 _CSV_READING = {**CSV_DIALECT, "header": "true", "nullValue": "\x00"}
 _INTEGER_TEXT = r"^\s*[+-]?\d{1,18}\s*\z"
 
+# Spark makes no split smaller than the first size, yet compressed text of the second is already worth a task.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_TEXT_BYTES_PER_TASK = 2**17
+
 
 def suffix_of(path: str) -> str:
     return PurePosixPath(path).suffix.lower()
@@ -100,6 +105,14 @@ def write_table(table: DataFrame, path: str, default_format: str = "parquet") ->
     return reader.load(path)
 
 
+def use_all_cores(scan: DataFrame, path: str) -> DataFrame:
+    """Spread a table of raw text that is too small to give every core a split. Larger ones are not shuffled."""
+    spark = scan.sparkSession
+    size, cores = filesystem.size(spark, path), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
+    return scan.repartition(tasks) if tasks >= 2 * max(1, size / _SMALLEST_SPLIT_BYTES) else scan
+
+
 def with_file_order(scan: DataFrame, name: str = "row_no") -> DataFrame:
     """Add a column that sorts the rows of a fresh file scan by file name and position, unless it has one.
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _resolve(spark, path)
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(location) or [])
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it is absent."""
     system, location = _resolve(spark, folder)
@@ -47,18 +54,39 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
-    system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    with closing(system.create(draft)) as stream:
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _resolve(spark, draft)
+    with closing(system.create(location)) as stream:
         stream.write(text.encode("utf-8"))
-    if system.exists(location) or not system.rename(draft, location):
+    if not move_if_free(spark, draft, path):
         raise FileExistsError(f"Another writer has created {path}")
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def move_if_free(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` unless ``target`` exists; tell whether it was done."""
+    system, location = _resolve(spark, target)
+    return not system.exists(location) and system.rename(_resolve(spark, source)[1], location)
+
+
+def _new_folder(spark: SparkSession, prefix: str):
+    folder = prefix + uuid.uuid4().hex
     system, location = _resolve(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
     system.mkdirs(location)
+    return folder, system, location
+
+
+def folder_until_exit(spark: SparkSession, prefix: str) -> str:
+    """Create a folder with a unique name after ``prefix``, which goes away when the application ends."""
+    folder, system, location = _new_folder(spark, prefix)
     system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Create a folder with a unique name after ``prefix``, which goes away when the block ends."""
+    folder, system, location = _new_folder(spark, prefix)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

@@ -22,7 +22,14 @@ from citygrain.functions.geometry import parse_point
 from citygrain.operators.columns import literal_table, named, stack, with_computed
 from citygrain.runtime import run_together
 from citygrain.sources.catalog import read_input, stream_input
-from citygrain.sources.files import CSV_DIALECT, read_csv_text, suffix_of, with_file_order, without_missing
+from citygrain.sources.files import (
+    CSV_DIALECT,
+    read_csv_text,
+    suffix_of,
+    use_all_cores,
+    with_file_order,
+    without_missing,
+)
 
 LISTING = ("row_no", "feature_name", "kinds", "latitude", "longitude")
 
@@ -124,7 +131,7 @@ def listings_from_records(records: DataFrame, columns: PlaceColumns) -> DataFram
 def read_listings(spark: SparkSession, path: str, columns: PlaceColumns = PlaceColumns()) -> DataFrame:
     """The listings of a Parquet table of places or of raw records, or of CSV files with any mix of headers."""
     if suffix_of(path) == ".parquet":
-        table = with_file_order(spark.read.parquet(path))
+        table = use_all_cores(with_file_order(spark.read.parquet(path)), path)
         is_raw = {"header_line", "record_text"} <= set(table.columns)
         return listings_from_records(table, columns) if is_raw else listings_from_table(table, columns)
 

@@ -21,7 +21,8 @@ WITH split AS (
     FROM laid_out
 )
 SELECT row_no,
-       CASE WHEN 'FEATURE NAME' IN header THEN fields[list_position(header, 'FEATURE NAME')] ELSE '' END AS feature_name,
+       CASE WHEN 'FEATURE NAME' IN header THEN fields[list_position(header, 'FEATURE NAME')] ELSE '' END
+           AS feature_name,
        fields[list_position(header, 'FACI_DOM')] AS faci_dom,
        fields[list_position(header, 'FACILITY_T')] AS facility_t,
        fields[list_position(header, 'THEME')] AS theme,

@@ -15,6 +15,7 @@ SELECT row_no, r.trip_mode, r.file_month,
        max(number) FILTER (target_column = 'driver_pay') AS driver_pay,
        max(number) FILTER (target_column = 'congestion_surcharge') AS congestion_surcharge,
        max(number) FILTER (target_column = 'cbd_congestion_fee') AS cbd_congestion_fee,
-       (CASE WHEN bool_or(target_column = 'pickup_datetime') THEN pickup_datetime ELSE dropoff_datetime END)::DATE AS date
+       (CASE WHEN bool_or(target_column = 'pickup_datetime') THEN pickup_datetime ELSE dropoff_datetime END)::DATE
+           AS date
 FROM trip_reissues r LEFT JOIN reissue_cells USING (row_no)
 GROUP BY row_no, r.trip_mode, r.file_month

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain.operators.columns import empty_table
-from citygrain.runtime import cached
+from citygrain.runtime import materialized
 from citygrain.sources import filesystem
 
 
@@ -110,10 +110,10 @@ class StoredTable:
         """Rewrite the partitions that ``rows`` touch as ``combine(their stored rows, rows)``."""
         if any(map(self.has_applied, changes)):
             return
-        with cached(rows):
-            touched = self.partitions_of(rows)
+        with materialized(rows) as new:
+            touched = self.partitions_of(new)
             if touched:
-                self.replace(combine(self.read(touched), rows), touched, *changes)
+                self.replace(combine(self.read(touched), new), touched, *changes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that have the keys of ``rows`` and insert the others. Repeating it is harmless."""
@@ -128,7 +128,11 @@ class StoredTable:
     def add_counts(self, rows: DataFrame, count: str, change: Change) -> None:
         """Add the column ``count`` of ``rows`` to the stored rows that equal them in all other columns."""
         keys = [name for name in self.types if name != count]
-        self.merge(rows, lambda stored, new: stored.unionByName(new).groupBy(keys).agg(F.sum(count).alias(count)), change)
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.unionByName(new).groupBy(keys).agg(F.sum(count).alias(count))
+
+        self.merge(rows, combine, change)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current table does not use, for a retention job to expire once nobody reads them."""

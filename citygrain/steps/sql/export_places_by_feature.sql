@@ -1,3 +1,4 @@
 -- uses: geojson_matches, zone_geojson_scan
 SELECT row_no, feature_no, taxi_zone_id, zone_name, borough
 FROM geojson_matches JOIN (SELECT DISTINCT feature_no, zone_name, borough FROM zone_geojson_scan) USING (feature_no)
+WHERE source_table = 'poi_csv_records'

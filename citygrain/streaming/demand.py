@@ -36,7 +36,7 @@ def monitor_demand(trips: DataFrame, output_dir: str, interval: str | None = Non
         table.add_counts(added, "trips", Change("trips", batch_id))
 
     pickups = with_pickup_zone(clean_trips(trips)).select("taxi_zone_id", "pickup_datetime")
-    run_streams({"windows": pickups.writeStream.foreachBatch(add)}, output_dir, interval)
+    run_streams(trips.sparkSession, {"windows": pickups.writeStream.foreachBatch(add)}, output_dir, interval)
     return table.read()
 
 

@@ -22,12 +22,16 @@ from citygrain.sources.trips import arriving_trips
 from citygrain.sources.weather import arriving_observations
 from citygrain.streaming.runner import run_streams
 
+STATE_PARTITIONS = 8
+
 
 def maintain_facts(trips: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
     """After each batch of harmonized ``trips``, upsert the clean facts that it changed."""
-    table = StoredTable(trips.sparkSession, f"{output_dir}/facts", FACT_TYPES, month_label("date"))
+    spark = trips.sparkSession
+    table = StoredTable(spark, f"{output_dir}/facts", FACT_TYPES, month_label("date"))
     changed = aggregate_facts(clean_trips(trips)).writeStream.outputMode("update")
-    run_streams({"facts": changed.foreachBatch(lambda facts, _: table.upsert(facts, FACT_KEYS))}, output_dir, interval)
+    writer = changed.foreachBatch(lambda facts, _: table.upsert(facts, FACT_KEYS))
+    run_streams(spark, {"facts": writer}, output_dir, interval, STATE_PARTITIONS)
     return table.read()
 
 
@@ -43,7 +47,7 @@ def maintain_master(
         "facts": facts.foreachBatch(lambda changed, _: store.upsert_facts(changed)),
         "weather": weather.foreachBatch(lambda changed, _: store.upsert_weather(changed)),
     }
-    run_streams(writers, output_dir, interval)
+    run_streams(trips.sparkSession, writers, output_dir, interval, STATE_PARTITIONS)
     return store.read()
 
 

@@ -9,7 +9,7 @@ from citygrain.functions.arithmetic import all_of
 from citygrain.incremental.places import latitude_band
 from citygrain.plans.features import FEATURE_TYPES, zone_features
 from citygrain.plans.places import IDENTITY, PLACE_TYPES, distinct_places, locate
-from citygrain.runtime import cached, scratch_path
+from citygrain.runtime import materialized, scratch_path
 from citygrain.sources.places import arriving_listings
 from citygrain.sources.stored_table import StoredTable
 from citygrain.sources.zones import ZoneLayer, load_zones
@@ -29,7 +29,7 @@ def maintain_features(listings: DataFrame, zones: ZoneLayer, output_dir: str, in
     features = StoredTable(spark, f"{output_dir}/features", {**_ZONE, **FEATURE_TYPES})
 
     def update(batch: DataFrame, _: int) -> None:
-        with cached(locate(distinct_places(batch), zones, "left").select(*places.types)) as arrived:
+        with materialized(locate(distinct_places(batch), zones, "left").select(*places.types)) as arrived:
             bands = places.partitions_of(arrived)
             stored = places.read(bands)
             added, displaced = _contest(stored, arrived)
@@ -41,7 +41,7 @@ def maintain_features(listings: DataFrame, zones: ZoneLayer, output_dir: str, in
             features.overwrite(features.read().join(changed, "taxi_zone_id", "left_anti").unionByName(recounted))
             places.replace(current, bands)
 
-    run_streams({"listings": listings.writeStream.foreachBatch(update)}, output_dir, interval)
+    run_streams(spark, {"listings": listings.writeStream.foreachBatch(update)}, output_dir, interval)
     return features.read()
 
 

@@ -37,7 +37,7 @@ class MonthlyClose:
     def follow(self, trips: DataFrame, interval: str | None = None) -> None:
         """Take in a stream of harmonized trips whose deliveries come in ascending ``file_month``."""
         clean = conform_to(clean_trips(trips), self.late.types)
-        run_streams({"trips": clean.writeStream.foreachBatch(self._take)}, self.output_dir, interval)
+        run_streams(self.spark, {"trips": clean.writeStream.foreachBatch(self._take)}, self.output_dir, interval)
 
     def close_all(self) -> None:
         """Close the months that are still open, at the end of the input."""

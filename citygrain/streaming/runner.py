@@ -7,20 +7,47 @@ running.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
 
-def run_streams(writers: Mapping[str, DataStreamWriter], output_dir: str, interval: str | None = None) -> None:
-    """Run the named streams side by side. If one fails, the others are stopped and its error is raised."""
+
+def run_streams(
+    spark: SparkSession,
+    writers: Mapping[str, DataStreamWriter],
+    output_dir: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
+) -> None:
+    """Run the named streams side by side. If one fails, the others are stopped and its error is raised.
+
+    A stateful stream keeps, and commits after every batch, one state store per shuffle partition. Where the state is
+    known to stay small, ``state_partitions`` replaces the session's number, which is sized for the raw data.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with ExitStack() as cleanup:
         running = []
-        for name, writer in writers.items():
-            query = writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger).start()
-            cleanup.callback(query.stop)
-            running.append(query)
+        with _shuffle_partitions(spark, state_partitions):
+            for name, writer in writers.items():
+                running.append(writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoints/{name}"))
+                cleanup.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to differ only for that moment."""
+    with _starting:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -43,7 +43,7 @@ def enrich_trips(
         name: rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
         for name, rows in {"enriched": enriched, "quarantine": rejected_trips(trips)}.items()
     }
-    run_streams(writers, output_dir, interval)
+    run_streams(spark, writers, output_dir, interval)
     return spark.read.schema(enriched.schema).parquet(f"{output_dir}/enriched")
 
 
@@ -62,7 +62,7 @@ def store_distinct_trips(trips: DataFrame, output_dir: str, interval: str | None
         table.append(first_seen.where(F.col("at") == 2), Change("trips", batch_id))
 
     clean = conform_to(clean_trips(trips), TRIP_TYPES)
-    run_streams({"trips": clean.writeStream.foreachBatch(append_unseen)}, output_dir, interval)
+    run_streams(trips.sparkSession, {"trips": clean.writeStream.foreachBatch(append_unseen)}, output_dir, interval)
     return table.read()
 
 

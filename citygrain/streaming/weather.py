@@ -30,7 +30,7 @@ def maintain_weather(observations: DataFrame, output_dir: str, interval: str | N
         table.merge(batch, newest, Change("observations", batch_id))
 
     records = sanitize(observations.where(F.isnotnull("date"))).withColumn("versions", F.lit(1))
-    run_streams({"weather": records.writeStream.foreachBatch(merge)}, output_dir, interval)
+    run_streams(table.spark, {"weather": records.writeStream.foreachBatch(merge)}, output_dir, interval)
     return table.read()
 
 

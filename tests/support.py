@@ -146,8 +146,9 @@ def stopping_at_commit(table_name: str, after: int = 0) -> Iterator[None]:
             raise Stop("stopped before the commit")
         publish(spark, path, text)
 
-    with mock.patch.object(filesystem, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped before"):
-        yield
+    with mock.patch.object(filesystem, "publish_text", publish_or_stop):
+        with pytest.raises(Exception, match="stopped before the commit"):
+            yield
 
 
 def feature(properties: dict, *polygons: list) -> dict:

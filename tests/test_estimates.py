@@ -11,10 +11,9 @@ from citygrain.models.demand_forecast import forecast_demand, load_forecast_pane
 from citygrain.models.place_categories import predict_categories
 from citygrain.models.trip_durations import predict_durations
 from citygrain.models.weather_effects import zone_weather_regression
-from citygrain.models.zone_rhythms import zone_profile_clusters
-from citygrain.operators.local_search import k_means
+from citygrain.models.zone_rhythms import cluster_profiles, zone_profile_clusters
 from citygrain.plans.places import load_places
-from citygrain.plans.trips import load_clean_trips
+from citygrain.plans.trips import duration_seconds, load_clean_trips
 from citygrain.plans.weather import load_city_weather
 from citygrain.runtime import materialize
 from tests.support import assert_rows, rows, select, table
@@ -76,12 +75,17 @@ def test_every_zone_is_nearest_to_its_own_clusters_mean(spark, data_dir):
     assert [zones[found[:, 2] == cluster].min() for cluster in ids] == list(ids) and len(ids) == 5
     means = np.array([profiles[found[:, 2] == cluster].mean(axis=0) for cluster in ids])
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)
-    np.testing.assert_allclose(found, np.c_[zones, trips, ids[distances.argmin(axis=1)], distances.min(axis=1)], atol=1e-9)
+    expected = np.c_[zones, trips, ids[distances.argmin(axis=1)], distances.min(axis=1)]
+    np.testing.assert_allclose(found, expected, atol=1e-9)
 
 
-def test_there_are_no_more_clusters_than_distinct_vectors(spark):
-    vectors = table(spark, "id long, vector array<double>", [(4, [0.1, 1]), (2, [0.1, 1]), (9, [0.1, 1]), (3, [5, 5])])
-    assert_rows(k_means(vectors, 5), [(2, 2, 0.0), (4, 2, 0.0), (9, 2, 0.0), (3, 3, 0.0)])
+@pytest.mark.parametrize(("last_share", "last_cluster"), [(0.7, 3), (0.1, 2)])
+def test_there_are_no_more_clusters_than_distinct_profiles(spark, last_share, last_cluster):
+    shares = {4: 0.1, 2: 0.1, 9: 0.1, 3: last_share}
+    records = [(zone, 0, hour, 10, abs(hour - share)) for zone, share in shares.items() for hour in (0, 1)]
+    profile = table(spark, "taxi_zone_id long, weekend int, pickup_hour int, trips long, zone_share double", records)
+    expected = [(2, 20, 2, 0.0), (4, 20, 2, 0.0), (9, 20, 2, 0.0), (3, 20, last_cluster, 0.0)]
+    assert_rows(cluster_profiles(profile), expected)
 
 
 def test_the_forecast_beats_zone_means_without_seeing_the_future(spark, data_dir):
@@ -107,7 +111,7 @@ def test_durations_beat_a_constant_pace_without_seeing_the_answers(spark, data_d
     miles, seconds, predicted = np.array([row[4:] for row in rows(predictions)]).T
     assert np.abs(seconds - predicted).mean() <= 0.8 * np.abs(seconds - pace * miles).mean()
 
-    usable = F.expr("month(date) > 10 AND dropoff_datetime - pickup_datetime BETWEEN INTERVAL 1 MINUTE AND INTERVAL 3 HOUR")
+    usable = (F.month("date") > 10) & duration_seconds().between(60, 10_800)
     an_hour = F.when(usable, F.expr("pickup_datetime + INTERVAL 1 HOUR")).otherwise(F.col("dropoff_datetime"))
     blind = predict_durations(trips.withColumn("dropoff_datetime", an_hour), weather)
     assert_rows(blind.drop("duration_seconds"), rows(predictions.drop("duration_seconds")))

@@ -34,7 +34,8 @@ def test_facts_filter_in_the_scans_and_shuffle_once(spark, data_dir, plan_of):
 
 
 def test_the_master_plan_has_no_python_and_only_equi_joins(spark, data_dir, plan_of):
-    assert not re.search("Python|Arrow|NestedLoop|Cartesian|SinglePartition", plan_of(master_pooled_modes(spark, data_dir)))
+    plan = plan_of(master_pooled_modes(spark, data_dir))
+    assert not re.search("Python|Arrow|NestedLoop|Cartesian|SinglePartition", plan)
 
 
 def test_names_are_cut_to_ten_before_a_zones_names_meet(spark, data_dir, plan_of):

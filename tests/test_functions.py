@@ -112,7 +112,11 @@ def test_the_first_matching_rule_wins_and_keywords_stay_within_a_field(spark):
         ("mus", "eum"): "other",
         (): "other",
     }
-    check(spark, lambda kinds: text.classify_keywords(text.searchable(kinds), CATEGORY_RULES, OTHER), cases, "array<string>")
+
+    def classify(kinds):
+        return text.classify_keywords(text.searchable(kinds), CATEGORY_RULES, OTHER)
+
+    check(spark, classify, cases, "array<string>")
 
 
 def test_point_text(spark):

@@ -36,7 +36,7 @@ def monthly_files(tmp_path) -> str:
     noon = datetime(2025, 1, 5, 12)
     january = arrow_table(
         "tpep_pickup_datetime timestamp_ntz, PULocationID int, fare_amount long, tips double",
-        [(noon, 7, 10, None), (noon, 7, None, float("nan")), (noon, 7, 99, -1.0), (noon, 264, 5, 0.0), (None, 7, 5, 0.0)],
+        [(noon, 7, 10, None), (noon, 7, None, float("nan")), (noon, 7, 99, -1), (noon, 264, 5, 0), (None, 7, 5, 0)],
     )
     february = arrow_table(
         "DROPOFF_DATETIME string, pickup_location_id double, fare_amount string, Trip_Miles float",
@@ -180,7 +180,8 @@ def test_master_takes_first_values_in_the_order_of_inputs_and_rows(spark, tmp_pa
     second = header + "2025-01-05,7,yellow,5,9\n2025-01-06,8,fhv,2,\n"
     master = master_of(spark, tmp_path, first, second)
     assert master.columns[2:5] == ["fare_amount_yellow", "trips_pickup_fhv", "trips_pickup_yellow"]
-    assert_rows(master, [(date(2025, 1, 5), 7, 9.0, None, 3, "NA", 1), (date(2025, 1, 6), 8, None, 2, None, None, None)])
+    expected = [(date(2025, 1, 5), 7, 9.0, None, 3, "NA", 1), (date(2025, 1, 6), 8, None, 2, None, None, None)]
+    assert_rows(master, expected)
 
 
 def test_master_leaves_facts_without_a_mode_as_they_are(spark, tmp_path):

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from citygrain.analysis import network
+from citygrain.operators.communities import modularity_communities
 from citygrain.operators.graphs import page_rank, shortest_paths
-from citygrain.operators.local_search import modularity_communities
 from tests.support import assert_rows, rows, select, table
 
 EDGES = "source long, target long, weight double"

@@ -40,7 +40,11 @@ def test_tourism_scores_cover_every_zone_date_and_stay_in_range(spark, data_dir)
 def test_a_museum_district_on_saturday_outranks_a_morning_commute(spark, tmp_path):
     museums, homes, airport = 1, 2, 3
     data = DataFolder(tmp_path)
-    trips = [("2025-06-07 14:00", museums, airport), ("2025-06-09 08:00", museums, homes), ("2025-06-09 08:00", homes, homes)]
+    trips = [
+        ("2025-06-07 14:00", museums, airport),
+        ("2025-06-09 08:00", museums, homes),
+        ("2025-06-09 08:00", homes, homes),
+    ]
     data.deliver("yellow_trips", [yellow_trip(*trip) for trip in trips] * 30)
     places = table(spark, "taxi_zone_id long, poi_category string", [(museums, ATTRACTION), (homes, "other")] * 50)
     scores = tourism_scores(

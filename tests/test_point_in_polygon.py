@@ -26,15 +26,14 @@ def strictly_inside(x: float, y: float, corners: list[tuple[int, int]]) -> bool:
     return turns % 2 == 1
 
 
-@pytest.mark.parametrize("options", [{}, {"cell_size": 0.01}, {"cell_size": 1000.0}, {"broadcast_edges": 0}])
+@pytest.mark.parametrize("options", [{}, {"cell_size": 0.1}, {"cell_size": 1000.0}, {"broadcast_edges": 0}])
 def test_holes_edges_and_vertices_are_outside(spark, options):
-    scale = 0.1 if options.get("cell_size") == 0.01 else 1
-    lake = [[rectangle(0, 0, 10 * scale, 10 * scale), rectangle(4 * scale, 4 * scale, 6 * scale, 6 * scale)]]
+    lake = [[rectangle(0, 0, 10, 10), rectangle(4, 4, 6, 6)]]
     inside = [(2, 2), (2, 4), (2, 6), (9, 9)]
     outside = [(5, 5), (4, 5), (5, 4), (5, 6), (0, 0), (0, 5), (5, 0), (5, 10), (10, 5), (10, 10), (11, 5), (-1, 0)]
-    expected = [(x * scale * 1.0, y * scale * 1.0, 1 if (x, y) in inside else None) for x, y in inside + outside]
-    points = table(spark, POINTS, [*[point[:2] for point in expected], (None, 1.0)])
+    points = table(spark, POINTS, [*inside, *outside, (None, 1)])
     joined = join_within(points, table(spark, SHAPES, [(1, lake)]), "left", **options)
+    expected = [(float(x), float(y), 1 if (x, y) in inside else None) for x, y in inside + outside]
     assert_rows(joined, [*expected, (None, 1.0, None)])
 
 
@@ -55,5 +54,6 @@ def test_jagged_rings_agree_with_exact_arithmetic(spark, radii, clockwise, cell_
     angle = (-1 if clockwise else 1) * math.tau / len(radii)
     corners = [(round(r * math.cos(i * angle)), round(r * math.sin(i * angle))) for i, r in enumerate(radii)]
     lattice = [(x / 2, y / 2) for x, y in product(range(-25, 26), repeat=2)]
-    joined = join_within(table(spark, POINTS, lattice), table(spark, SHAPES, [(1, [[ring(*corners)]])]), cell_size=cell_size)
+    shapes = table(spark, SHAPES, [(1, [[ring(*corners)]])])
+    joined = join_within(table(spark, POINTS, lattice), shapes, cell_size=cell_size)
     assert_rows(joined, [(x, y, 1) for x, y in lattice if strictly_inside(x, y, corners)])

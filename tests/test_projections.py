@@ -22,8 +22,16 @@ CONE = {"ellipsoid": CLARKE_1866, "latitude_of_origin": 23.0, "central_meridian"
     ("system", "degrees", "expected"),
     [
         # The worked examples of Snyder's manual, in metres.
-        (LambertConformalConic(standard_parallel_1=33, standard_parallel_2=45, **CONE), (-75, 35), (1894410.9, 1564649.5)),
-        (AlbersEqualArea(standard_parallel_1=29.5, standard_parallel_2=45.5, **CONE), (-75, 35), (1885472.7, 1535925.0)),
+        (
+            LambertConformalConic(standard_parallel_1=33, standard_parallel_2=45, **CONE),
+            (-75, 35),
+            (1894410.9, 1564649.5),
+        ),
+        (
+            AlbersEqualArea(standard_parallel_1=29.5, standard_parallel_2=45.5, **CONE),
+            (-75, 35),
+            (1885472.7, 1535925.0),
+        ),
         (Mercator(ellipsoid=CLARKE_1866, central_meridian=-180), (-75, 35), (11688673.7, 4139145.6)),
         (
             TransverseMercator(ellipsoid=CLARKE_1866, central_meridian=-75, scale_factor=0.9996),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import cache
 from itertools import pairwise
 
@@ -104,11 +103,10 @@ def test_density_clusters(spark):
     near = distances(points, points) <= 10
     core = near.sum(axis=1) >= 4
     labels = lowest_reachable(near & np.outer(core, core))
-    expected = [
-        (number, int(labels[cores].min()), "core" if core[number] else "border") if cores.any() else (number, None, "noise")
-        for number, cores in enumerate(near & core)
-    ]
-    assert len(Counter(role for *_, role in expected)) == 3
+    roles = np.select([core, (near & core).any(axis=1)], ["core", "border"], "noise").tolist()
+    clusters = [min(labels[cores].tolist(), default=None) for cores in near & core]
+    expected = zip(range(len(points)), clusters, roles)
+    assert len(set(roles)) == 3
     assert_rows(density_clusters(as_table(spark, points), 10.0, 4), expected)
 
 

@@ -24,7 +24,7 @@ def test_aliases_match_in_any_case_and_other_names_only_exactly(spark):
     assert kept.columns == ["tips", "pickup_location_id", "trip_distance"]
 
 
-@pytest.mark.parametrize("schema", ["trip_miles double, trip_distance double", "PULocationID int, pickup_location_id int"])
+@pytest.mark.parametrize("schema", ["trip_miles int, trip_distance int", "PULocationID int, pickup_location_id int"])
 def test_two_columns_for_one_name_are_refused(spark, schema):
     with pytest.raises(ValueError, match="all map to"):
         harmonize_columns(table(spark, schema, []), ALIASES)
@@ -39,7 +39,8 @@ def test_a_key_is_found_exactly_before_it_is_found_in_any_case(spark):
 
 
 def test_the_date_falls_back_by_schema_and_not_by_row(spark):
-    trips = table(spark, "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz", [(None, datetime(2025, 5, 6))])
+    schema = "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz"
+    trips = table(spark, schema, [(None, datetime(2025, 5, 6))])
     assert derive_date(trips, TIMES).first().date is None
     assert derive_date(trips.drop(TIMES[0]), TIMES).first().date == date(2025, 5, 6)
     assert derive_date(trips.drop(*TIMES), TIMES).first().date is None
@@ -80,8 +81,10 @@ def test_names_are_ordered_by_code_point_and_nulls_sort_last(spark):
 
 
 def test_a_pivot_takes_each_metrics_first_value_and_drops_what_is_empty(spark):
-    records = [(1, "x", 2, 5, 9.0), (1, "x", 1, 3, None), (1, "y", 1, 4, None), (2, "x", 1, None, None), (None, "x", 1, 1, 1.0)]
-    wide = pivot_first(table(spark, "key int, mode string, n int, trips long, fare double", records), ["key"], "mode", "n")
+    usable = [(1, "x", 2, 5, 9.0), (1, "x", 1, 3, None), (1, "y", 1, 4, None)]
+    unusable = [(2, "x", 1, None, None), (None, "x", 1, 1, 1.0)]
+    long = table(spark, "key int, mode string, n int, trips long, fare double", usable + unusable)
+    wide = pivot_first(long, ["key"], "mode", "n")
     assert wide.columns == ["key", "fare_x", "trips_x", "trips_y"]
     assert_rows(wide, [(1, 9.0, 3, 4)])
 
@@ -107,7 +110,8 @@ def test_quantiles_equal_numpys_whether_or_not_a_group_is_thinned_out(spark, val
 
 def test_overlap_counts_valueless_rows_and_lists_empty_columns(spark):
     records = [("d", "a", "1", 2), ("d", "a", "2", 1), ("d", "a", None, 4), ("d", "b", "1", 1), ("d", "b", None, 1)]
-    overlap = column_overlap(table(spark, "domain string, column string, value string, rows long", records), {"d": "abc"})
+    values = table(spark, "domain string, column string, value string, rows long", records)
+    overlap = column_overlap(values, {"d": ["a", "b", "c"]})
     from_a = overlap.where("left_column = 'a'").drop("left_column", "domain")
     assert overlap.count() == 6
     assert_rows(from_a, [("b", 1, 2, 2, 1, 7), ("c", 0, 0, 2, 0, 7)])
