@@ -7,14 +7,13 @@ candidate keys, and candidates of different tables are scored by the values they
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citygrain.functions.arithmetic import or_zero, sum_where
+from citygrain.functions.arithmetic import any_of, or_zero, sum_where
 from citygrain.functions.casts import parse_date, parse_number, to_number, to_timestamp, whole_number
 from citygrain.functions.dates import month_label
 from citygrain.functions.geometry import parse_point
@@ -47,11 +46,10 @@ def discover_joins(tables: Mapping[str, DataFrame], layers: Mapping[str, Coordin
     readings = materialize(stack([_plain_readings(cells), *spatial]))
 
     readable = sum_where(F.isnotnull("value"), "rows") >= MIN_READABLE * F.sum("rows")
-    candidates = materialize(readings.groupBy("domain", "column").agg(readable.alias("readable")).where("readable"))
-    columns = defaultdict(list)
-    for candidate in candidates.collect():
-        columns[candidate.domain].append(candidate.column)
-    return _ranked(column_overlap(readings.join(candidates, ["domain", "column"], "left_semi"), columns))
+    candidates = readings.groupBy("domain", "column").agg(readable.alias("readable")).where("readable")
+    columns = dict(candidates.groupBy("domain").agg(F.collect_list("column")).collect())
+    chosen = any_of((F.col("domain") == domain) & F.col("column").isin(names) for domain, names in columns.items())
+    return _ranked(column_overlap(readings.where(chosen), columns))
 
 
 def _cells(table: DataFrame, name: str) -> Column:
@@ -101,8 +99,8 @@ def _spatial_readings(cells: DataFrame, name: str, layer: DataFrame, system: Coo
     """The readings of the layer's attributes at each point; text that is no point in the layer reads as null."""
     latitude, longitude = parse_point(F.col("text"))
     parsed = with_computed(cells.where(F.isnotnull("text")), latitude=latitude, longitude=longitude)
-    point_columns = parsed.where(F.isnotnull("latitude")).select("column").distinct()
-    projected = project(parsed.join(point_columns, "column"), system)
+    point_columns = parsed.where(F.isnotnull("latitude")).agg(F.collect_set("column")).first()[0]
+    projected = project(parsed.where(F.col("column").isin(point_columns)), system)
     points = projected.select(F.col("column").alias("via"), "rows", "x", "y")
     attributes = [field.name for field in layer.schema if isinstance(field.dataType, T.AtomicType)]
     shapes = layer.select("polygons", *[named(column).cast("string") for column in attributes])

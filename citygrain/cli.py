@@ -41,7 +41,8 @@ def _facts(spark: SparkSession, given: argparse.Namespace) -> None:
 def _features(spark: SparkSession, given: argparse.Namespace) -> None:
     """Count each zone's places by category."""
     zones = read_zone_layer(spark, given.zones, given.zone_system)
-    build_zone_features(spark, given.places, zones, given.output, _place_columns(given), not given.seen_categories_only)
+    options = {"keep_empty_categories": not given.seen_categories_only, "multi_line": not given.one_line_records}
+    build_zone_features(spark, given.places, zones, given.output, _place_columns(given), **options)
 
 
 def _weather(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -112,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
 
     features = add(_features, _place_options)
     features.add_argument("--seen-categories-only", action="store_true", help="leave out all-zero category columns")
+    features.add_argument("--one-line-records", action="store_true", help="lets many tasks read one large CSV file")
 
     weather = add(_weather, _weather_options)
     weather.add_argument("--start", type=date.fromisoformat, default=FIRST_DAY)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain.functions.dates import month_label
@@ -14,7 +14,7 @@ from citygrain.plans.trips import mask_rejected
 from citygrain.runtime import materialize, scratch_path
 from citygrain.sources.stored_table import Change, StoredTable
 from citygrain.sources.trip_records import reissues_harmonized
-from citygrain.sources.trips import FILE, load_trips
+from citygrain.sources.trips import file_id, files_in, load_trips
 from citygrain.study import YEAR
 
 _FILE_TOTALS = {
@@ -54,7 +54,7 @@ class FactStore:
         file whose reissue is already in is skipped.
         """
         applied = list(self.table.applied())
-        totals = self._totals(trips.where(~F.col("file_month").isin(applied) & ~_file().isin(applied)))
+        totals = self._totals(trips.where(~F.col("file_month").isin(applied) & ~file_id().isin(applied)))
         months_touched = dict(totals.groupBy("file_month").agg(F.collect_set(month_label("date"))).collect())
         for delivery, months in sorted(months_touched.items()):
             merged = self._stored_totals(months).unionByName(totals.where(F.col("file_month") == delivery))
@@ -68,8 +68,8 @@ class FactStore:
         table derived from this one therefore misses nothing if the job stops in between.
         """
         totals = self._totals(trips)
-        files = [row[0] for row in totals.select(_file()).distinct().collect()]
-        replaced = _file().isin(files)
+        files = files_in(totals)
+        replaced = file_id().isin(files)
         months = self.table.partitions_of(self._stored_totals().where(replaced).unionByName(totals))
         facts = _facts(self._stored_totals(months).where(~replaced).unionByName(totals))
         if on_change:
@@ -90,10 +90,6 @@ class FactStore:
         return self.table.read(months).select(*FACT_KEYS, F.inline("files"))
 
 
-def _file() -> Column:
-    return F.concat_ws("/", *FILE)
-
-
 def _facts(totals: DataFrame) -> DataFrame:
     clean = totals.where(F.isnotnull("date"))
     return clean.groupBy(*FACT_KEYS).agg(

@@ -22,14 +22,17 @@ def build_zone_features(
     output_path: str,
     columns: PlaceColumns = PlaceColumns(),
     keep_empty_categories: bool = True,
+    multi_line: bool = True,
 ) -> Output:
     """Overwrite ``output_path`` (CSV for ``.csv``, else Parquet) and report what the spatial join matched.
 
-    ``zones`` is a layer or its path. ``columns`` names the export's name, category and coordinate columns.
+    ``zones`` is a layer or its path. ``columns`` names the export's name, category and coordinate columns. Turn
+    ``multi_line`` off for a large CSV file without line breaks in its fields, so that it can be split.
     """
     layer = read_zone_layer(spark, zones) if isinstance(zones, str) else zones
+    listings = read_listings(spark, places_path, columns, multi_line)
     before, after = Observation(), Observation()
-    places = distinct_places(read_listings(spark, places_path, columns)).observe(before, F.count("*").alias("points"))
+    places = distinct_places(listings).observe(before, F.count("*").alias("points"))
     # Unmatched places are tallied like a zone, under a null id, so that the report needs no pass of its own.
     in_zone = F.isnotnull("taxi_zone_id")
     tallied = zone_features(locate(places, layer, "left")).observe(

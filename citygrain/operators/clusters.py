@@ -2,6 +2,9 @@
 
 The plane is cut into cells so small that all points of a cell are near each other. A crowd then counts as a few
 cells, and only links between cells have to be found (Gan and Tao, SIGMOD 2015).
+
+One cell or cluster may hold a large share of all points. Adaptive execution splits such a join key only if no
+aggregation shares the join's partitioning, which is why several results here are stored before or after a join.
 """
 
 from __future__ import annotations
@@ -67,7 +70,7 @@ def chain_clusters(points: DataFrame, radius: float, by: Sequence[str] = ()) ->
     )
     doubtful = neighbors.where(~F.col("linked")).drop("linked")
     searchers = members.withColumnRenamed("cell_id", "a").join(doubtful, "a")
-    searched = members.toDF("target_id", "b", "x", "y").join(doubtful, "b", "left_semi")
+    searched = materialize(members.toDF("target_id", "b", "x", "y").join(doubtful, "b", "left_semi"))
     found = lowest_within(searchers, searched, radius, by=["b"])
 
     links = neighbors.where("linked").select("a", "b").union(found.select("a", "b"))
@@ -82,9 +85,9 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     read several times, so they should be stored.
     """
     homed = points.select("point_id", "x", "y", _home(radius).alias("home"))
-    sparse_cells = homed.groupBy("home").count().where(F.col("count") < min_points)
+    sparse_cells = materialize(homed.groupBy("home").count().where(F.col("count") < min_points))
     # Only points of sparse cells can fail to be core, and any point has a bounded number of those around it.
-    near = (
+    near = materialize(
         _moved(homed.join(sparse_cells, "home", "left_semi"), _AROUND)
         .alias("one")
         .join(homed.alias("other"), "home")
@@ -92,7 +95,6 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
         .select("one.point_id", "other.point_id")
         .toDF("point_id", "neighbor_id")
     )
-    near = materialize(near)
     lonely = near.groupBy("point_id").count().where(F.col("count") < min_points).drop("count")
 
     cores = materialize(chain_clusters(materialize(points.join(lonely, "point_id", "left_anti")), radius))
@@ -109,4 +111,5 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
 def with_cluster_size(clustered: DataFrame) -> DataFrame:
     """Add ``cluster_size``. It is counted and joined back, as a window would put a whole cluster into one task."""
     stored = materialize(clustered)
-    return stored.join(stored.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), "cluster_id", "left")
+    sizes = materialize(stored.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
+    return stored.join(sizes, "cluster_id", "left")

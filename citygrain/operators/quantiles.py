@@ -60,7 +60,7 @@ def _thin_out(histogram: DataFrame, keys: list[str], crowded: DataFrame, quantil
 
     The cuts are approximate, but the weights are not, so every wanted rank still falls on the same value.
     """
-    members = histogram.join(crowded, keys, "left_semi")
+    members = histogram.join(materialize(crowded), keys, "left_semi")
     steps = [step / _RANGES for step in range(1, _RANGES)]
     cuts = materialize(members.groupBy(*keys).agg(F.percentile_approx("value", steps).alias("cuts")))
     in_range = F.size(F.filter("cuts", lambda cut: cut <= F.col("value")))

@@ -112,7 +112,7 @@ def listings_from_records(records: DataFrame, columns: PlaceColumns) -> DataFram
     )
     names = [f"field_{position}" for position in range(max(map(len, headers.values()), default=1))]
     record = F.from_csv("record_text", ", ".join(f"{name} string" for name in names), CSV_DIALECT)
-    parsed = with_computed(records.join(layouts, "header_line"), record=record)
+    parsed = with_computed(records.join(F.broadcast(layouts), "header_line"), record=record)
     parsed = with_computed(parsed, fields=F.array(*[f"record.{name}" for name in names]))
 
     name, latitude, longitude, point, *kinds = (
@@ -128,8 +128,13 @@ def listings_from_records(records: DataFrame, columns: PlaceColumns) -> DataFram
     ).select(*LISTING)
 
 
-def read_listings(spark: SparkSession, path: str, columns: PlaceColumns = PlaceColumns()) -> DataFrame:
-    """The listings of a Parquet table of places or of raw records, or of CSV files with any mix of headers."""
+def read_listings(
+    spark: SparkSession, path: str, columns: PlaceColumns = PlaceColumns(), multi_line: bool = True
+) -> DataFrame:
+    """The listings of a Parquet table of places or of raw records, or of CSV files with any mix of headers.
+
+    With ``multi_line=False``, no CSV field may hold a line break, and a large file is read by many tasks.
+    """
     if suffix_of(path) == ".parquet":
         table = use_all_cores(with_file_order(spark.read.parquet(path)), path)
         is_raw = {"header_line", "record_text"} <= set(table.columns)
@@ -141,9 +146,8 @@ def read_listings(spark: SparkSession, path: str, columns: PlaceColumns = PlaceC
     by_header = defaultdict(list)
     for file, table in zip(files, run_together(spark, [partial(read_csv_text, spark, file) for file in files])):
         by_header[tuple(table.columns)].append(file)
-    return stack(
-        listings_from_table(with_file_order(read_csv_text(spark, group)), columns) for group in by_header.values()
-    )
+    scans = [read_csv_text(spark, group, multi_line=multi_line) for group in by_header.values()]
+    return stack(listings_from_table(with_file_order(scan), columns) for scan in scans)
 
 
 def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,16 @@ def arriving_trips(
     )
 
 
+def file_id() -> Column:
+    """The monthly file that a row came in, as ``<mode>/<month>``."""
+    return F.concat_ws("/", *FILE)
+
+
+def files_in(rows: DataFrame) -> list[str]:
+    """The ids of the files that ``rows`` came in: at most 48 a year. This runs a job."""
+    return [row[0] for row in rows.select(file_id()).distinct().collect()]
+
+
 def monthly_file_name(mode: str, month: str) -> str:
     return f"{mode}_tripdata_{month}.parquet"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from citygrain.runtime import scratch_path
 from citygrain.sources.catalog import read_input, stream_input
 from citygrain.sources.files import read_csv_text, suffix_of, with_file_order, write_table
 
+log = logging.getLogger(__name__)
+
 ELEMENTS = ("tmax", "tmin", "prcp", "awnd", "snow")
 
 _ALIASES = {"station": ("station",), "date": ("date", "obs_date"), **{name: (name,) for name in ELEMENTS}}
@@ -64,7 +67,10 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     if suffix_of(path) == ".csv":
         return project_observations(with_file_order(read_csv_text(spark, path)))
     bodies = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
-    observations, _ = unpack_responses(bodies.toDF("response_no", "body_json"))
+    observations, unreadable = unpack_responses(bodies.toDF("response_no", "body_json"))
+    skipped, example = unreadable.agg(F.count("*"), F.min("response_no")).first()
+    if skipped:
+        log.warning("Skipping %d unreadable weather responses, such as %s", skipped, example)
     return observations.select(F.struct("response_no", "record_pos").alias("row_no"), "station", "date", *ELEMENTS)
 
 

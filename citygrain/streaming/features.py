@@ -28,29 +28,33 @@ def maintain_features(listings: DataFrame, zones: ZoneLayer, output_dir: str, in
     places = StoredTable(spark, f"{output_dir}/places", {**PLACE_TYPES, **_ZONE}, latitude_band())
     features = StoredTable(spark, f"{output_dir}/features", {**_ZONE, **FEATURE_TYPES})
 
+    def apply(changes: DataFrame) -> None:
+        def changed(stored: DataFrame) -> DataFrame:
+            kept = stored.join(changes.where("displaced"), "row_no", "left_anti")
+            return kept.unionByName(changes.where(~F.col("displaced")).drop("displaced"))
+
+        affected = F.col("taxi_zone_id").isin(changes.agg(F.collect_set("taxi_zone_id")).first()[0])
+        recounted = zone_features(changed(places.read()).where(affected))
+        features.overwrite(features.read().where(~affected).unionByName(recounted))
+        bands = places.partitions_of(changes)
+        places.replace(changed(places.read(bands)), bands)
+
     def update(batch: DataFrame, _: int) -> None:
         with materialized(locate(distinct_places(batch), zones, "left").select(*places.types)) as arrived:
-            bands = places.partitions_of(arrived)
-            stored = places.read(bands)
-            added, displaced = _contest(stored, arrived)
-            current = stored.join(displaced, "row_no", "left_anti").unionByName(added)
-
-            changed = added.unionByName(displaced).select(*_ZONE).distinct()
-            everywhere = places.read(set(places.partitions()) - set(bands)).unionByName(current)
-            recounted = zone_features(everywhere.join(changed, "taxi_zone_id", "left_semi"))
-            features.overwrite(features.read().join(changed, "taxi_zone_id", "left_anti").unionByName(recounted))
-            places.replace(current, bands)
+            with materialized(_changes(places.read(places.partitions_of(arrived)), arrived)) as changes:
+                apply(changes)
 
     run_streams(spark, {"listings": listings.writeStream.foreachBatch(update)}, output_dir, interval)
     return features.read()
 
 
-def _contest(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The arrived rows that are now the first listing of their place, and the stored rows that no longer are."""
+def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived rows that are now the first listing of their place, and the stored rows they ``displaced``."""
     old, new = stored.alias("old"), arrived.alias("new")
     same_place = all_of(F.col(f"old.{key}") == F.col(f"new.{key}") for key in IDENTITY)
     earlier = F.col("new.row_no") < F.col("old.row_no")
-    return new.join(old, same_place & ~earlier, "left_anti"), old.join(new, same_place & earlier, "left_semi")
+    added = new.join(old, same_place & ~earlier, "left_anti").withColumn("displaced", F.lit(False))
+    return added.union(old.join(new, same_place & earlier, "left_semi").withColumn("displaced", F.lit(True)))
 
 
 def stream_poi_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:

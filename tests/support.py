@@ -12,7 +12,9 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -79,11 +81,25 @@ def select(data_dir: str | Path, statement: str, *uses: str) -> list[tuple]:
     return rows(run_sql(data_dir, standalone("".join(f"-- uses: {name}\n" for name in uses) + statement)))
 
 
+def _sorted(result: pa.Table) -> pa.Table:
+    """Like sorting by ``_order``, but without turning every value into a Python object."""
+    exact = [column for column in result.columns if not pa.types.is_floating(column.type)]
+    rounded = [column.cast(pa.float32()) for column in result.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(position): column for position, column in enumerate(exact + rounded)})
+    return result.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
 def assert_matches(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
     found = result.toArrow() if isinstance(result, DataFrame) else result
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_rows(found, rows(expected))
+    assert len(found) == len(expected)
+    for field, one, other in zip(expected.schema, _sorted(found).columns, _sorted(expected).columns):
+        if pa.types.is_floating(field.type):
+            assert one.is_null().equals(other.is_null()), field.name
+            np.testing.assert_allclose(one.to_numpy(), other.to_numpy(), rtol=1e-9, atol=1e-6, err_msg=field.name)
+        else:
+            assert one.equals(other), field.name
 
 
 def assert_defined_by(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:

@@ -150,8 +150,11 @@ def test_features_report_places_that_all_miss_the_layer(spark, exports, tmp_path
     assert output.report == {"points_before_join": 4, "rows_after_join": 0, "matched_points": 0, "unmatched_points": 4}
 
 
-def test_weather_from_landed_responses_is_sorted_csv(spark, responses, tmp_path):
+def test_weather_from_landed_responses_is_sorted_csv(spark, responses, tmp_path, caplog):
+    # A made-up response that is deliberately cut off.
+    Path(responses, "3.json").write_text(f'[{{"STATION": "{CITY_STATION}", "DATE": "2025-01-05"}}, {{')
     build_weather(spark, responses, str(tmp_path / "weather.txt"))
+    assert "Skipping 1 unreadable" in caplog.text
     header = "date,tmax,tmin,prcp,awnd,snow,temp_avg,rainy_day,heavy_rain_day,pleasant_temp_day"
     days = ["2025-01-05,20.0,10.0,10.0,,,15.0,1,1,1", "2025-01-06,9.0,1.0,0.0,,,5.0,0,0,0", ",,,,,,,0,0,0"]
     assert csv_lines(tmp_path / "weather.txt") == [header, *days]
