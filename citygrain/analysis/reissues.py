@@ -9,7 +9,7 @@ from citygrain.functions.casts import is_fractional, parse_number, parse_timesta
 from citygrain.operators.columns import stack_in_order
 from citygrain.sources.catalog import read_input
 from citygrain.sources.trip_records import harmonize_records, record_fields, target_column
-from citygrain.sources.trips import FILE, TIMES, ZONES, file_id, files_in, load_trips
+from citygrain.sources.trips import FILE, TIMES, ZONES, files_in, in_files, load_trips
 
 
 def report_record_schema(records: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def compare_files(trips: DataFrame, records: DataFrame) -> DataFrame:
     corrected if its distance or fare differs. Repeats are matched by counting, never pair by pair.
     """
     trip, version = [*FILE, "dropoff_datetime", *ZONES], F.col("version")
-    replaced = trips.where(file_id().isin(files_in(records)))
+    replaced = trips.where(in_files(files_in(records)))
     both = F.least("first_trips", "reissued_trips")
     totals = [F.sum(name).alias(name) for name in ("first_trips", "reissued_trips")]
     return (

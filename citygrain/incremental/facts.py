@@ -14,7 +14,7 @@ from citygrain.plans.trips import mask_rejected
 from citygrain.runtime import materialize, scratch_path
 from citygrain.sources.stored_table import Change, StoredTable
 from citygrain.sources.trip_records import reissues_harmonized
-from citygrain.sources.trips import file_id, files_in, load_trips
+from citygrain.sources.trips import file_id, files_in, in_files, load_trips
 from citygrain.study import YEAR
 
 _FILE_TOTALS = {
@@ -44,22 +44,22 @@ class FactStore:
         """Fill a new store from all deliveries of harmonized ``trips`` at once."""
         if not self.table.applied():
             totals = self._totals(trips)
-            deliveries = [Change(row.file_month) for row in totals.select("file_month").distinct().collect()]
-            self.table.overwrite(_facts(totals), *deliveries)
+            self.table.overwrite(_facts(totals), *map(Change, files_in(totals)))
 
     def backfill(self, trips: DataFrame) -> list[str]:
-        """Merge the deliveries in ``trips`` that are not in yet, oldest first, and return their months.
+        """Merge the files in ``trips`` that are not in yet, one month's delivery at a time; return those months.
 
-        The trips are read once. Each delivery is then committed on its own, together with the record of it. A
-        file whose reissue is already in is skipped.
+        The new trips are read once. Each delivery is then committed on its own, oldest first, together with the
+        record of its files.
         """
-        applied = list(self.table.applied())
-        totals = self._totals(trips.where(~F.col("file_month").isin(applied) & ~file_id().isin(applied)))
-        months_touched = dict(totals.groupBy("file_month").agg(F.collect_set(month_label("date"))).collect())
-        for delivery, months in sorted(months_touched.items()):
-            merged = self._stored_totals(months).unionByName(totals.where(F.col("file_month") == delivery))
-            self.table.replace(_facts(merged), months, Change(delivery))
-        return sorted(months_touched)
+        totals = self._totals(trips.where(~in_files(self.table.applied())))
+        deliveries = totals.groupBy("file_month").agg(F.collect_set(file_id()), F.collect_set(month_label("date")))
+        merged = []
+        for delivery, files, months in sorted(deliveries.collect()):
+            added = totals.where(F.col("file_month") == delivery)
+            self.table.replace(_facts(self._stored_totals(months).unionByName(added)), months, *map(Change, files))
+            merged.append(delivery)
+        return merged
 
     def reissue(self, trips: DataFrame, on_change: Callable[[DataFrame, list[str]], None] | None = None) -> None:
         """Let each file (mode and ``file_month``) in ``trips`` take the place of the one that was loaded before.
@@ -69,12 +69,12 @@ class FactStore:
         """
         totals = self._totals(trips)
         files = files_in(totals)
-        replaced = file_id().isin(files)
+        replaced = in_files(files)
         months = self.table.partitions_of(self._stored_totals().where(replaced).unionByName(totals))
         facts = _facts(self._stored_totals(months).where(~replaced).unionByName(totals))
         if on_change:
             on_change(facts.select(*FACT_TYPES), months)
-        self.table.replace(facts, months, *[self.table.next_change(file) for file in files])
+        self.table.replace(facts, months, *map(self.table.next_change, files))
 
     def _totals(self, trips: DataFrame) -> DataFrame:
         """The totals per fact and file. Dropped trips have a null date, so even a file of only those is seen."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.functions.arithmetic import or_zero
@@ -23,7 +23,7 @@ def degrees(edges: DataFrame) -> DataFrame:
     return edges.select(ends.alias("node", *sides)).groupBy("node").agg(*[or_zero(F.sum(s)).alias(s) for s in sides])
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """``degrees`` with each node's ``rank``, iterated until a step moves less than ``tolerance`` in total.
 
     Jumps pass through one extra node that leads to all others. A step is then only a join and a sum, and needs no
@@ -69,7 +69,6 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Each pass joins the best paths found so far end to end, so chains of n edges take log n passes. Only paths
     that the last pass improved can improve others.
     """
-    improved = F.col("improved")
     paths = materialize(edges.withColumns({"direct": F.col("weight"), "improved": F.lit(True)}))
     while True:
         first = spread(paths, "source").alias("first")
@@ -83,7 +82,6 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             F.min("direct").alias("direct"),
             F.coalesce(F.min("chained") < F.min("weight"), F.min("weight").isNull()).alias("improved"),
         )
-        progress = Observation()
-        paths = materialize(best.observe(progress, F.count_if(improved).alias("improved")))
-        if not progress.get["improved"]:
+        paths = materialize(best)
+        if paths.where("improved").isEmpty():
             return paths.drop("improved")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citygrain.functions.arithmetic import any_of
 from citygrain.functions.casts import to_number, to_timestamp
 from citygrain.operators.columns import derive_date, harmonize_columns, select_available, stack
 from citygrain.runtime import run_together
@@ -114,6 +115,14 @@ def files_in(rows: DataFrame) -> list[str]:
     return [row[0] for row in rows.select(file_id()).distinct().collect()]
 
 
+def in_files(files: Iterable[str]) -> Column:
+    """The row came in one of these files. Unlike a test of ``file_id``, this reaches each mode's Parquet scan."""
+    months = defaultdict(list)
+    for mode, month in (file.split("/") for file in files):
+        months[mode].append(month)
+    return any_of((F.col("trip_mode") == mode) & F.col("file_month").isin(months[mode]) for mode in months)
+
+
 def monthly_file_name(mode: str, month: str) -> str:
     return f"{mode}_tripdata_{month}.parquet"
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from citygrain.session import build_session
+from tests.small_city import build_small_city
 
 
 def pytest_addoption(parser):
@@ -31,3 +32,14 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def small_city(tmp_path_factory) -> str:
+    return build_small_city(tmp_path_factory.mktemp("small_city"))
+
+
+@pytest.fixture(params=["small_city", "data_dir"])
+def tables(request) -> str:
+    """For queries without a SQL definition: first the tables that the tests build, then the given ones."""
+    return request.getfixturevalue(request.param)

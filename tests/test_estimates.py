@@ -23,13 +23,13 @@ def about(count: int):
     return pytest.approx(count, rel=0.05, abs=3)
 
 
-def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, data_dir):
+def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, tables):
     statement = """SELECT trip_mode, taxi_zone_id, name, list(value ORDER BY value)
                    FROM kept_trips UNPIVOT (value FOR name IN (trip_distance, fare_amount, total_amount,
                                                                base_passenger_fare))
                    GROUP BY ALL"""
-    groups = {row[:3]: row[3] for row in select(data_dir, statement, "kept_trips")}
-    found = rows(sketches.approx_measure_quantiles(spark, data_dir))
+    groups = {row[:3]: row[3] for row in select(tables, statement, "kept_trips")}
+    found = rows(sketches.approx_measure_quantiles(spark, tables))
     assert sorted(row[:4] for row in found) == sorted((*key, len(values)) for key, values in groups.items())
     for row in found:
         values = groups[row[:3]]
@@ -38,39 +38,39 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, data_dir)
             assert np.searchsorted(values, estimate, "right") >= (quantile - 0.002) * len(values) - 1
 
 
-def test_distinct_routes(spark, data_dir):
+def test_distinct_routes(spark, tables):
     statement = """SELECT trip_mode, period, count(*), count(DISTINCT (pickup_location_id, dropoff_location_id))
                    FROM (SELECT *, unnest([strftime(date, '%Y-%m'), '2025-Q' || quarter(date), '2025']) AS period
                          FROM kept_trips WHERE dropoff_location_id IS NOT NULL)
                    GROUP BY ALL"""
-    expected = [(*row[:3], about(row[3])) for row in sorted(select(data_dir, statement, "kept_trips"))]
-    assert sorted(rows(sketches.approx_distinct_routes(spark, data_dir))) == expected
+    expected = [(*row[:3], about(row[3])) for row in sorted(select(tables, statement, "kept_trips"))]
+    assert sorted(rows(sketches.approx_distinct_routes(spark, tables))) == expected
 
 
-def test_key_overlap(spark, data_dir):
-    exact = sorted(select(data_dir, "FROM joinability_by_grain", "joinability_by_grain"))
-    assert sorted(rows(sketches.approx_key_overlap(spark, data_dir))) == [
-        (*pair, about(a), about(b), pytest.approx(shared / (a + b - shared), abs=0.05))
+def test_key_overlap(spark, tables):
+    exact = sorted(select(tables, "FROM joinability_by_grain", "joinability_by_grain"))
+    assert sorted(rows(sketches.approx_key_overlap(spark, tables))) == [
+        (*pair, about(a), about(b), pytest.approx(shared / (a + b - shared), abs=0.05) if a + b else None)
         for *pair, a, b, shared, _, _ in exact
     ]
 
 
-def test_weather_regression_equals_numpys(spark, data_dir):
+def test_weather_regression_equals_numpys(spark, tables):
     statement = """SELECT taxi_zone_id, list([1, weekend, rainy_day, temp_avg, trips]) FROM daily_pickups
                    WHERE temp_avg + prcp IS NOT NULL GROUP BY ALL HAVING sum(trips) > 0"""
     expected = []
-    for zone, days in select(data_dir, statement, "daily_pickups"):
+    for zone, days in select(tables, statement, "daily_pickups"):
         design, trips = np.array(days)[:, :-1], np.array(days)[:, -1]
         coefficients, (residual,), *_ = np.linalg.lstsq(design, trips)
         expected.append((zone, len(days), *coefficients, 1 - residual / len(days) / trips.var()))
-    assert_rows(zone_weather_regression(spark, data_dir), expected)
+    assert_rows(zone_weather_regression(spark, tables), expected)
 
 
-def test_every_zone_is_nearest_to_its_own_clusters_mean(spark, data_dir):
+def test_every_zone_is_nearest_to_its_own_clusters_mean(spark, tables):
     statement = """SELECT taxi_zone_id, sum(trips)::BIGINT, list(zone_share ORDER BY weekend, pickup_hour)
                    FROM zone_hour_profile GROUP BY ALL HAVING sum(trips) >= 20"""
-    zones, trips, profiles = map(np.array, zip(*sorted(select(data_dir, statement, "zone_hour_profile"))))
-    found = np.array(sorted(rows(zone_profile_clusters(spark, data_dir))))
+    zones, trips, profiles = map(np.array, zip(*sorted(select(tables, statement, "zone_hour_profile"))))
+    found = np.array(sorted(rows(zone_profile_clusters(spark, tables))))
     ids = np.unique(found[:, 2])
     assert [zones[found[:, 2] == cluster].min() for cluster in ids] == list(ids) and len(ids) == 5
     means = np.array([profiles[found[:, 2] == cluster].mean(axis=0) for cluster in ids])
@@ -88,11 +88,11 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, last_share, la
     assert_rows(cluster_profiles(profile), expected)
 
 
-def test_the_forecast_beats_zone_means_without_seeing_the_future(spark, data_dir):
-    panel = materialize(load_forecast_panel(spark, data_dir))
+def test_the_forecast_beats_zone_means_without_seeing_the_future(spark, tables):
+    panel = materialize(load_forecast_panel(spark, tables))
     forecast = forecast_demand(panel)
     statement = "SELECT taxi_zone_id, avg(trips) FROM daily_pickups WHERE month(date) <= 10 GROUP BY ALL"
-    means = dict(select(data_dir, statement, "daily_pickups"))
+    means = dict(select(tables, statement, "daily_pickups"))
     errors = np.array([(trips - predicted, trips - means[zone]) for _, zone, trips, predicted in rows(forecast)])
     assert len(errors) == 263 * 61
     assert np.linalg.norm(errors[:, 0]) < np.linalg.norm(errors[:, 1])
@@ -101,13 +101,13 @@ def test_the_forecast_beats_zone_means_without_seeing_the_future(spark, data_dir
     assert_rows(forecast_demand(other_future).drop("trips"), rows(forecast.drop("trips")))
 
 
-def test_durations_beat_a_constant_pace_without_seeing_the_answers(spark, data_dir):
-    trips, weather = load_clean_trips(spark, data_dir), load_city_weather(spark, data_dir)
+def test_durations_beat_a_constant_pace_without_seeing_the_answers(spark, tables):
+    trips, weather = load_clean_trips(spark, tables), load_city_weather(spark, tables)
     predictions = predict_durations(trips, weather)
     statement = """SELECT sum(duration) / sum(trip_distance) FROM kept_trips
                    WHERE month(date) <= 10 AND trip_distance > 0 AND trip_distance <= 100
                      AND duration BETWEEN 60 AND 10800"""
-    [(pace,)] = select(data_dir, statement, "kept_trips")
+    [(pace,)] = select(tables, statement, "kept_trips")
     miles, seconds, predicted = np.array([row[4:] for row in rows(predictions)]).T
     assert np.abs(seconds - predicted).mean() <= 0.8 * np.abs(seconds - pace * miles).mean()
 
@@ -117,8 +117,8 @@ def test_durations_beat_a_constant_pace_without_seeing_the_answers(spark, data_d
     assert_rows(blind.drop("duration_seconds"), rows(predictions.drop("duration_seconds")))
 
 
-def test_categories_are_predicted_from_names_alone(spark, data_dir):
-    places = materialize(load_places(spark, data_dir))
+def test_categories_are_predicted_from_names_alone(spark, tables):
+    places = materialize(load_places(spark, tables))
     predictions = predict_categories(places).join(places.select("row_no", "feature_name_norm"), "row_no")
     found = rows(predictions)
     assert np.mean([category == predicted for _, category, role, predicted, _ in found if role == "test"]) >= 0.8

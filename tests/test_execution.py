@@ -13,6 +13,7 @@ from citygrain.plans.master import master_pooled_modes
 from citygrain.plans.trips import clean_trips, load_clean_trips
 from citygrain.runtime import materialize, scratch_path
 from citygrain.sources.trip_records import reissues_harmonized
+from citygrain.sources.trips import in_files, load_trips
 
 
 @pytest.fixture
@@ -33,6 +34,11 @@ def test_facts_filter_in_the_scans_and_shuffle_once(spark, data_dir, plan_of):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
+def test_files_that_are_already_loaded_are_skipped_in_the_scan(spark, data_dir, plan_of):
+    plan = plan_of(load_trips(spark, data_dir).where(~in_files(["fhv/2025-01", "fhv/2025-02", "green/2025-01"])))
+    assert "Not(In(file_month, [2025-01,2025-02]))" in plan and "Not(EqualTo(file_month,2025-01))" in plan
+
+
 def test_the_master_plan_has_no_python_and_only_equi_joins(spark, data_dir, plan_of):
     plan = plan_of(master_pooled_modes(spark, data_dir))
     assert not re.search("Python|Arrow|NestedLoop|Cartesian|SinglePartition", plan)

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +80,14 @@ def test_a_backfill_resumes_at_the_first_delivery_not_applied(spark, deliveries,
     assert_rows(counts_and_fares(store), expected)
 
 
+def test_one_modes_file_may_follow_the_rest_of_its_month(spark, deliveries, tmp_path):
+    store = FactStore(spark, str(tmp_path / "facts"))
+    store.load(load_trips(spark, deliveries.path))
+    deliveries.deliver("fhv_trips", [("2025-01", None, datetime(2025, 1, 5), None, 1, 2)])
+    assert store.backfill(load_trips(spark, deliveries.path)) == ["2025-01"]
+    assert_rows(store.read().groupBy("trip_mode").sum("trips_pickup"), [("yellow", 5), ("fhv", 1)])
+
+
 @pytest.mark.parametrize(("zone", "inserted"), [(1, [(date(2025, 1, 6), 1, None)]), (999, [])])
 def test_a_reissue_updates_inserts_and_deletes(spark, deliveries, tmp_path, zone, inserted):
     store = FactStore(spark, str(tmp_path / "facts"))

@@ -42,15 +42,15 @@ def floyd_warshall(edges: list[tuple]) -> list[tuple]:
     ]
 
 
-@pytest.fixture(scope="module")
-def routes(data_dir) -> list[tuple]:
+@pytest.fixture
+def routes(tables) -> list[tuple]:
     statement = "SELECT taxi_zone_id a, dropoff_location_id b, count(*) FROM kept_trips WHERE a <> b GROUP BY ALL"
-    return select(data_dir, statement, "kept_trips")
+    return select(tables, statement, "kept_trips")
 
 
-def test_flow_rank(spark, data_dir, routes):
+def test_flow_rank(spark, tables, routes):
     nodes, weights = as_matrix(routes)
-    found = np.array(sorted(rows(network.zone_flow_rank(spark, data_dir))))
+    found = np.array(sorted(rows(network.zone_flow_rank(spark, tables))))
     expected = np.c_[nodes, stationary_ranks(weights), weights.sum(axis=1), weights.sum(axis=0)]
     np.testing.assert_allclose(found, expected, rtol=1e-8)
 
@@ -61,10 +61,10 @@ def test_page_rank_with_dead_ends_and_unreached_nodes(spark):
     assert_rows(ranked, enumerate(stationary_ranks(as_matrix(edges)[1])))
 
 
-def test_travel_times(spark, data_dir):
+def test_travel_times(spark, tables):
     statement = """SELECT taxi_zone_id a, dropoff_location_id b, median(duration) FROM kept_trips
                    WHERE a <> b AND duration > 0 GROUP BY ALL HAVING count(*) >= 3"""
-    assert_rows(network.zone_travel_times(spark, data_dir), floyd_warshall(select(data_dir, statement, "kept_trips")))
+    assert_rows(network.zone_travel_times(spark, tables), floyd_warshall(select(tables, statement, "kept_trips")))
 
 
 def test_a_long_chain_beats_a_costly_edge(spark):
@@ -72,12 +72,12 @@ def test_a_long_chain_beats_a_costly_edge(spark):
     assert_rows(shortest_paths(table(spark, EDGES, edges)), floyd_warshall(edges))
 
 
-def test_allocation_of_trips_with_one_zone(spark, data_dir):
+def test_allocation_of_trips_with_one_zone(spark, tables):
     statement = """SELECT if(pulocationid BETWEEN 1 AND 263, pulocationid, NULL),
                           if(dolocationid BETWEEN 1 AND 263, dolocationid, NULL)
                    FROM fhv_trips
                    WHERE year(pickup_datetime) = 2025 AND (dropoff_datetime < pickup_datetime) IS NOT TRUE"""
-    trips = Counter(select(data_dir, statement))
+    trips = Counter(select(tables, statement))
     estimates = {route: float(count) for route, count in trips.items() if None not in route}
     for _ in range(20):
         leaving, arriving = Counter(), Counter()
@@ -89,10 +89,10 @@ def test_allocation_of_trips_with_one_zone(spark, data_dir):
             for (a, b), estimate in estimates.items()
         }
     expected = [(*route, trips[route], estimate) for route, estimate in estimates.items()]
-    assert_rows(network.fhv_missing_zone_allocation(spark, data_dir), expected)
+    assert_rows(network.fhv_missing_zone_allocation(spark, tables), expected)
 
 
-def test_no_move_or_merger_improves_the_communities(spark, data_dir, routes):
+def test_no_move_or_merger_improves_the_communities(spark, tables, routes):
     nodes, directed = as_matrix(routes)
     weights = directed + directed.T
     degree = weights.sum(axis=1)
@@ -101,14 +101,14 @@ def test_no_move_or_merger_improves_the_communities(spark, data_dir, routes):
     def modularity(labels) -> float:
         return surplus[np.equal.outer(labels, labels)].sum()
 
-    found = sorted(rows(network.zone_communities(spark, data_dir)))
+    found = sorted(rows(network.zone_communities(spark, tables)))
     labels = np.array([row[2] for row in found])
     best = modularity(labels)
     assert found == [
         (node, trips, nodes[np.argmax(labels == label)], pytest.approx(best))
         for node, trips, label in zip(nodes, degree, labels)
     ]
-    boroughs = dict(select(data_dir, "SELECT locationid, min(borough) FROM taxi_zones GROUP BY ALL"))
+    boroughs = dict(select(tables, "SELECT locationid, min(borough) FROM taxi_zones GROUP BY ALL"))
     rivals = [
         np.array([boroughs.get(node) or "" for node in nodes]),
         *[np.where(labels == one, other, labels) for one, other in combinations(set(labels), 2)],

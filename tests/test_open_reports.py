@@ -29,9 +29,9 @@ def test_discovery_finds_the_keys_of_the_master_table(spark, data_dir):
     assert best["poi_places", "taxi_zones"][0].startswith("the_geom -> taxi_zones.")
 
 
-def test_tourism_scores_cover_every_zone_date_and_stay_in_range(spark, data_dir):
-    scores = zone_tourism_score(spark, data_dir)
-    facts = select(data_dir, "SELECT date, taxi_zone_id, count(*) FROM kept_trips GROUP BY ALL", "kept_trips")
+def test_tourism_scores_cover_every_zone_date_and_stay_in_range(spark, tables):
+    scores = zone_tourism_score(spark, tables)
+    facts = select(tables, "SELECT date, taxi_zone_id, count(*) FROM kept_trips GROUP BY ALL", "kept_trips")
     assert_rows(scores.select("date", "taxi_zone_id", "trips"), facts)
     shares = scores.select("tourism_score", "zone_score", *[f"{name}_share" for name in WEIGHTS])
     assert all(0 <= value <= 1 for row in rows(shares) for value in row)

@@ -131,14 +131,14 @@ def test_similar_texts(spark, small_block):
         for other_block, other in right
         if block == other_block and abs(len(one) - len(other)) <= 2 and edit_distance(one, other) <= 2
     ]
-    tables = [table(spark, "block int, text string", side) for side in (left, right)]
-    assert_rows(similar_texts(*tables, ["block"], small_block), expected)
+    sides = [table(spark, "block int, text string", side) for side in (left, right)]
+    assert_rows(similar_texts(*sides, ["block"], small_block), expected)
 
 
-def test_fuzzy_links_of_the_later_export(spark, data_dir):
+def test_fuzzy_links_of_the_later_export(spark, tables):
     listings, places = (
         rows(project(side).select("row_no", "feature_name_norm", "x", "y"))
-        for side in (city_listings(load_later_listings(spark, data_dir)), load_places(spark, data_dir))
+        for side in (city_listings(load_later_listings(spark, tables)), load_places(spark, tables))
     )
     positions = np.array([place[2:] for place in places])
     expected = []
@@ -147,4 +147,4 @@ def test_fuzzy_links_of_the_later_export(spark, data_dir):
         offers = [(edit_distance(name, other), place) for place, other, *_ in near if name and other]
         edits, place = min((offer for offer in offers if offer[0] <= 2), default=(None, None))
         expected.append((row_no, place, edits))
-    assert_rows(poi_fuzzy_link(spark, data_dir), expected)
+    assert_rows(poi_fuzzy_link(spark, tables), expected)
