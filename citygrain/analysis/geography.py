@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygrain.analysis.panel import load_daily_pickups
@@ -36,10 +38,10 @@ def zone_areas(shapes: DataFrame) -> DataFrame:
     )
     apex = F.col("apex")
 
-    def summed(factor):
+    def summed(factor: Callable[[Column], Column]) -> Column:
         """Sum ``factor`` over the triangles from the ring's first vertex to each edge, weighted by signed area."""
 
-        def add(total, edge):
+        def add(total: Column, edge: Column) -> Column:
             area = ((edge.x1 - apex.x) * (edge.y2 - apex.y) - (edge.x2 - apex.x) * (edge.y1 - apex.y)) / 2
             return total + area * factor(edge)
 
@@ -47,7 +49,7 @@ def zone_areas(shapes: DataFrame) -> DataFrame:
 
     moments = rings.withColumns(
         {
-            "area": summed(lambda edge: 1),
+            "area": summed(lambda edge: F.lit(1)),
             "x": summed(lambda edge: (apex.x + edge.x1 + edge.x2) / 3),
             "y": summed(lambda edge: (apex.y + edge.y1 + edge.y2) / 3),
         }

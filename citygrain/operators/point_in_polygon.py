@@ -1,7 +1,7 @@
 """Join points to the polygons that contain them, as an equi-join with an exact test.
 
 Polygons are cut into horizontal slabs about one edge high. A ray from a point can only cross the few edges of the
-point's own slab, so the even-odd test costs the same for a ring of a dozen vertices and one of thousands.
+point's own slab, so the even-odd test looks at a handful of edges on average, even in a ring of thousands.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from citygrain.functions.dates import month_label, month_start, months_apart
 from citygrain.operators.columns import conform_to, stack
 from citygrain.plans.facts import FACT_KEYS, FACT_TYPES, with_pickup_zone
 from citygrain.plans.trips import clean_trips
-from citygrain.runtime import run_together, scratch_path
+from citygrain.runtime import materialized, scratch_path
 from citygrain.sources.stored_table import Change, StoredTable
 from citygrain.sources.trips import TRIP_TYPES, arriving_trips
 from citygrain.streaming.runner import run_streams
@@ -54,15 +54,12 @@ class MonthlyClose:
         delivered = month_start("file_month")
         # The second test catches a delivery that comes out of order, after its month was closed.
         is_late = (months_apart("date", delivered) > GRACE_MONTHS) | month_label("date").isin(self.final.partitions())
-        counts = with_pickup_zone(batch.where(~is_late)).groupBy(*FACT_KEYS).agg(F.count("*").alias("trips_pickup"))
-        first_open, *_ = run_together(
-            self.spark,
-            [
-                lambda: batch.agg(month_label(F.add_months(F.max(delivered), -GRACE_MONTHS))).first()[0],
-                lambda: self.late.append(batch.where(is_late), change),
-                lambda: self._running.add_counts(counts, "trips_pickup", change),
-            ],
-        )
+        self.late.append(batch.where(is_late), change)
+
+        by_delivery = with_pickup_zone(batch).groupBy(*FACT_KEYS, "file_month")
+        with materialized(by_delivery.agg(F.count("*").alias("trips_pickup"))) as counts:
+            self._running.add_counts(counts.where(~is_late).drop("file_month"), "trips_pickup", change)
+            first_open = counts.agg(month_label(F.add_months(F.max(delivered), -GRACE_MONTHS))).first()[0]
         if first_open:
             self._close([month for month in self._running.partitions() if month < first_open])
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from citygrain.analysis import sketches
-from citygrain.models.demand_forecast import forecast_demand, load_forecast_panel
+from citygrain.models.demand_forecast import forecast_demand, load_forecast_panel, zone_demand_forecast
 from citygrain.models.place_categories import predict_categories
-from citygrain.models.trip_durations import predict_durations
+from citygrain.models.trip_durations import predict_durations, trip_duration_model
 from citygrain.models.weather_effects import zone_weather_regression
 from citygrain.models.zone_rhythms import cluster_profiles, zone_profile_clusters
 from citygrain.plans.places import load_places
@@ -88,22 +88,23 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, last_share, la
     assert_rows(cluster_profiles(profile), expected)
 
 
-def test_the_forecast_beats_zone_means_without_seeing_the_future(spark, tables):
-    panel = materialize(load_forecast_panel(spark, tables))
-    forecast = forecast_demand(panel)
+def test_the_forecast_beats_zone_means(spark, tables):
+    forecast = zone_demand_forecast(spark, tables)
     statement = "SELECT taxi_zone_id, avg(trips) FROM daily_pickups WHERE month(date) <= 10 GROUP BY ALL"
     means = dict(select(tables, statement, "daily_pickups"))
     errors = np.array([(trips - predicted, trips - means[zone]) for _, zone, trips, predicted in rows(forecast)])
     assert len(errors) == 263 * 61
     assert np.linalg.norm(errors[:, 0]) < np.linalg.norm(errors[:, 1])
 
+
+def test_the_forecast_does_not_see_the_future(spark, small_city):
+    panel = materialize(load_forecast_panel(spark, small_city))
     other_future = panel.withColumn("trips", F.when(F.month("date") > 10, 999).otherwise(F.col("trips")))
-    assert_rows(forecast_demand(other_future).drop("trips"), rows(forecast.drop("trips")))
+    assert_rows(forecast_demand(other_future).drop("trips"), rows(forecast_demand(panel).drop("trips")))
 
 
-def test_durations_beat_a_constant_pace_without_seeing_the_answers(spark, tables):
-    trips, weather = load_clean_trips(spark, tables), load_city_weather(spark, tables)
-    predictions = predict_durations(trips, weather)
+def test_durations_beat_a_constant_pace(spark, tables):
+    predictions = trip_duration_model(spark, tables)
     statement = """SELECT sum(duration) / sum(trip_distance) FROM kept_trips
                    WHERE month(date) <= 10 AND trip_distance > 0 AND trip_distance <= 100
                      AND duration BETWEEN 60 AND 10800"""
@@ -111,10 +112,13 @@ def test_durations_beat_a_constant_pace_without_seeing_the_answers(spark, tables
     miles, seconds, predicted = np.array([row[4:] for row in rows(predictions)]).T
     assert np.abs(seconds - predicted).mean() <= 0.8 * np.abs(seconds - pace * miles).mean()
 
+
+def test_durations_are_predicted_without_seeing_the_answers(spark, small_city):
+    trips, weather = load_clean_trips(spark, small_city), load_city_weather(spark, small_city)
     usable = (F.month("date") > 10) & duration_seconds().between(60, 10_800)
     an_hour = F.when(usable, F.expr("pickup_datetime + INTERVAL 1 HOUR")).otherwise(F.col("dropoff_datetime"))
     blind = predict_durations(trips.withColumn("dropoff_datetime", an_hour), weather)
-    assert_rows(blind.drop("duration_seconds"), rows(predictions.drop("duration_seconds")))
+    assert_rows(blind.drop("duration_seconds"), rows(predict_durations(trips, weather).drop("duration_seconds")))
 
 
 def test_categories_are_predicted_from_names_alone(spark, tables):
