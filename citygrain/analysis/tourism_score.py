@@ -12,6 +12,8 @@ It serves to rank zones and days, and is not a count of tourists.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from citygrain.plans.features import load_zone_counts
 from citygrain.plans.places import ATTRACTION
 from citygrain.plans.trips import is_valid_zone, load_clean_trips
 from citygrain.plans.weather import load_city_weather
-from citygrain.runtime import materialize
+from citygrain.runtime import materialize, run_together
 from citygrain.sources.zones import load_airports
 
 WEIGHTS = {"sights": 0.5, "airport": 0.2, "leisure": 0.2, "fair_weather": 0.1}
@@ -53,7 +55,8 @@ def _trip_signs(trips: DataFrame, zones: DataFrame) -> DataFrame:
     for end in ("pickup", "dropoff"):
         at_end = zones.toDF(f"{end}_location_id", f"{end}_appeal", f"{end}_airport")
         trips = trips.join(F.broadcast(at_end), f"{end}_location_id", "left")
-    here, there = or_zero("pickup_appeal"), or_zero("dropoff_appeal")
+    # A zone without known places counts as ordinary, and not as one without attractions.
+    here, there = (F.coalesce(appeal, F.lit(0.5)) for appeal in ("pickup_appeal", "dropoff_appeal"))
     hour = F.hour("pickup_datetime")
     signs = {
         "sights": F.when(F.isnull("dropoff_location_id"), here).otherwise((here + there) / 2),
@@ -81,7 +84,8 @@ def _with_fair_weather(days: DataFrame, weather: DataFrame) -> DataFrame:
 
 def tourism_scores(trips: DataFrame, counts: DataFrame, airports: DataFrame, weather: DataFrame) -> DataFrame:
     """Per date and zone with clean trips: the four signs, the day's and the zone's score, and their ranks."""
-    zones = materialize(zone_appeal(counts, airports))
+    dimensions = [partial(materialize, table) for table in (zone_appeal(counts, airports), weather)]
+    zones, weather = run_together(trips.sparkSession, dimensions)
     days = materialize(_with_fair_weather(_trip_signs(trips, zones), weather))
     weighted = F.col("trips") * sum(weight * F.col(name) for name, weight in WEIGHTS.items())
     years = days.groupBy("taxi_zone_id", F.year("date").alias("year")).agg(

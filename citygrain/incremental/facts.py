@@ -91,8 +91,9 @@ class FactStore:
 
 
 def _facts(totals: DataFrame) -> DataFrame:
-    clean = totals.where(F.isnotnull("date"))
-    return clean.groupBy(*FACT_KEYS).agg(
+    """A month has a bounded number of facts, so each month gets one task and becomes one file."""
+    by_month = totals.where(F.isnotnull("date")).withColumn("month", F.month("date")).repartitionById(12, "month")
+    return by_month.groupBy("month", *FACT_KEYS).agg(
         F.sum("trips").alias("trips_pickup"),
         *[F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in MEANS],
         F.collect_list(F.struct(*_FILE_TOTALS)).alias("files"),
