@@ -2,53 +2,50 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citygrain.runtime import materialize, runs_in_tasks
-
-EDGES_PER_TASK = 2_000_000
+from citygrain.runtime import materialize, workspace
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge (``a``, ``b``: longs) to another, the lowest node of its ``component``.
 
-    Every task contracts the components of its share of the edges. Pieces that share a node form a much smaller
-    graph, which is treated the same way, so a long chain takes a few passes and not one per link. Shares are
-    ranges of edges, so the edges of a hub are split between tasks like any others.
+    Small-star and large-star steps (Kiveris et al., 2014) alternate until every component is a star around its
+    lowest node. Neither step adds edges, and a chain halves with each pass. A node's lowest neighbor comes from a
+    partial aggregation and is stored before it is joined, so that adaptive execution can split the edges of a hub.
     """
-    edges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
-    tasks = max(1, math.ceil(2 * edges.count() / edges_per_task))
-    shares = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
-    pieces = materialize(shares.mapInArrow(_contract, "node long, piece long"))
-    if tasks == 1:
-        return pieces.toDF("node", "component")
-
-    lowest = pieces.groupBy("node").agg(F.min("piece").alias("lowest"))
-    touching = pieces.join(lowest, "node").select("piece", "lowest").toDF("a", "b")
-    merged = connected_components(touching, edges_per_task).toDF("lowest", "component")
-    labelled = lowest.join(merged, "lowest", "left")
-    return materialize(labelled.select("node", F.coalesce("component", "lowest").alias("component")))
-
-
-@runs_in_tasks
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    share = list(batches)
-    if not share:
-        return
-    table = pa.Table.from_batches(share)
-    nodes, ends = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "piece": nodes[root]})
+    with workspace() as store:
+        edges = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+        edges = store(edges.where(F.col("high") != F.col("low")))
+        while True:
+            parents = store(_parents(edges))
+            if _are_stars(parents):
+                return materialize(parents.select("node", F.col("parent").alias("component")))
+            edges = store(_small_star(edges, parents))
+            edges = store(_large_star(edges, store(_parents(edges))))
+
+
+def _parents(edges: DataFrame) -> DataFrame:
+    """The lowest neighbor of every node that has a lower one, and whether there are several."""
+    return edges.groupBy(F.col("high").alias("node")).agg(
+        F.min("low").alias("parent"), (F.min("low") != F.max("low")).alias("forks")
+    )
+
+
+def _are_stars(parents: DataFrame) -> bool:
+    inner = parents.join(parents.select(F.col("parent").alias("node")).distinct(), "node", "left_semi")
+    return parents.where("forks").isEmpty() and inner.isEmpty()
+
+
+def _small_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Link every node and its lower neighbors to the lowest of them."""
+    forks = edges.join(parents.where("forks").withColumnRenamed("node", "high"), "high")
+    siblings = forks.where(F.col("low") != F.col("parent")).select("low", "parent").distinct()
+    return parents.select("node", "parent").union(siblings).toDF("high", "low")
+
+
+def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Link the higher neighbors of every node to its lowest neighbor."""
+    moved = edges.join(parents.withColumnRenamed("node", "low"), "low", "left")
+    return moved.select("high", F.coalesce("parent", "low").alias("low"))

@@ -1,24 +1,32 @@
-"""Find the library's queries: its documented functions of ``(spark, data_dir)`` that return a finished result."""
+"""Find the queries on city data: documented functions of ``(spark, data_dir)`` that return a finished result."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import citygrain
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = ("analysis", "incremental", "jobs", "models", "plans", "sources", "steps", "streaming")
+
+
+def _modules() -> Iterator[ModuleType]:
+    for name in PACKAGES:
+        package = importlib.import_module(f"citygrain.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(module.name)
+
 
 def all_queries() -> dict[str, Query]:
     """The queries by name. Functions named ``load_`` or ``arriving_`` only supply inputs to them."""
     found = {}
-    for module in pkgutil.walk_packages(citygrain.__path__, "citygrain."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+    for module in _modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
             if required == ["spark", "data_dir"] and not name.startswith(("_", "load_", "arriving_")):

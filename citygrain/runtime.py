@@ -6,7 +6,8 @@ import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citygrain.sources import filesystem
 
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 
 def _scratch_prefix(spark: SparkSession) -> str:
@@ -23,8 +25,7 @@ def _scratch_prefix(spark: SparkSession) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="citygrain-"))
-        shared = context.getCheckpointDir()
+        shared = Path(tempfile.gettempdir()).resolve().as_uri()
     return f"{shared.rstrip('/')}/citygrain-"
 
 
@@ -49,6 +50,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, f"{folder}/rows")
 
 
+@contextmanager
+def workspace() -> Iterator[Store]:
+    """A function like ``materialize`` whose results last for the block: for the inner steps of a long job."""
+    with ExitStack() as steps:
+        yield lambda rows: steps.enter_context(materialized(rows))
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -64,15 +72,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions inside the block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent actions at once, so that the tail of one leaves no executors idle."""
     targets = [inheritable_thread_target(spark)(action) for action in actions]

@@ -82,13 +82,12 @@ def test_lowest_target_within_a_radius(spark, leaf_size):
     assert_rows(found.select("point_id", "target_id"), expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [400, 1_000_000])
-def test_components_of_a_chain_a_hub_and_scraps(spark, edges_per_task):
+def test_components_of_a_chain_a_hub_and_scraps(spark):
     nodes = np.random.default_rng(6).permutation(1200).tolist()
     chain, star, scraps = nodes[:600], nodes[600:1100], list(zip(nodes[1100::2], nodes[1101::2]))
     edges = [*pairwise(chain), *[(star[0], leaf) for leaf in star], *scraps, *scraps]
     expected = [(node, min(group)) for group in (chain, star, *scraps) for node in group]
-    assert_rows(connected_components(table(spark, "a long, b long", edges), edges_per_task), expected)
+    assert_rows(connected_components(table(spark, "a long, b long", edges)), expected)
 
 
 def test_chain_clusters(spark):
