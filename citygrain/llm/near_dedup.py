@@ -93,7 +93,7 @@ class NearDuplicates:
         return sketches.select("key", "digest").join(store(nodes.drop("key").join(classes, "label")), "digest")
 
     def _sketches(self, texts: DataFrame) -> DataFrame:
-        """Each text's ``key``, the ``digest`` and number (``size``) of its shingles, and the hashes of its ``bands``."""
+        """Each text's ``key``, the ``digest`` and number (``size``) of its shingles, and its ``bands``."""
         shape = (self.shingle_words, self.bands, self.band_size)
         schema = f"key {texts.schema['key'].dataType.simpleString()}, digest binary, size long, bands array<long>"
         return texts.mapInArrow(lambda batches: (_sketch(batch, *shape) for batch in batches), schema)

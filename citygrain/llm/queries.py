@@ -11,6 +11,9 @@ from citygrain.llm.line_dedup import remove_repeated_chunks
 from citygrain.llm.mixing import Mix, cyclic_weights
 from citygrain.llm.near_dedup import NearDuplicates
 from citygrain.llm.packing import cut_pieces, pack
+from citygrain.llm.pii import fit_span_model
+from citygrain.llm.pii_examples import practice_texts
+from citygrain.llm.pii_spans import KINDS
 from citygrain.llm.quality import fit_quality
 from citygrain.llm.search import quantized, top_k_search
 from citygrain.llm.tables import load_documents, load_embeddings, load_labels
@@ -20,6 +23,7 @@ from citygrain.runtime import scratch_path
 
 WEIGHT_CYCLE = (5, 2, 1)
 GOOD_QUALITY = 0.7
+PRACTICE_TEXTS = 6_000
 STORAGE_VOCABULARY, STORAGE_END_ID = "word_bpe_49k.json", 2
 PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 0
 
@@ -82,3 +86,23 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of texts linked by a similarity of 0.8 on five-word shingles, and whether it stays."""
     classes = NearDuplicates().classes(load_documents(spark, data_dir))
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the counts and digest of the spans that the strict rules find, and all spans with the model's."""
+    found = fit_span_model(practice_texts(spark, PRACTICE_TEXTS)).find(load_documents(spark, data_dir))
+    strict = F.filter("spans", lambda span: span["strict"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(strict)).cast("long").alias("n_added"),
+    )
