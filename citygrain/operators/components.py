@@ -12,40 +12,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge (``a``, ``b``: longs) to another, the lowest node of its ``component``.
 
     Small-star and large-star steps (Kiveris et al., 2014) alternate until every component is a star around its
-    lowest node. Neither step adds edges, and a chain halves with each pass. A node's lowest neighbor comes from a
-    partial aggregation and is stored before it is joined, so that adaptive execution can split the edges of a hub.
+    lowest node. Neither step adds edges, and a chain halves with each pass.
     """
     with workspace() as store:
         edges = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         edges = store(edges.where(F.col("high") != F.col("low")))
-        while True:
-            parents = store(_parents(edges))
-            if _are_stars(parents):
-                return materialize(parents.select("node", F.col("parent").alias("component")))
-            edges = store(_small_star(edges, parents))
-            edges = store(_large_star(edges, store(_parents(edges))))
+        while not _are_stars(edges):
+            edges = store(_large_star(_small_star(edges)))
+        ends = edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component"))
+        return materialize(ends.distinct())
 
 
-def _parents(edges: DataFrame) -> DataFrame:
-    """The lowest neighbor of every node that has a lower one, and whether there are several."""
-    return edges.groupBy(F.col("high").alias("node")).agg(
-        F.min("low").alias("parent"), (F.min("low") != F.max("low")).alias("forks")
-    )
+def _are_stars(edges: DataFrame) -> bool:
+    """Every node is either the low end of all its edges, or linked to nothing but one lower node."""
+    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    return ends.groupBy("node").agg((F.min("low") != F.max("low")).alias("torn")).where("torn").isEmpty()
 
 
-def _are_stars(parents: DataFrame) -> bool:
-    inner = parents.join(parents.select(F.col("parent").alias("node")).distinct(), "node", "left_semi")
-    return parents.where("forks").isEmpty() and inner.isEmpty()
+def _with_parent(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``parent``, the lowest of this end of the edge and all its neighbors.
+
+    It comes from a partial aggregation. Dealing that out anew lets adaptive execution split the edges of a hub in
+    the join, which it would not do beside an aggregation that has the join's own partitioning.
+    """
+    parents = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("parent")).hint("rebalance")
+    return edges.join(parents, end, "left").withColumn("parent", F.coalesce("parent", end))
 
 
-def _small_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lower neighbors to the lowest of them."""
-    forks = edges.join(parents.where("forks").withColumnRenamed("node", "high"), "high")
-    siblings = forks.where(F.col("low") != F.col("parent")).select("low", "parent").distinct()
-    return parents.select("node", "parent").union(siblings).toDF("high", "low")
+    moving = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
+    return _with_parent(edges, "high").select(moving, "parent").toDF("high", "low").distinct()
 
 
-def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Link the higher neighbors of every node to its lowest neighbor."""
-    moved = edges.join(parents.withColumnRenamed("node", "low"), "low", "left")
-    return moved.select("high", F.coalesce("parent", "low").alias("low"))
+    return _with_parent(edges, "low").select("high", "parent").toDF("high", "low")
