@@ -71,9 +71,9 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
 class Ftrl:
     """The update rule. Per feature, ``z`` sums the adjusted gradients and ``n`` the squared ones."""
 
-    alpha: float = 4.0
-    beta: float = 0.5
-    l1: float = 0.002
+    alpha: float = 16.0
+    beta: float = 1.0
+    l1: float = 0.005
     l2: float = 0.001
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
