@@ -1,75 +1,74 @@
 """Find all pairs of texts that are at most two edits apart, without comparing all pairs.
 
-Cut a text into segments: two edits leave all but two of them intact. So each text is filed under every way of
-leaving out two segments, and a similar text finds it by leaving out the same stretch. This extends the partition
-filter of Li, Deng, Wang and Feng (VLDB 2011) to longer keys, because many names share a whole word.
+Two such texts become equal when at most two characters are deleted from each (Mor and Fraenkel, 1982). So every text
+is filed under the hashes of its deletion variants, and only texts that share one are compared. A variant keeps all
+characters but two, so names with a long common stem don't meet unless their other characters nearly agree too.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from itertools import combinations, product
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citygrain.runtime import materialize, spread
+from citygrain.runtime import materialize, run_together, spread
 
 MAX_EDITS = 2
 
-# A block with at most this many texts is cheaper to sift by character sets alone than to file under signatures.
-SMALL_BLOCK = 512
-_SEGMENTS = 5
+# Variants are made of this many characters from each end of a text. That bounds their number and loses no pair.
+END_CHARS = 32
 
 
-def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str], small_block: int = SMALL_BLOCK) -> DataFrame:
+def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str], end_chars: int = END_CHARS) -> DataFrame:
     """The distinct ``left_text`` and ``right_text`` of each block that are at most two ``edits`` apart.
 
     Both inputs have the ``block`` columns and ``text``. An edit inserts, deletes or replaces one code point.
     """
+    edits = F.levenshtein("left_text", "right_text", MAX_EDITS)
+    return candidate_pairs(left, right, block, end_chars).withColumn("edits", edits).where(F.col("edits") >= 0)
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, block: Sequence[str], end_chars: int = END_CHARS) -> DataFrame:
+    """Each pair of ``left_text`` and ``right_text`` of a block that shares a variant, once."""
     block = list(block)
-    left, right = (side.select(*block, "text").distinct() for side in (left, right))
-    crowded = materialize(right.groupBy(*block).count().where(F.col("count") > small_block))
-    any_crowded = not crowded.isEmpty()
-
-    def filed(texts: DataFrame, side: str, growths: Sequence[int]) -> DataFrame:
-        texts = texts.withColumns({"characters": _character_set(F.col("text")), "key": F.lit(0)})
-        if any_crowded:
-            many = spread(texts.join(crowded, block, "left_semi"), "text")
-            signed = many.withColumn("key", F.explode(_signatures(F.col("text"), growths)))
-            texts = texts.join(crowded, block, "left_anti").union(signed)
-        return texts.toDF(*block, f"{side}_text", f"{side}_characters", "key")
-
-    # An edit takes at most one character out of the set, and puts at most one in.
-    differing = F.bit_count(F.col("left_characters").bitwiseXOR(F.col("right_characters")))
-    edits = F.when(differing <= 2 * MAX_EDITS, F.levenshtein("left_text", "right_text", MAX_EDITS)).alias("edits")
-    candidates = filed(left, "left", (-1, 0, 1)).join(filed(right, "right", (0,)), [*block, "key"])
-    return candidates.select(*block, "left_text", "right_text", edits).where(F.col("edits") >= 0).distinct()
-
-
-def _character_set(text: Column) -> Column:
-    """The text's characters folded into the bits of a long."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(
-        F.split(text, ""), one - 1, lambda bits, char: bits.bitwiseOR(F.call_function("shiftleft", one, F.ascii(char)))
-    )
-
-
-def _signatures(text: Column, growths: Sequence[int]) -> Column:
-    """Hashes of what is left without two segments, supposing that each grew by one of ``growths`` characters."""
-    cases = [[*pair, *grown] for pair in combinations(range(_SEGMENTS), 2) for grown in product(growths, repeat=2)]
-
-    def signature(case: Column) -> Column:
-        first, second, shift, growth = case[0], case[1], case[2], case[2] + case[3]
-        original_length = F.length(text) - growth
-
-        def start(segment: Column) -> Column:
-            return F.floor(segment * original_length / _SEGMENTS)
-
-        before = F.substring(text, 1, start(first))
-        between = F.substring(text, start(first + 1) + shift + 1, start(second) - start(first + 1))
-        after = F.right(text, original_length - start(second + 1))
-        return F.xxhash64(original_length, first, second, before, between, after)
-
-    return F.array_distinct(F.transform(F.from_json(F.lit(json.dumps(cases)), "array<array<int>>"), signature))
+    sides = [_with_possible_partner(own, other, block) for own, other in ((left, right), (right, left))]
+    left, right = run_together(left.sparkSession, [partial(materialize, side) for side in sides])
+
+    def filed(texts: DataFrame, number: str) -> DataFrame:
+        return _variants(texts, block, end_chars).toDF(number, "variant")
+
+    # The variants far outnumber the stored rows by which Spark would judge that a side is small enough to broadcast.
+    pairs = filed(left, "left_no").join(filed(right, "right_no").hint("merge"), "variant").drop("variant").distinct()
+    pairs = pairs.join(left.toDF(*block, "left_text", "left_no"), "left_no")
+    pairs = pairs.join(right.toDF(*block, "right_text", "right_no"), [*block, "right_no"])
+    return pairs.select(*block, "left_text", "right_text")
+
+
+def _with_possible_partner(texts: DataFrame, others: DataFrame, block: list[str]) -> DataFrame:
+    """The distinct texts, numbered, whose block has one of nearly their length among ``others``."""
+    length = F.length("text")
+    lengths = others.select(*block, F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)).alias("length"))
+    distinct = texts.select(*block, "text", length.alias("length")).distinct()
+    wanted = distinct.join(lengths.distinct().hint("rebalance"), [*block, "length"], "left_semi")
+    return wanted.select(*block, "text", F.monotonically_increasing_id().alias("text_no"))
+
+
+def _variants(texts: DataFrame, block: list[str], end_chars: int) -> DataFrame:
+    """``text_no`` with a hash of its block and each variant. A deletion past the end deletes nothing."""
+    text, width = F.col("text"), F.lit(end_chars)
+    ends = F.when(F.length(text) > 2 * width, F.concat(F.left(text, width), F.right(text, width))).otherwise(text)
+    rows = spread(texts, "text_no").select("text_no", F.xxhash64(*block).alias("block"), ends.alias("text"))
+    rows = rows.withColumn("from", F.lit(1))
+
+    def character(at: Column) -> Column:
+        return F.substring(text, at, 1)
+
+    at, first = F.col("at"), F.col("from")
+    for _ in range(MAX_EDITS):
+        rows = rows.withColumn("at", F.explode(F.sequence(first, F.length(text) + 1)))
+        # Deleting any character of a run gives the same text.
+        rows = rows.where((at == first) | (character(at) != character(at - 1)))
+        rows = rows.withColumns({"text": F.overlay(text, F.lit(""), at, 1), "from": at})
+    return rows.select("text_no", F.xxhash64("block", "text"))

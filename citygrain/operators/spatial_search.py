@@ -20,7 +20,8 @@ from citygrain.runtime import materialize, spread
 # The number of targets that a cell of the last level may hold.
 LEAF_SIZE = 64
 _FINER = 4
-_MAX_DEPTH = 16
+_MAX_DEPTH = 18
+_LEVELS_PER_JOB = 6
 _BROADCAST_CELLS = 100_000
 
 
@@ -42,12 +43,13 @@ class _Grids:
         return self.cell(F.col("tx"), F.col("ty"), level)
 
     def _depth(self, leaf_size: int) -> int:
-        depth = 0
-        while depth < _MAX_DEPTH:
-            crowd = self.targets.groupBy(*self.by, self._target_cell(depth)).count().agg(F.max("count")).first()[0]
-            if (crowd or 0) <= leaf_size:
-                return depth
-            depth += math.ceil(math.log(crowd / leaf_size, _FINER**2))
+        """The first level without a crowded cell. One job measures several levels, which is nearly always enough."""
+        for first in range(0, _MAX_DEPTH, _LEVELS_PER_JOB):
+            cells = F.array(*[self._target_cell(first + step) for step in range(_LEVELS_PER_JOB)])
+            counts = self.targets.select(*self.by, F.posexplode(cells)).groupBy(*self.by, "pos", "col").count()
+            (last_crowded,) = counts.where(F.col("count") > leaf_size).agg(F.coalesce(F.max("pos"), F.lit(-1))).first()
+            if last_crowded + 1 < _LEVELS_PER_JOB:
+                return first + last_crowded + 1
         return _MAX_DEPTH
 
     def _children(self, level: int, first_by: str) -> DataFrame:
@@ -86,6 +88,7 @@ def nearest(points: DataFrame, segments: DataFrame, tolerance: float, leaf_size:
 
     Segments are ``target_id``, ``x1``, ``y1``, ``x2``, ``y2``; equal ends make one a point. Targets within
     ``tolerance`` of the smallest distance tie, and the lowest id wins. Without segments, both values are null.
+    Points that share a position are searched for once.
     """
     ends = ("x1", "y1", "x2", "y2")
     box = make_box(F.least("x1", "x2"), F.least("y1", "y2"), F.greatest("x1", "x2"), F.greatest("y1", "y2"))
@@ -100,15 +103,18 @@ def nearest(points: DataFrame, segments: DataFrame, tolerance: float, leaf_size:
     grids = _Grids(targets, (), side, west, south, top_cells=1)
     x = F.greatest(F.lit(west), F.least("x", F.lit(east)))
     y = F.greatest(F.lit(south), F.least("y", F.lit(north)))
-    probes = spread(points, "point_id").select("point_id", "x", "y", grids.cell(x, y, 0).alias("cell"))
+    # Spark would shuffle again for every window over doubles, so they are partitioned by a hash of the position.
+    positions = points.select("x", "y").distinct().withColumn("spot", F.xxhash64("x", "y"))
+    probes = spread(positions, "spot").withColumn("cell", grids.cell(x, y, 0))
 
-    of_point = Window.partitionBy("point_id")
+    of_point = Window.partitionBy(*positions.columns)
     promising = _to_box() <= F.min(_to_target()).over(of_point) + 2 * tolerance
     measured = grids.candidates(probes, "tx", promising, leaf_size).select(
-        "point_id", "target_id", segment_distance(F.col("x"), F.col("y"), F.struct(*ends)).alias("distance")
+        *positions.columns, "target_id", segment_distance(F.col("x"), F.col("y"), F.struct(*ends)).alias("distance")
     )
     tied = measured.withColumn("ties", F.col("distance") <= F.min("distance").over(of_point) + tolerance).where("ties")
-    return tied.groupBy("point_id").agg(F.min("target_id").alias("target_id"), F.min("distance").alias("distance"))
+    found = tied.groupBy(*positions.columns).agg(*[F.min(name).alias(name) for name in ("target_id", "distance")])
+    return points.select("point_id", "x", "y").join(found, ["x", "y"]).select("point_id", "target_id", "distance")
 
 
 def lowest_within(

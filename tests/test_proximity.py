@@ -11,7 +11,7 @@ import pytest
 from citygrain.analysis.proximity import poi_fuzzy_link
 from citygrain.operators.clusters import chain_clusters, density_clusters
 from citygrain.operators.components import connected_components
-from citygrain.operators.similar_text import similar_texts
+from citygrain.operators.similar_text import candidate_pairs, similar_texts
 from citygrain.operators.spatial_search import lowest_within, nearest
 from citygrain.plans.places import city_listings, load_places, project
 from citygrain.sources.places import load_later_listings
@@ -109,8 +109,8 @@ def test_density_clusters(spark):
     assert_rows(density_clusters(as_table(spark, points), 10.0, 4), expected)
 
 
-@pytest.mark.parametrize("small_block", [5, 1000])
-def test_similar_texts(spark, small_block):
+@pytest.mark.parametrize("end_chars", [3, 32])
+def test_similar_texts(spark, end_chars):
     random = np.random.default_rng(9)
     alphabet = list("ab cdé青\N{TICKET}")
 
@@ -131,7 +131,14 @@ def test_similar_texts(spark, small_block):
         if block == other_block and abs(len(one) - len(other)) <= 2 and edit_distance(one, other) <= 2
     ]
     sides = [table(spark, "block int, text string", side) for side in (left, right)]
-    assert_rows(similar_texts(*sides, ["block"], small_block), expected)
+    assert_rows(similar_texts(*sides, ["block"], end_chars), expected)
+
+
+@pytest.mark.parametrize("count", [500, 2000])
+def test_names_with_a_common_stem_are_not_all_compared(spark, count):
+    numbers = np.random.default_rng(10).integers(10**9, size=count)
+    names = table(spark, "block int, text string", [(1, f"bike dock {number:09d}") for number in numbers])
+    assert count <= candidate_pairs(names, names, ["block"]).count() < 1.5 * count
 
 
 def test_fuzzy_links_of_the_later_export(spark, tables):
