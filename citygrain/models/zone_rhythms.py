@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygrain.analysis.demand import zone_hour_profile
-from citygrain.operators.columns import empty_table
-from citygrain.runtime import materialize, run_together
+from citygrain.operators.k_means import k_means
+from citygrain.runtime import materialize
 
 CLUSTERS = 5
 MIN_TRIPS = 20
-STARTS = 6
-_MAX_STARTS = 60
-
-_TYPES = {"taxi_zone_id": "bigint", "trips": "bigint", "cluster_id": "bigint", "distance": "double"}
 
 
 def cluster_profiles(hour_profile: DataFrame, clusters: int = CLUSTERS, min_trips: int = MIN_TRIPS) -> DataFrame:
@@ -27,36 +19,16 @@ def cluster_profiles(hour_profile: DataFrame, clusters: int = CLUSTERS, min_trip
     A cluster is named by its lowest zone. Zones with too few trips to show a rhythm are left out.
     """
     shares = F.sort_array(F.collect_list(F.struct("weekend", "pickup_hour", "zone_share")))["zone_share"]
-    zones = hour_profile.groupBy("taxi_zone_id").agg(F.sum("trips").alias("trips"), shares.alias("shares"))
-    # The seeding depends on how rows are laid out, so the one row per zone is stored in a fixed order.
-    profiles = materialize(zones.where(F.col("trips") >= min_trips).repartition(1).sortWithinPartitions("taxi_zone_id"))
-    k = min(clusters, profiles.select("shares").distinct().count())
-    if not k:
-        return empty_table(profiles.sparkSession, _TYPES)
-
-    profiles = profiles.withColumn("features", array_to_vector(F.col("shares")))
-    model = _best_fit(profiles, k)
-    mean = F.lit([center.tolist() for center in model.clusterCenters()])[F.col("prediction")]
-    squares = F.zip_with("shares", mean, lambda share, usual: (share - usual) ** 2)
-    return model.transform(profiles).select(
-        "taxi_zone_id",
+    zones = hour_profile.groupBy(F.col("taxi_zone_id").alias("point_id"))
+    profiles = zones.agg(F.sum("trips").alias("trips"), shares.alias("vector")).where(F.col("trips") >= min_trips)
+    return k_means(materialize(profiles), clusters).select(
+        F.col("point_id").alias("taxi_zone_id"),
         "trips",
-        F.min("taxi_zone_id").over(Window.partitionBy("prediction")).alias("cluster_id"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance"),
+        F.min("point_id").over(Window.partitionBy("cluster")).alias("cluster_id"),
+        "distance",
     )
 
 
-def _best_fit(profiles: DataFrame, k: int) -> KMeansModel:
-    """The tightest of several runs, each taken until no zone moves, among those that leave no cluster empty."""
-    for first in range(0, _MAX_STARTS, STARTS):
-        runs = [KMeans(k=max(k, 2), seed=seed, tol=0.0, maxIter=1000) for seed in range(first, first + STARTS)]
-        models = run_together(profiles.sparkSession, [partial(run.fit, profiles) for run in runs])
-        for model in sorted(models, key=lambda model: model.summary.trainingCost):
-            if sum(size > 0 for size in model.summary.clusterSizes) == k:
-                return model
-    raise RuntimeError(f"None of {_MAX_STARTS} runs of k-means gave {k} non-empty clusters")
-
-
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of zones with a like rhythm, which tell sightseeing and nightlife from homes and offices."""
     return cluster_profiles(zone_hour_profile(spark, data_dir))

@@ -12,6 +12,7 @@ from citygrain.models.place_categories import predict_categories
 from citygrain.models.trip_durations import predict_durations, trip_duration_model
 from citygrain.models.weather_effects import zone_weather_regression
 from citygrain.models.zone_rhythms import cluster_profiles, zone_profile_clusters
+from citygrain.operators.k_means import k_means
 from citygrain.plans.places import load_places
 from citygrain.plans.trips import duration_seconds, load_clean_trips
 from citygrain.plans.weather import load_city_weather
@@ -88,6 +89,13 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, last_share, la
     assert_rows(cluster_profiles(profile), expected)
 
 
+def test_clusters_do_not_depend_on_the_partitioning(spark):
+    vectors = np.random.default_rng(0).random((40, 3)).tolist()
+    points = table(spark, "point_id long, vector array<double>", enumerate(vectors))
+    one, other = (rows(k_means(points.repartition(count), 4).drop("vector")) for count in (1, 5))
+    assert sorted(one) == sorted(other) and {row[1] for row in one} == {1, 2, 3, 4}
+
+
 def test_the_forecast_beats_zone_means(spark, tables):
     forecast = zone_demand_forecast(spark, tables)
     statement = "SELECT taxi_zone_id, avg(trips) FROM daily_pickups WHERE month(date) <= 10 GROUP BY ALL"

@@ -121,3 +121,11 @@ def test_two_cliques_are_told_apart_despite_misleading_hints(spark):
     edges = [(a, b, 5, "same", "same") for group in (range(4), range(4, 8)) for a, b in combinations(group, 2)]
     graph = table(spark, "a long, b long, weight long, a_hint string, b_hint string", [*edges, (3, 4, 1, None, None)])
     assert_rows(modularity_communities(graph).select("node", "community"), [(n, n // 4 * 4) for n in range(8)])
+
+
+def test_communities_do_not_depend_on_the_partitioning(spark):
+    random = np.random.default_rng(0)
+    pairs = [(a, b) for a, b in combinations(range(18), 2) if random.random() < (0.8 if a % 3 == b % 3 else 0.15)]
+    edges = [(a, b, int(random.integers(1, 4)), None, None) for a, b in pairs]
+    graph = table(spark, "a long, b long, weight long, a_hint string, b_hint string", edges)
+    assert_rows(modularity_communities(graph.repartition(1)), rows(modularity_communities(graph.repartition(5))))
