@@ -7,6 +7,8 @@ candidate keys, and candidates of different tables are scored by the values they
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,13 +30,18 @@ from citygrain.sources.catalog import read_input
 from citygrain.sources.zones import load_zones
 from citygrain.study import MODES
 
+log = logging.getLogger(__name__)
+
 # A reading is a candidate key if it gives a value for at least this share of a column's non-null values.
+# Readings that give fewer are logged.
 MIN_READABLE = 0.7
 
 _ARROW = " -> "
 
 
-def discover_joins(tables: Mapping[str, DataFrame], layers: Mapping[str, CoordinateSystem]) -> DataFrame:
+def discover_joins(
+    tables: Mapping[str, DataFrame], layers: Mapping[str, CoordinateSystem], min_readable: float = MIN_READABLE
+) -> DataFrame:
     """One row per two candidate keys of different tables that share a value, ranked within each pair of tables.
 
     ``layers`` gives the coordinate system of each table that has ``polygons``. A coverage is the share of a
@@ -45,9 +52,13 @@ def discover_joins(tables: Mapping[str, DataFrame], layers: Mapping[str, Coordin
     spatial = [_spatial_readings(cells, name, tables[name], system) for name, system in layers.items()]
     readings = materialize(stack([_plain_readings(cells), *spatial]))
 
-    readable = sum_where(F.isnotnull("value"), "rows") >= MIN_READABLE * F.sum("rows")
-    candidates = readings.groupBy("domain", "column").agg(readable.alias("readable")).where("readable")
-    columns = dict(candidates.groupBy("domain").agg(F.collect_list("column")).collect())
+    shares = readings.groupBy("domain", "column").agg(sum_where(F.isnotnull("value"), "rows") / F.sum("rows"))
+    columns = defaultdict(list)
+    for domain, column, share in sorted(shares.collect()):
+        if share >= min_readable:
+            columns[domain].append(column)
+        elif share:
+            log.warning("Not trying %s as a %s key: only %.1f%% of it can be read so", column, domain, 100 * share)
     chosen = any_of((F.col("domain") == domain) & F.col("column").isin(names) for domain, names in columns.items())
     return _ranked(column_overlap(readings.where(chosen), columns))
 

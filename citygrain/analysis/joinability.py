@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ from citygrain.study import LAST_ZONE, MODES
 GRAINS = ("zone", "date", "zone_date", "zone_hour", "route_date")
 MODE_PAIRS = list(combinations(sorted(MODES), 2))
 
+_ZONE_SLOTS = LAST_ZONE + 1
+
 
 def master_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips of each monthly file find a polygon, zone features and weather."""
@@ -83,46 +86,80 @@ def key_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _grain_rows(rows: DataFrame, kept: Sequence[str], keys: Mapping[str, Column]) -> DataFrame:
+    wide = rows.select(*kept, *[key.alias(grain) for grain, key in keys.items()])
+    return wide.unpivot(list(kept), list(keys), "grain", "key").where(F.isnotnull("key"))
+
+
+def _finest_keys() -> dict[str, Column]:
+    zone_date = F.unix_date("date").cast("long") * _ZONE_SLOTS + F.col(ZONES[0])
+    route_date = zone_date * _ZONE_SLOTS + F.col(ZONES[1])
+    return {"zone_hour": zone_date * 24 + F.hour("pickup_datetime"), "route_date": route_date}
+
+
+def _coarser_keys(zone_hour: Column) -> dict[str, Column]:
+    zone_date = F.floor(zone_hour / 24)
+    return {"zone": F.pmod(zone_date, _ZONE_SLOTS), "date": F.floor(zone_date / _ZONE_SLOTS), "zone_date": zone_date}
+
+
 def grain_keys(trips: DataFrame) -> DataFrame:
     """For each clean trip and ``grain``: its ``trip_mode`` and its ``key`` at that grain, packed into one number."""
-    zones = LAST_ZONE + 1
-    zone, day = F.col("pickup_location_id"), F.unix_date("date").cast("long")
-    zone_date = day * zones + zone
-    keys = [zone, day, zone_date, zone_date * 24 + F.hour("pickup_datetime"), zone_date * zones + F.col(ZONES[1])]
-    wide = trips.select("trip_mode", *[key.alias(grain) for grain, key in zip(GRAINS, keys)])
-    return wide.unpivot("trip_mode", list(GRAINS), "grain", "key").where(F.isnotnull("key"))
+    finest = _finest_keys()
+    return _grain_rows(trips, ["trip_mode"], _coarser_keys(finest["zone_hour"]) | finest)
+
+
+def grain_counts(trips: DataFrame) -> DataFrame:
+    """For each ``grain`` and ``key``, a column per mode with its number of trips, null for none.
+
+    Trips are counted only at the two finest grains. The other three are rolled up from the hourly counts.
+    """
+    finest = _grain_rows(trips, ["trip_mode"], _finest_keys()).groupBy("grain", "key")
+    finest = finest.agg(*[F.sum(F.when(F.col("trip_mode") == mode, 1)).alias(mode) for mode in MODES])
+    own = {grain: F.when(F.col("grain") == grain, F.col("key")) for grain in _finest_keys()}
+    rolled = _grain_rows(finest, MODES, _coarser_keys(own["zone_hour"]) | own)
+    return rolled.groupBy("grain", "key").agg(*[F.sum(mode).alias(mode) for mode in MODES])
 
 
 def every_grain(spark: SparkSession) -> DataFrame:
     return literal_table(spark, [[grain] for grain in GRAINS], "grain string")
 
 
-def joinability_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every grain and two modes: how many keys meet, and how many rows a join of their trips would give.
-
-    A number of rows is null if it is too large for a long.
-    """
-    per_key = grain_keys(load_clean_trips(spark, data_dir)).groupBy("grain", "key")
-    trips = per_key.agg(*[F.sum(F.when(F.col("trip_mode") == mode, 1)).alias(mode) for mode in MODES])
+def compare_modes(counts: DataFrame) -> DataFrame:
+    """From ``grain_counts``, the keys and join sizes of every two modes. Sizes are decimals, as they outgrow a long."""
 
     def compare(a: str, b: str) -> Column:
-        joined = F.try_multiply(or_zero(a), or_zero(b))
-        fits = F.bool_and(joined.isNotNull())
+        joined = F.col(a).cast("decimal(18,0)") * F.col(b).cast("decimal(18,0)")
         return F.struct(
             F.lit(a).alias("mode_a"),
             F.lit(b).alias("mode_b"),
             F.count(a).alias("keys_a"),
             F.count(b).alias("keys_b"),
             F.count_if(all_present([a, b])).alias("shared_keys"),
-            F.when(fits, F.try_sum(joined)).alias("join_rows"),
-            F.when(fits, F.max(joined)).alias("largest_key_rows"),
+            or_zero(F.sum(joined)).alias("join_rows"),
+            or_zero(F.max(joined)).alias("largest_key_rows"),
         )
 
-    grains = stack([trips, every_grain(spark)]).groupBy("grain")
+    grains = stack([counts, every_grain(counts.sparkSession)]).groupBy("grain")
     compared = grains.agg(F.array(*[compare(*pair) for pair in MODE_PAIRS]).alias("pairs"))
     return compared.select("grain", F.inline("pairs"))
 
 
+def with_long_sizes(compared: DataFrame) -> DataFrame:
+    """``compare_modes`` with the join sizes as longs. One that is too large fails the job."""
+    too_large = F.format_string(
+        "A join of %s and %s by %s has %s rows, too many for a long; use compare_modes, which returns decimals",
+        *("mode_a", "mode_b", "grain", "join_rows"),
+    )
+    refusal = F.when(F.col("join_rows") > 2**63 - 1, F.raise_error(too_large))
+    sizes = ("join_rows", "largest_key_rows")
+    return compared.withColumns({name: refusal.otherwise(F.col(name).try_cast("long")) for name in sizes})
+
+
+def joinability_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every grain and two modes: how many keys meet, and how many rows a join of their trips would give."""
+    return with_long_sizes(compare_modes(grain_counts(load_clean_trips(spark, data_dir))))
+
+
 def zone_source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every zone id that occurs anywhere: which sources know it, and the first thing it lacks."""
     ends = load_trips(spark, data_dir).select(F.posexplode(F.array(*ZONES)).alias("end", "taxi_zone_id"))

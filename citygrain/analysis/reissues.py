@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain.functions.casts import is_fractional, parse_number, parse_timestamp
-from citygrain.operators.columns import stack_in_order
+from citygrain.operators.columns import conform_to, stack_in_order
 from citygrain.sources.catalog import read_input
 from citygrain.sources.trip_records import harmonize_records, record_fields, target_column
-from citygrain.sources.trips import FILE, TIMES, ZONES, files_in, in_files, load_trips
+from citygrain.sources.trips import FILE, MEASURES, TIMES, TRIP_TYPES, ZONES, file_id, in_files, load_trips
+
+_CORRECTABLE = ("pickup_datetime", *MEASURES)
 
 
 def report_record_schema(records: DataFrame) -> DataFrame:
@@ -35,19 +37,33 @@ def reissue_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_record_schema(read_input(spark, data_dir, "trip_reissues"))
 
 
+def _supplied_columns(records: DataFrame) -> dict[str, list[str]]:
+    """The trip columns that each file's keys feed, by the id of the file."""
+    keys = records.select(file_id().alias("file"), F.json_object_keys("record_json").alias("keys")).distinct()
+    keys = keys.select("file", F.explode_outer("keys").alias("key"))
+    return dict(keys.groupBy("file").agg(F.collect_set(target_column(F.col("key")))).collect())
+
+
 def compare_files(trips: DataFrame, records: DataFrame) -> DataFrame:
     """Per republished file: how many of the first file's trips are unchanged, corrected or gone, and how many are new.
 
     Trips have no id, and some files no pickup time, so a trip is known by its dropoff time and zones. It counts as
-    corrected if its distance or fare differs. Repeats are matched by counting, never pair by pair.
+    corrected if it differs in any other column that the new file supplies. Repeats are matched by counting, never
+    pair by pair.
     """
     trip, version = [*FILE, "dropoff_datetime", *ZONES], F.col("version")
-    replaced = trips.where(in_files(files_in(records)))
+    supplied = _supplied_columns(records)
+
+    def if_supplied(name: str) -> Column:
+        return F.when(in_files(file for file, columns in supplied.items() if name in columns), F.col(name))
+
+    replaced = conform_to(trips.where(in_files(supplied)), {**TRIP_TYPES, "file_month": "string"})
+    replaced = replaced.withColumns({name: if_supplied(name) for name in _CORRECTABLE})
     both = F.least("first_trips", "reissued_trips")
     totals = [F.sum(name).alias(name) for name in ("first_trips", "reissued_trips")]
     return (
         stack_in_order([replaced, harmonize_records(records)], "version")
-        .groupBy(*trip, "trip_distance", "fare_amount")
+        .groupBy(*trip, *_CORRECTABLE)
         .agg(F.count_if(version == 1).alias("first_trips"), F.count_if(version == 2).alias("reissued_trips"))
         .groupBy(*trip)
         .agg(*totals, F.sum(both).alias("unchanged"))
