@@ -20,6 +20,7 @@ from citygrain.jobs.weather import build_weather
 from citygrain.plans.weather import Thresholds
 from citygrain.queries import all_queries
 from citygrain.session import build_session
+from citygrain.sources.files import FORMATS
 from citygrain.sources.places import PlaceColumns
 from citygrain.sources.zones import read_zone_layer
 from citygrain.study import CITY_STATION, FIRST_DAY, LAST_DAY, MODES, YEAR
@@ -32,44 +33,57 @@ def _land(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _facts(spark: SparkSession, given: argparse.Namespace) -> None:
     """Aggregate each mode's monthly trips into daily facts per zone."""
+    shared = (spark, given.trips, given.output, given.year, given.modes)
     if given.uncleaned:
-        build_raw_facts(spark, given.trips, given.output, given.year, given.modes, given.allow_missing)
+        build_raw_facts(*shared, given.allow_missing, given.time_format)
     else:
-        build_clean_facts(spark, given.trips, given.output, given.year, given.modes)
+        build_clean_facts(*shared, given.time_format)
 
 
 def _features(spark: SparkSession, given: argparse.Namespace) -> None:
     """Count each zone's places by category."""
     zones = read_zone_layer(spark, given.zones, given.zone_system)
     options = {"keep_empty_categories": not given.seen_categories_only, "multi_line": not given.one_line_records}
-    build_zone_features(spark, given.places, zones, given.output, _place_columns(given), **options)
+    columns = _place_columns(given)
+    build_zone_features(spark, given.places, zones, given.output, columns, output_format=given.format, **options)
 
 
 def _weather(spark: SparkSession, given: argparse.Namespace) -> None:
     """Build one station's sanitized, flagged daily weather."""
     thresholds = Thresholds(given.heavy_rain, tuple(given.pleasant))
-    build_weather(spark, given.weather, given.output, given.station, given.start, given.end, thresholds)
+    build_weather(spark, given.weather, given.output, given.station, given.start, given.end, thresholds, given.format)
 
 
 def _master(spark: SparkSession, given: argparse.Namespace) -> None:
     """Join stored facts, features and weather into the master table."""
-    build_master(spark, given.facts, given.features, given.weather, given.output)
+    formats = {"input_format": given.input_format, "output_format": given.format}
+    build_master(spark, given.facts, given.features, given.weather, given.output, **formats)
 
 
 def _all(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Run the four stages into one folder, reusing those that are finished."""
-    zones = read_zone_layer(spark, given.zones, given.zone_system)
-    inputs = RawInputs(given.trips, given.places, zones, given.weather, _place_columns(given), given.station)
+    """Run the four stages into one folder, reusing those that are finished and whose inputs have not changed."""
+    paths = (given.trips, given.places, given.zones, given.weather)
+    inputs = RawInputs(*paths, _place_columns(given), given.station, given.zone_system, given.time_format)
     build_all(spark, inputs, given.output, given.year, given.modes, clean=not given.uncleaned)
 
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run any query on a data folder and write its result."""
-    publish(all_queries()[given.name](spark, given.data), given.output)
+    publish(all_queries()[given.name](spark, given.data), given.output, file_format=given.format)
 
 
 def _place_columns(given: argparse.Namespace) -> PlaceColumns:
-    return PlaceColumns(given.name_column, given.category_columns, *given.coordinate_columns, given.point_column)
+    position = (*given.coordinate_columns, given.point_column)
+    return PlaceColumns(given.name_column, given.category_columns, *position, given.null_name)
+
+
+def _format_option(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--format", choices=FORMATS, help="of the output, whatever its suffix")
+
+
+def _cleaning_options(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--uncleaned", action="store_true", help="count every trip that has a date and a zone")
+    job.add_argument("--time-format", help="Spark pattern of times that are text, if neither ISO nor American")
 
 
 def _trip_options(job: argparse.ArgumentParser) -> None:
@@ -86,6 +100,7 @@ def _place_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--category-columns", nargs="*", default=PlaceColumns.categories)
     job.add_argument("--coordinate-columns", nargs=2, metavar=("LATITUDE", "LONGITUDE"), default=(None, None))
     job.add_argument("--point-column", help="column of text like POINT (-73.98 40.75)")
+    job.add_argument("--null-name", help="text to stand for a missing name")
 
 
 def _weather_options(job: argparse.ArgumentParser) -> None:
@@ -107,31 +122,30 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_land, _trip_options)
 
-    facts = add(_facts, _trip_options)
-    facts.add_argument("--uncleaned", action="store_true", help="count every trip that has a date and a zone")
+    facts = add(_facts, _trip_options, _cleaning_options)
     facts.add_argument("--allow-missing", action="store_true", help="let an uncleaned run skip missing months")
 
-    features = add(_features, _place_options)
+    features = add(_features, _place_options, _format_option)
     features.add_argument("--seen-categories-only", action="store_true", help="leave out all-zero category columns")
     features.add_argument("--one-line-records", action="store_true", help="lets many tasks read one large CSV file")
 
-    weather = add(_weather, _weather_options)
+    weather = add(_weather, _weather_options, _format_option)
     weather.add_argument("--start", type=date.fromisoformat, default=FIRST_DAY)
     weather.add_argument("--end", type=date.fromisoformat, default=LAST_DAY)
     weather.add_argument("--heavy-rain", type=float, default=Thresholds().heavy_rain)
     weather.add_argument("--pleasant", type=float, nargs=2, metavar=("LOW", "HIGH"), default=Thresholds().pleasant)
 
-    master = add(_master)
+    master = add(_master, _format_option)
+    master.add_argument("--input-format", choices=FORMATS, help="of all inputs, whatever their suffixes")
     master.add_argument("--facts", nargs="+", required=True, help="where they overlap, the earlier one wins")
     master.add_argument("--features", required=True)
     master.add_argument("--weather", required=True)
 
-    everything = add(_all, _trip_options, _place_options, _weather_options)
-    everything.add_argument("--uncleaned", action="store_true", help="count every trip that has a date and a zone")
+    add(_all, _trip_options, _cleaning_options, _place_options, _weather_options)
 
     queries = all_queries()
     listing = "\n".join(f"{name}\n    {inspect.getdoc(queries[name]).splitlines()[0]}" for name in sorted(queries))
-    query = add(_query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    query = add(_query, _format_option, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("--data", required=True, help="folder of input tables")
     return parser

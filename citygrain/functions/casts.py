@@ -12,6 +12,14 @@ _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 DATE_TEXT = rf"^\d{{4}}-\d\d-\d\d(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]\d\d:?\d\d)?)?\z"
 TIMESTAMP_TEXT = rf"^\d{{4}}-\d\d-\d\d[T ]{_CLOCK}:[0-5]\d\z"
 
+# The ways of writing a time that are recognized without being named. In the last two, the month precedes the day.
+_US_DATE = r"^\d\d?/\d\d?/\d{4}"
+TIME_FORMATS = {
+    "iso": DATE_TEXT,
+    "us_12h": rf"{_US_DATE} (?:0?[1-9]|1[0-2])(?::[0-5]\d){{1,2}} ?(?i:[AP]M)\z",
+    "us_24h": rf"{_US_DATE}(?: (?:[01]?\d|2[0-3])(?::[0-5]\d){{1,2}})?\z",
+}
+
 
 def parse_number(text: Column) -> Column:
     """A decimal with optional sign, exponent and padding as a double; null for any other text."""
@@ -28,6 +36,23 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
 
 
+def time_format_of(text: Column) -> Column:
+    """The name of the one of ``TIME_FORMATS`` that the text is written in; null if there is none."""
+    return F.coalesce(*[F.when(text.rlike(pattern), name) for name, pattern in TIME_FORMATS.items()])
+
+
+def recognize_timestamp(text: Column) -> Column:
+    """A valid time in any of ``TIME_FORMATS`` as wall-clock time, else null. No text fits two of them."""
+    month, day, year, hour, minute, second = (
+        F.coalesce(F.get(F.split(text, r"\D+"), at).try_cast("int"), F.lit(0)) for at in range(6)
+    )
+    twelve_hours = text.rlike(TIME_FORMATS["us_12h"])
+    hour = F.when(twelve_hours, hour % 12 + 12 * text.rlike("[Pp]").cast("int")).otherwise(hour)
+    american = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    iso = F.when(text.rlike(DATE_TEXT), text.try_cast("timestamp_ntz"))
+    return iso.when(twelve_hours | text.rlike(TIME_FORMATS["us_24h"]), american)
+
+
 def to_number(value: Column, data_type: T.DataType) -> Column:
     """A column of any type as a double in which null is the only missing value: no NaN, no junk."""
     if isinstance(data_type, (T.DoubleType, T.FloatType)):

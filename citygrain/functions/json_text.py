@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_json(text: Column, schema: str) -> Column:
     """The value of ``text``, or null unless the whole text is one JSON value of the shape ``schema``.
 
     ``from_json`` alone ignores whatever follows the value and takes a lone object for an array of one. It does
-    neither inside a larger document, so the text is parsed as a field of an object that has a null after it.
+    neither inside a larger document, so the text is parsed as a field of an object that has a null after it. That
+    object must have just one more key, the text's own hash, so the text can neither add to it nor close it early.
     """
-    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}, null]"))
-    document = F.from_json(enclosed, f"array<struct<value: {schema}>>", {"allowSingleQuotes": "false"})
-    return F.try_element_at(document, F.lit(-2))["value"]
+    seal = F.xxhash64(text).cast("string")
+    holder = F.concat(F.lit('{"value":'), text, F.lit(',"'), seal, F.lit('":0}'))
+    document = F.from_json(F.concat(F.lit("["), holder, F.lit(", null]")), f"array<struct<value: {schema}>>", _STRICT)
+    is_sealed = F.json_object_keys(holder) == F.array(F.lit("value"), seal)
+    return F.when(is_sealed, F.try_element_at(document, F.lit(-2))["value"])

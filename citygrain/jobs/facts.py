@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from citygrain.functions.arithmetic import or_zero, sum_where
 from citygrain.jobs.output import Output, publish
 from citygrain.operators.columns import conform_to, empty_table, stack
-from citygrain.plans.facts import FACT_TYPES, ZONE_DATE, aggregate_facts, summarize_pickups
-from citygrain.plans.trips import mask_rejected, rejected_trips
-from citygrain.runtime import run_together, scratch_path
-from citygrain.sources.trips import TRIP_TYPES, load_trips, read_year
-from citygrain.study import MODES, YEAR, checked_modes
+from citygrain.operators.filters import all_present
+from citygrain.plans.facts import FACT_TYPES, ZONE_DATE, summarize_pickups
+from citygrain.plans.trips import mask_rejected, mask_unless, rejected_trips
+from citygrain.runtime import materialize, run_together, scratch_path
+from citygrain.sources.trips import TRIP_TYPES, ZONES, check_months, load_trips, read_year
+from citygrain.study import MODES, YEAR, checked_modes, months_of
 
 log = logging.getLogger(__name__)
 
@@ -34,55 +35,80 @@ def build_raw_facts(
     year: int = YEAR,
     modes: Iterable[str] = ("yellow",),
     allow_missing: bool = False,
+    time_format: str | None = None,
 ) -> dict[str, Output]:
     """Write each mode's facts of all trips with a date and a zone. A missing month fails unless allowed."""
-
-    def write(trips: DataFrame, path: str) -> Output:
-        return publish(aggregate_facts(trips).sortWithinPartitions(*ZONE_DATE), path)
-
-    return _for_each_mode(spark, raw_dir, output_dir, year, modes, allow_missing, write)
+    read = partial(read_year, spark, raw_dir, year=year, allow_missing=allow_missing, time_format=time_format)
+    return _for_each_mode(spark, read, output_dir, year, modes, clean=False, allow_missing=allow_missing)
 
 
 def build_clean_facts(
-    spark: SparkSession, raw_dir: str, output_dir: str, year: int = YEAR, modes: Iterable[str] = ("yellow",)
+    spark: SparkSession,
+    raw_dir: str,
+    output_dir: str,
+    year: int = YEAR,
+    modes: Iterable[str] = ("yellow",),
+    time_format: str | None = None,
 ) -> dict[str, Output]:
     """Write each mode's facts of its clean trips, skipping missing months, and report what cleaning did."""
-
-    def write(trips: DataFrame, path: str) -> Output:
-        audit = Observation()
-        groups = summarize_pickups(mask_rejected(trips, year)).observe(
-            audit,
-            or_zero(F.sum("trips_pickup")).alias("rows_before"),
-            sum_where(F.isnotnull("date"), "trips_pickup").alias("rows_after"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        )
-        return publish(groups.where(F.isnotnull("date")).sortWithinPartitions(*ZONE_DATE), path).reporting(audit.get)
-
-    return _for_each_mode(spark, raw_dir, output_dir, year, modes, True, write)
+    read = partial(read_year, spark, raw_dir, year=year, allow_missing=True, time_format=time_format)
+    return _for_each_mode(spark, read, output_dir, year, modes, clean=True, allow_missing=True)
 
 
 def _for_each_mode(
     spark: SparkSession,
-    raw_dir: str,
+    read: Callable[[str], DataFrame | None],
     output_dir: str,
     year: int,
     modes: Iterable[str],
+    clean: bool,
     allow_missing: bool,
-    write: Callable[[DataFrame, str], Output],
 ) -> dict[str, Output]:
     def build(mode: str) -> Output | None:
-        trips = read_year(spark, raw_dir, mode, year, allow_missing)
+        trips = read(mode)
         if trips is None:
-            log.warning("No %s trips of %d in %s; nothing written", mode, year, raw_dir)
+            log.warning("No %s trips of %d; nothing written", mode, year)
             return None
-        return write(trips, facts_path(output_dir, mode, year))
+        masked = mask_rejected(trips, year) if clean else mask_unless(trips, all_present(["date", ZONES[0]]))
+        return _publish_facts(masked, facts_path(output_dir, mode, year), mode, year, allow_missing)
 
     modes = checked_modes(modes)
     outputs = run_together(spark, [partial(build, mode) for mode in modes])
     return {mode: output for mode, output in zip(modes, outputs) if output}
 
 
+def _publish_facts(masked: DataFrame, path: str, mode: str, year: int, allow_missing: bool) -> Output:
+    """One scan gives the facts, the report and, as bits of an integer, the months that a table's rows came in."""
+    from_table = "file_month" in masked.columns
+    month = F.substring("file_month", 6, 2).try_cast("int") if from_table else F.lit(0)
+    groups = summarize_pickups(masked, F.bit_or(F.call_function("shiftleft", F.lit(1), month)).alias("months"))
+    audit = Observation()
+    groups = groups.observe(
+        audit,
+        or_zero(F.sum("trips_pickup")).alias("rows_before"),
+        sum_where(F.isnotnull("date"), "trips_pickup").alias("rows_after"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.bit_or("months").alias("months"),
+    )
+    facts = groups.where(F.isnotnull("date")).drop("months")
+
+    def check_table() -> None:
+        arrived = [label for number, label in enumerate(months_of(year), 1) if audit.get["months"] >> number & 1]
+        check_months(mode, year, arrived, allow_missing)
+
+    if from_table and not allow_missing:
+        # The job must fail before it overwrites anything.
+        facts = materialize(facts)
+        check_table()
+    output = publish(facts.sortWithinPartitions(*ZONE_DATE), path)
+    if from_table and allow_missing:
+        check_table()
+    if audit.get["rows_before"] and not audit.get["rows_after"]:
+        log.warning("None of the %s trips counts; are the year and the time format right?", mode)
+    return output.reporting({name: value for name, value in audit.get.items() if name != "months"})
+
+
 def quarantine_trips(trips: DataFrame, path: str, year: int = YEAR) -> Output:
     """Replace the table at ``path`` with the trips that cleaning drops and the reason for each."""
     return publish(conform_to(rejected_trips(trips, year), REJECTED_TYPES), path)

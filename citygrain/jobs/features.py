@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain.functions.arithmetic import sum_where
@@ -14,6 +14,9 @@ from citygrain.sources.catalog import input_path
 from citygrain.sources.places import EXPORT_COLUMNS, TABLE_COLUMNS, PlaceColumns, read_listings
 from citygrain.sources.zones import ZoneLayer, load_zones, read_zone_layer
 
+# The id under which every place is tallied once, whatever number of shapes it lies in.
+_EVERY_PLACE = -(2**63)
+
 
 def build_zone_features(
     spark: SparkSession,
@@ -23,37 +26,52 @@ def build_zone_features(
     columns: PlaceColumns = PlaceColumns(),
     keep_empty_categories: bool = True,
     multi_line: bool = True,
+    output_format: str | None = None,
 ) -> Output:
     """Overwrite ``output_path`` (CSV for ``.csv``, else Parquet) and report what the spatial join matched.
 
     ``zones`` is a layer or its path. ``columns`` names the export's name, category and coordinate columns. Turn
     ``multi_line`` off for a large CSV file without line breaks in its fields, so that it can be split.
+    ``output_format`` overrides the suffix.
     """
     layer = read_zone_layer(spark, zones) if isinstance(zones, str) else zones
     listings = read_listings(spark, places_path, columns, multi_line)
-    before, after = Observation(), Observation()
-    places = distinct_places(listings).observe(before, F.count("*").alias("points"))
-    # Unmatched places are tallied like a zone, under a null id, so that the report needs no pass of its own.
-    in_zone = F.isnotnull("taxi_zone_id")
-    tallied = zone_features(locate(places, layer, "left")).observe(
-        after,
-        sum_where(in_zone, "poi_count_total").alias("matched"),
-        sum_where(~in_zone, "poi_count_total").alias("unmatched"),
-    )
-    features = tallied.where(in_zone)
+    audit = Observation()
+    features = tally_places(distinct_places(listings), layer).observe(audit, *join_report()).where(is_zone())
     if not keep_empty_categories:
         features = without_empty_categories(materialize(features))
-    output = publish(features.sortWithinPartitions("taxi_zone_id"), output_path)
-    matched, unmatched = after.get["matched"], after.get["unmatched"]
-    points = before.get["points"] if matched + unmatched else 0
-    return output.reporting(
-        {
-            "points_before_join": points,
-            "rows_after_join": matched,
-            "matched_points": points - unmatched,
-            "unmatched_points": unmatched,
-        }
-    )
+    output = publish(features.sortWithinPartitions("taxi_zone_id"), output_path, file_format=output_format)
+    return output.reporting(audit.get)
+
+
+def tally_places(places: DataFrame, layer: ZoneLayer) -> DataFrame:
+    """The zone features, and two more rows of their kind: for the places in no zone, and for all places.
+
+    So the report needs no pass of its own, and is taken in the last stage, where a repeated task counts only once.
+    """
+    for_total = F.col("for_total")
+    twice = places.withColumn("for_total", F.explode(F.lit([False, True])))
+    located = locate(twice.withColumn("latitude", F.when(~for_total, F.col("latitude"))), layer, "left")
+    zone = F.when(for_total, _EVERY_PLACE).otherwise(F.col("taxi_zone_id"))
+    name = F.when(F.isnotnull("taxi_zone_id"), F.col("feature_name"))
+    return zone_features(located.withColumns({"taxi_zone_id": zone, "feature_name": name}))
+
+
+def is_zone() -> Column:
+    """The row of ``tally_places`` is that of a zone."""
+    return F.col("taxi_zone_id") != _EVERY_PLACE
+
+
+def join_report() -> list[Column]:
+    """Aggregates over ``tally_places`` that account for the spatial join."""
+    points = sum_where(~is_zone(), "poi_count_total")
+    unmatched = sum_where(F.isnull("taxi_zone_id"), "poi_count_total")
+    return [
+        points.alias("points_before_join"),
+        sum_where(is_zone(), "poi_count_total").alias("rows_after_join"),
+        (points - unmatched).alias("matched_points"),
+        unmatched.alias("unmatched_points"),
+    ]
 
 
 def poi_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,45 +2,53 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from citygrain.jobs.facts import build_clean_facts, build_raw_facts, facts_path
 from citygrain.jobs.features import build_zone_features
 from citygrain.jobs.master import build_master
-from citygrain.jobs.output import publish
+from citygrain.jobs.output import Output, publish
 from citygrain.jobs.weather import build_weather
 from citygrain.operators.columns import empty_table
-from citygrain.plans.facts import FACT_TYPES
-from citygrain.plans.master import metric_pairs
+from citygrain.plans.facts import FACT_KEYS, FACT_TYPES
+from citygrain.plans.master import MODE_MEANS
 from citygrain.runtime import run_together, scratch_path
+from citygrain.sources import filesystem
 from citygrain.sources.catalog import input_path
-from citygrain.sources.filesystem import finished_at
 from citygrain.sources.places import TABLE_COLUMNS, PlaceColumns
-from citygrain.sources.zones import ZoneLayer, load_zones
-from citygrain.study import CITY_STATION, MODES, YEAR, checked_modes
+from citygrain.sources.trips import year_pattern
+from citygrain.sources.zones import layer_files, read_zone_layer, zone_table_system
+from citygrain.study import CITY_STATION, MODES, YEAR, checked_modes, days_of
 
 log = logging.getLogger(__name__)
 
+# Written into a stage's output when it is whole. Spark's readers skip names that start with an underscore.
+_STAGE_RECORD = "_stage.json"
+
 
 @dataclass(frozen=True)
 class RawInputs:
     trips_dir: str
     places_path: str
-    zones: str | ZoneLayer
+    zones_path: str
     weather_path: str
     place_columns: PlaceColumns = PlaceColumns()
     station: str = CITY_STATION
+    zone_system: str | None = None
+    time_format: str | None = None
 
     @classmethod
     def of_folder(cls, spark: SparkSession, data_dir: str) -> RawInputs:
-        places, weather = input_path(data_dir, "poi_places"), input_path(data_dir, "weather_observations")
-        return cls(data_dir, places, load_zones(spark, data_dir), weather, TABLE_COLUMNS)
+        paths = [input_path(data_dir, table) for table in ("poi_places", "taxi_zones", "weather_observations")]
+        return cls(data_dir, *paths, TABLE_COLUMNS, zone_system=zone_table_system(spark, data_dir))
 
 
 def build_all(
@@ -53,43 +61,63 @@ def build_all(
 ) -> DataFrame:
     """Write facts, features and weather side by side into ``output_dir``, then the master from what is stored.
 
-    A restart into the same folder reuses every output that has its success marker and writes the others again.
-    Use a new folder when the inputs or the arguments have changed. Missing months are skipped with a warning.
+    A later run into the same folder reuses a stage only if it was finished with the same arguments from the same input
+    files. Missing months are skipped with a warning. The master has the means that each mode's files supply.
     """
-    modes = checked_modes(modes)
-    facts = {mode: facts_path(output_dir, mode, year) for mode in modes}
+    facts = {mode: facts_path(output_dir, mode, year) for mode in checked_modes(modes)}
     features = f"{output_dir}/poi_zone_features.parquet"
     weather = f"{output_dir}/weather_{year}.csv"
     master = f"{output_dir}/zone_date_master_{year}.parquet"
 
-    def write_facts(mode: str) -> None:
+    def write_facts(mode: str) -> Output:
         build = build_clean_facts if clean else partial(build_raw_facts, allow_missing=True)
-        if not build(spark, inputs.trips_dir, output_dir, year, [mode]):
-            publish(empty_table(spark, FACT_TYPES), facts[mode])
-
-    stages = {
-        features: partial(
-            build_zone_features, spark, inputs.places_path, inputs.zones, features, inputs.place_columns
-        ),
-        weather: partial(
-            build_weather, spark, inputs.weather_path, weather, inputs.station, date(year, 1, 1), date(year, 12, 31)
-        ),
-        **{path: partial(write_facts, mode) for mode, path in facts.items()},
-    }
-    finished = run_together(spark, [partial(_ensure, spark, path, write) for path, write in stages.items()])
-    write_master = partial(build_master, spark, list(facts.values()), features, weather, master, metric_pairs(modes))
-    _ensure(spark, master, write_master, not_before=max(finished))
-    return spark.read.parquet(master)
-
-
-def _ensure(spark: SparkSession, path: str, write: Callable[[], object], not_before: int = 0) -> int:
-    """Write ``path`` unless it is finished and no older than its inputs; return when it was finished."""
-    finished = finished_at(spark, path)
-    if finished is not None and finished >= not_before:
-        log.info("Reusing %s", path)
-        return finished
-    write()
-    return finished_at(spark, path) or 0
+        written = build(spark, inputs.trips_dir, output_dir, year, [mode], time_format=inputs.time_format)
+        usual = {name: FACT_TYPES[name] for name in (*FACT_KEYS, "trips_pickup", *MODE_MEANS[mode])}
+        return written.get(mode) or publish(empty_table(spark, usual), facts[mode])
+
+    def write_features() -> Output:
+        zones = read_zone_layer(spark, inputs.zones_path, inputs.zone_system)
+        return build_zone_features(spark, inputs.places_path, zones, features, inputs.place_columns)
+
+    def write_weather() -> Output:
+        return build_weather(spark, inputs.weather_path, weather, inputs.station, *days_of(year))
+
+    place_files, trip_arguments = [inputs.places_path, *layer_files(inputs.zones_path)], [clean, inputs.time_format]
+    stages = [
+        _Stage(features, place_files, [inputs.place_columns, inputs.zone_system], write_features),
+        _Stage(weather, [inputs.weather_path], [inputs.station], write_weather),
+        *[
+            _Stage(path, [year_pattern(inputs.trips_dir, mode, year)], trip_arguments, partial(write_facts, mode))
+            for mode, path in facts.items()
+        ],
+    ]
+    _, _, *schemas = run_together(spark, [partial(stage.ensure, spark) for stage in stages])
+    pairs = sorted((name, mode) for mode, held in zip(facts, schemas) for name in held.names if name not in FACT_KEYS)
+    write_master = partial(build_master, spark, list(facts.values()), features, weather, master, pairs)
+    schema = _Stage(master, [stage.output for stage in stages], pairs, write_master).ensure(spark)
+    return spark.read.schema(schema).parquet(master)
+
+
+@dataclass(frozen=True)
+class _Stage:
+    output: str
+    inputs: Sequence[str]
+    arguments: Sequence
+    write: Callable[[], Output]
+
+    def ensure(self, spark: SparkSession) -> StructType:
+        """Write the output unless it is whole and was made from the same; return its schema."""
+        files = [filesystem.describe_files(spark, pattern) for pattern in self.inputs]
+        made_from = hashlib.sha256(json.dumps([self.arguments, files], default=vars).encode()).hexdigest()
+        path = f"{self.output}/{_STAGE_RECORD}"
+        is_whole = filesystem.exists(spark, path) and filesystem.exists(spark, f"{self.output}/_SUCCESS")
+        record = json.loads(filesystem.read_text(spark, path)) if is_whole else {}
+        if record.get("made_from") == made_from:
+            log.info("Reusing %s", self.output)
+        else:
+            record = {"made_from": made_from, "schema": self.write().table.schema.jsonValue()}
+            filesystem.publish_text(spark, path, json.dumps(record))
+        return StructType.fromJson(record["schema"])
 
 
 def yellow_master_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

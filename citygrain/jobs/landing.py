@@ -26,7 +26,7 @@ def land_trips(
     A rerun overwrites each month. A month without rows is warned of and not written.
     """
     tables = load_trip_tables(spark, data_dir, modes)
-    counts = run_together(spark, [partial(_land_mode, table, raw_dir, mode, year) for mode, table in tables.items()])
+    counts = run_together(spark, [partial(land_mode, table, raw_dir, mode, year) for mode, table in tables.items()])
     report = [
         (mode, month, monthly_file_name(mode, month), "landed" if rows else "missing", rows)
         for mode, by_month in zip(tables, counts)
@@ -35,7 +35,7 @@ def land_trips(
     return literal_table(spark, report, _REPORT)
 
 
-def _land_mode(table: DataFrame, raw_dir: str, mode: str, year: int) -> dict[str, int]:
+def land_mode(table: DataFrame, raw_dir: str, mode: str, year: int) -> dict[str, int]:
     """Split the table in one pass, without a shuffle, then move each month into place. Return the months' rows."""
     spark, months, delivery = table.sparkSession, months_of(year), F.col("file_month")
     written = Observation()

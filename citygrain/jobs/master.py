@@ -27,22 +27,24 @@ def build_master(
     weather_path: str,
     output_path: str,
     pairs: MetricPairs | None = None,
+    input_format: str | None = None,
+    output_format: str | None = None,
 ) -> Output:
     """Overwrite ``output_path`` (CSV for ``.csv``, else Parquet). Inputs are Parquet for ``.parquet``, else CSV.
 
     Where fact tables overlap, the earlier path wins. ``pairs`` fixes the (metric, mode) columns; by default there
-    is one for each pair that has a value.
+    is one for each pair that has a value. ``input_format`` and ``output_format`` override the suffixes.
     """
     if not fact_paths:
         raise ValueError("The master table needs at least one fact table")
     *facts, features, weather = run_together(
         spark,
         [
-            partial(read_table, spark, path, _CSV_TYPES, verbatim=["poi_name_examples"])
+            partial(read_table, spark, path, _CSV_TYPES, verbatim=["poi_name_examples"], file_format=input_format)
             for path in (*fact_paths, features_path, weather_path)
         ],
     )
     # Numbered straight off the files, so that a retried task gives its rows the same numbers.
     numbered = [table.withColumn(ROW_ORDER, F.monotonically_increasing_id()) for table in facts]
     master = master_table(numbered, features, weather, pairs)
-    return publish(master.sortWithinPartitions(*ZONE_DATE), output_path)
+    return publish(master.sortWithinPartitions(*ZONE_DATE), output_path, file_format=output_format)

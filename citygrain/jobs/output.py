@@ -27,8 +27,8 @@ class Output:
         return replace(self, report=report)
 
 
-def publish(table: DataFrame, path: str, default_format: str = "parquet") -> Output:
+def publish(table: DataFrame, path: str, default_format: str = "parquet", file_format: str | None = None) -> Output:
     """Overwrite ``path`` with ``table``."""
-    output = Output(path, write_table(table, path, default_format))
+    output = Output(path, write_table(table, path, default_format, file_format))
     log.info("Wrote %s", path)
     return output

@@ -23,13 +23,15 @@ def build_weather(
     start: date = FIRST_DAY,
     end: date = LAST_DAY,
     thresholds: Thresholds = Thresholds(),
+    output_format: str | None = None,
 ) -> Output:
     """Overwrite ``output_path`` (Parquet for ``.parquet``, else CSV) with one row per date, sorted, null last.
 
     ``source_path`` is a table of records or the service's landed JSON responses.
+    ``output_format`` overrides the suffix.
     """
     days = latest_per_day(of_station(read_observations(spark, source_path), station, start, end), thresholds)
-    return publish(sort_by_keys(days, ["date"]), output_path, default_format="csv")
+    return publish(sort_by_keys(days, ["date"]), output_path, "csv", output_format)
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ def all_present(names: Iterable[str]) -> Column:
     return all_of(F.isnotnull(name) for name in names)
 
 
-def in_year(name: str, year: int) -> Column:
-    """The date lies in ``year``. A range reaches the Parquet scan, which ``year(date) = ...`` does not."""
-    return F.col(name).between(date(year, 1, 1), date(year, 12, 31))
+def in_year(name: str, year: int, last_year: int | None = None) -> Column:
+    """The date lies in ``year``, or up to ``last_year``. Unlike ``year(date)``, a range reaches the Parquet scan."""
+    return F.col(name).between(date(year, 1, 1), date(last_year or year, 12, 31))
 
 
 def none_negative(names: Iterable[str]) -> Column:

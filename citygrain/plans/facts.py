@@ -29,12 +29,13 @@ def with_pickup_zone(trips: DataFrame) -> DataFrame:
     return trips.withColumn("taxi_zone_id", zone)
 
 
-def summarize_pickups(trips: DataFrame) -> DataFrame:
-    """``aggregate_facts`` without its filter: trips that lack a date or a zone form groups with null keys."""
+def summarize_pickups(trips: DataFrame, *more: Column) -> DataFrame:
+    """``aggregate_facts`` with ``more`` aggregates and no filter: trips without date or zone have null keys."""
     keyed = with_pickup_zone(trips)
     return keyed.groupBy([key for key in FACT_KEYS if key in keyed.columns]).agg(
         F.count("*").alias("trips_pickup"),
         *[F.avg(name).alias(name) for name in MEANS if name in trips.columns],
+        *more,
     )
 
 

@@ -26,10 +26,10 @@ def _category_counts(places: Column, categories: Sequence[str]) -> list[Column]:
     return [sum_where(category == name, places).alias(f"poi_count_{name}") for name in categories]
 
 
-def zone_counts(located: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """The features without the names, which are their costly part."""
+def zone_counts(located: DataFrame, categories: Sequence[str] = CATEGORIES, weight: Column | int = 1) -> DataFrame:
+    """The features without the names, which are their costly part. A row counts as ``weight`` places."""
     return located.groupBy("taxi_zone_id").agg(
-        F.count("*").alias("poi_count_total"), *_category_counts(F.lit(1), categories)
+        F.sum(F.lit(weight)).alias("poi_count_total"), *_category_counts(F.lit(weight), categories)
     )
 
 

@@ -16,7 +16,7 @@ from citygrain.operators.filters import all_present, in_box
 from citygrain.operators.point_in_polygon import join_within
 from citygrain.operators.ranking import keep_first
 from citygrain.sources.coordinate_systems import CITY_PLANE, coordinate_system
-from citygrain.sources.places import load_listings
+from citygrain.sources.places import load_listings, with_parsed_positions
 from citygrain.sources.zones import ZoneLayer, load_zones
 from citygrain.study import CITY_BOX, Box
 
@@ -64,7 +64,7 @@ def _description() -> tuple[Column, ...]:
 
 def city_listings(listings: DataFrame, box: Box = CITY_BOX) -> DataFrame:
     """The described listings that lie in ``box``, repeats included."""
-    return describe(listings.where(in_box(box)))
+    return describe(with_parsed_positions(listings).where(in_box(box)))
 
 
 def distinct_places(listings: DataFrame, box: Box = CITY_BOX) -> DataFrame:
@@ -158,7 +158,7 @@ def poi_zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poi_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that follows the export through parsing, the city's box, deduplication and the spatial join."""
-    parsing = load_listings(spark, data_dir).agg(
+    parsing = with_parsed_positions(load_listings(spark, data_dir)).agg(
         F.count("*").alias("input_rows"),
         F.count_if(all_present(["latitude", "longitude"])).alias("parsed_rows"),
         F.count_if(in_box(CITY_BOX)).alias("in_box_rows"),

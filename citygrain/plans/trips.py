@@ -23,9 +23,9 @@ def duration_seconds() -> Column:
     return seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
 
 
-def trip_rules(columns: Collection[str], year: int) -> dict[str, Column]:
+def trip_rules(columns: Collection[str], year: int, last_year: int | None = None) -> dict[str, Column]:
     """What a trip must meet, by the reason given when it does not. Rules on absent columns do not apply."""
-    rules = {"no_date": F.isnotnull("date"), "wrong_year": in_year("date", year)}
+    rules = {"no_date": F.isnotnull("date"), "wrong_year": in_year("date", year, last_year)}
     if "pickup_location_id" in columns:
         rules["bad_pickup_zone"] = is_valid_zone("pickup_location_id")
     rules["negative_measure"] = none_negative(name for name in MEASURES if name in columns)
@@ -34,26 +34,32 @@ def trip_rules(columns: Collection[str], year: int) -> dict[str, Column]:
     return rules
 
 
-def is_clean(columns: Collection[str], year: int = YEAR) -> Column:
+def is_clean(columns: Collection[str], year: int = YEAR, last_year: int | None = None) -> Column:
     """True for a trip that meets every rule; false or null otherwise."""
-    return all_of(trip_rules(columns, year).values())
+    return all_of(trip_rules(columns, year, last_year).values())
 
 
-def clean_trips(trips: DataFrame, year: int = YEAR) -> DataFrame:
-    """The harmonized trips that meet every rule. An invalid dropoff zone becomes null but keeps its trip."""
-    kept = trips.where(is_clean(trips.columns, year))
+def clean_trips(trips: DataFrame, year: int = YEAR, last_year: int | None = None) -> DataFrame:
+    """The harmonized trips of ``year``, or of all years up to ``last_year``, that meet every rule.
+
+    An invalid dropoff zone becomes null but keeps its trip.
+    """
+    kept = trips.where(is_clean(trips.columns, year, last_year))
     return null_out_of_range(kept, "dropoff_location_id", FIRST_ZONE, LAST_ZONE)
 
 
-def mask_rejected(trips: DataFrame, year: int = YEAR) -> DataFrame:
-    """Keep all trips, but blank the date and pickup zone of those that break a rule.
+def mask_unless(trips: DataFrame, kept: Column) -> DataFrame:
+    """Keep all trips, but blank the date and pickup zone of those that are not ``kept``.
 
     An aggregation then sums them up under a null key, and so accounts for them without a second pass.
     """
-    kept = is_clean(trips.columns, year)
     return trips.withColumns({key: F.when(kept, F.col(key)) for key in ("date", "pickup_location_id")})
 
 
+def mask_rejected(trips: DataFrame, year: int = YEAR) -> DataFrame:
+    return mask_unless(trips, is_clean(trips.columns, year))
+
+
 def rejected_trips(trips: DataFrame, year: int = YEAR) -> DataFrame:
     """The trips that ``clean_trips`` drops, unchanged, with the first rule each broke as ``reason``."""
     broken = [F.when(~rule.eqNullSafe(True), reason) for reason, rule in trip_rules(trips.columns, year).items()]

@@ -18,6 +18,8 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")
 # RFC 4180: a quote inside a field is doubled, and padding is part of the field.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+FORMATS = ("parquet", "csv")
+
 # With a null marker that no field holds, Spark reads an empty field as null and a quoted one as empty text.
 _CSV_READING = {**CSV_DIALECT, "header": "true", "nullValue": "\x00"}
 _INTEGER_TEXT = r"^\s*[+-]?\d{1,18}\s*\z"
@@ -85,17 +87,30 @@ def _typed(field: Column, data_type: str) -> Column:
 
 
 def read_table(
-    spark: SparkSession, path: str, csv_types: Mapping[str, str] | None = None, verbatim: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    csv_types: Mapping[str, str] | None = None,
+    verbatim: Collection[str] = (),
+    file_format: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Parquet for a ``.parquet`` suffix in any case, otherwise CSV."""
-    if suffix_of(path) == ".parquet":
+    """A table in ``file_format``. By default that is Parquet for a ``.parquet`` suffix in any case, otherwise CSV."""
+    if _format_of(path, file_format, "csv") == "parquet":
         return spark.read.parquet(path)
-    return read_csv(spark, path, csv_types, verbatim)
+    return read_csv(spark, path, csv_types, verbatim, multi_line)
+
 
+def _format_of(path: str, given: str | None, default: str) -> str:
+    if given and given not in FORMATS:
+        raise ValueError(f"Unknown format {given}; choose from {list(FORMATS)}")
+    return given or next((name for name in FORMATS if suffix_of(path) == f".{name}"), default)
 
-def write_table(table: DataFrame, path: str, default_format: str = "parquet") -> DataFrame:
-    """Overwrite ``path`` in the format of its suffix, or else ``default_format``; return the stored table."""
-    chosen = {".parquet": "parquet", ".csv": "csv"}.get(suffix_of(path), default_format)
+
+def write_table(
+    table: DataFrame, path: str, default_format: str = "parquet", file_format: str | None = None
+) -> DataFrame:
+    """Overwrite ``path`` in ``file_format``, else that of its suffix, else the default; return the stored table."""
+    chosen = _format_of(path, file_format, default_format)
     writer = table.write.mode("overwrite").format(chosen)
     reader = table.sparkSession.read.schema(table.schema).format(chosen)
     if chosen == "csv":

@@ -46,10 +46,17 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
-def finished_at(spark: SparkSession, folder: str) -> int | None:
-    """When Spark finished writing ``folder``, in epoch milliseconds; None if it is absent or half written."""
-    system, marker = _resolve(spark, f"{folder}/_SUCCESS")
-    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
+def describe_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """The sorted path, size and modification time of every file that matches a glob pattern or lies under a match."""
+    system, location = _resolve(spark, pattern)
+    files, waiting = [], list(system.globStatus(location) or [])
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            waiting.extend(system.listStatus(status.getPath()))
+        else:
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(files)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -37,6 +37,9 @@ LISTING = ("row_no", "feature_name", "kinds", "latitude", "longitude")
 LATITUDE_NAMES = ("latitude", "lat")
 LONGITUDE_NAMES = ("longitude", "lon", "lng")
 
+# Bounds the table of field positions that is broadcast to parse raw records.
+MAX_LAYOUTS = 10_000
+
 
 class Coordinates(NamedTuple):
     """Where an export keeps positions: in a pair of number columns, or in one column of point text."""
@@ -48,13 +51,17 @@ class Coordinates(NamedTuple):
 
 @dataclass(frozen=True)
 class PlaceColumns:
-    """The exact column names to look for in an export. Any of them may be absent from it."""
+    """The exact column names to look for in an export. Any of them may be absent from it.
+
+    A missing name stays null, and out of the example names, unless ``null_name`` gives a text to stand for it.
+    """
 
     name: str = "FEATURE NAME"
     categories: Sequence[str] = ("FACI_DOM", "FACILITY_T", "THEME")
     latitude: str | None = None
     longitude: str | None = None
     point: str | None = None
+    null_name: str | None = None
 
     def coordinates_in(self, header: Sequence[str]) -> Coordinates:
         """The best layout that ``header`` offers: given columns before guessed ones, and pairs before points."""
@@ -88,8 +95,8 @@ def listings_from_table(table: DataFrame, columns: PlaceColumns) -> DataFrame:
         return (named(name) if name in table.columns else F.lit(absent)).cast("string")
 
     kinds = F.array(*map(text, columns.categories)).cast("array<string>")
-    described = table.withColumns({"feature_name": text(columns.name, ""), "kinds": kinds})
-    return with_computed(described, latitude=latitude, longitude=longitude).select(*LISTING)
+    name = F.coalesce(text(columns.name, ""), F.lit(columns.null_name))
+    return table.select("row_no", name, kinds, latitude, longitude).toDF(*LISTING)
 
 
 def listings_from_records(records: DataFrame, columns: PlaceColumns) -> DataFrame:
@@ -98,7 +105,9 @@ def listings_from_records(records: DataFrame, columns: PlaceColumns) -> DataFram
     Only the distinct headers, at most one per file, are fetched. Each becomes a row of field positions, so the
     records of all layouts are parsed in one pass.
     """
-    lines = [row.header_line for row in records.select("header_line").distinct().collect()]
+    lines = [row.header_line for row in records.select("header_line").distinct().take(MAX_LAYOUTS + 1)]
+    if len(lines) > MAX_LAYOUTS:
+        raise ValueError(f"The records have over {MAX_LAYOUTS} different headers; read them in several parts")
     headers = {line: next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])) for line in lines}
 
     def positions(line: str, header: list[str]) -> tuple:
@@ -119,13 +128,18 @@ def listings_from_records(records: DataFrame, columns: PlaceColumns) -> DataFram
         without_missing(F.get("fields", F.col("positions")[slot])) for slot in range(4 + len(columns.categories))
     )
     point_latitude, point_longitude = parse_point(point)
-    return with_computed(
-        parsed,
-        feature_name=F.when(F.col("positions")[0].isNull(), "").otherwise(name),
-        kinds=F.array(*kinds).cast("array<string>"),
-        latitude=F.coalesce(parse_number(latitude), point_latitude),
-        longitude=F.coalesce(parse_number(longitude), point_longitude),
-    ).select(*LISTING)
+    return parsed.select(
+        "row_no",
+        F.when(F.col("positions")[0].isNull(), "").otherwise(F.coalesce(name, F.lit(columns.null_name))),
+        F.array(*kinds).cast("array<string>"),
+        F.coalesce(parse_number(latitude), point_latitude),
+        F.coalesce(parse_number(longitude), point_longitude),
+    ).toDF(*LISTING)
+
+
+def with_parsed_positions(listings: DataFrame) -> DataFrame:
+    """Use this before filtering on the coordinates, so that their text is parsed once and not once per condition."""
+    return with_computed(listings, latitude=F.col("latitude"), longitude=F.col("longitude"))
 
 
 def read_listings(

@@ -32,7 +32,7 @@ class Change(NamedTuple):
     number: int = 0
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Commit:
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
@@ -48,6 +48,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.types = types
+        self._seen: _Commit | None = None
         self._partition = F.lit("all")
         if partition_by is not None:
             self._partition = F.coalesce(partition_by.cast("string"), F.lit("none"))
@@ -61,7 +62,7 @@ class StoredTable:
 
     def applied(self) -> dict[str, int]:
         """The highest number applied from each source."""
-        return self._latest().applied
+        return dict(self._latest().applied)
 
     def next_change(self, source: str) -> Change:
         return Change(source, self.applied().get(source, -1) + 1)
@@ -97,14 +98,13 @@ class StoredTable:
         laid_out = rows.select(*self.types, self._partition.alias("part"))
         laid_out.write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
 
-        commit.number += 1
-        commit.applied.update(changes)
-        commit.folders = {kept: folders for kept, folders in commit.folders.items() if kept not in partitions}
+        folders = {kept: list(names) for kept, names in commit.folders.items() if kept not in partitions}
         for name in filesystem.list_names(self.spark, f"{self.path}/data/{folder}"):
             if name.startswith("part="):
-                commit.folders.setdefault(name.removeprefix("part="), []).append(folder)
-        record = f"{self.path}/commits/{commit.number:012d}.json"
-        filesystem.publish_text(self.spark, record, json.dumps(asdict(commit)))
+                folders.setdefault(name.removeprefix("part="), []).append(folder)
+        commit = _Commit(commit.number + 1, folders, commit.applied | dict(changes))
+        filesystem.publish_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
+        self._seen = commit
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *changes: Change) -> None:
         """Rewrite the partitions that ``rows`` touch as ``combine(their stored rows, rows)``."""
@@ -140,8 +140,19 @@ class StoredTable:
         names = filesystem.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in in_use]
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:012d}.json"
+
     def _latest(self) -> _Commit:
-        name = filesystem.last_name(self.spark, f"{self.path}/commits/*.json")
-        if name is None:
-            return _Commit()
-        return _Commit(**json.loads(filesystem.read_text(self.spark, f"{self.path}/commits/{name}")))
+        """The commits are listed once. From then on it is enough to look for the next number."""
+        commit = self._seen
+        if commit is None:
+            name = filesystem.last_name(self.spark, f"{self.path}/commits/*.json")
+            commit = self._read_commit(f"{self.path}/commits/{name}") if name else _Commit()
+        while filesystem.exists(self.spark, following := self._commit_path(commit.number + 1)):
+            commit = self._read_commit(following)
+        self._seen = commit
+        return commit
+
+    def _read_commit(self, path: str) -> _Commit:
+        return _Commit(**json.loads(filesystem.read_text(self.spark, path)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citygrain.functions.arithmetic import any_of
-from citygrain.functions.casts import to_number, to_timestamp
+from citygrain.functions.casts import recognize_timestamp, to_number, to_timestamp
 from citygrain.operators.columns import derive_date, harmonize_columns, select_available, stack
 from citygrain.runtime import run_together
 from citygrain.sources import filesystem
@@ -62,21 +62,26 @@ def tag_mode(trips: DataFrame, mode: str) -> DataFrame:
     return trips.withColumn("trip_mode", F.lit(mode))
 
 
-def harmonize_trips(source: DataFrame, mode: str) -> DataFrame:
-    """One file layout under the common names and types, with ``trip_mode`` and ``date``.
+def harmonize_trips(
+    source: DataFrame, mode: str, time_format: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One file layout under the common names and types, with ``trip_mode``, ``date`` and the ``keep`` columns.
 
     Columns that the source lacks stay absent. The date is the pickup's, or the dropoff's if the source has no
-    pickup time at all.
+    pickup time at all. Times that are text may be ISO or American; any other format needs the Spark pattern
+    ``time_format``.
     """
-    kept = select_available(harmonize_columns(source, ALIASES), [*TIMES, *ZONES, *MEASURES, "file_month"])
-    return derive_date(tag_mode(kept.select([_typed(field) for field in kept.schema]), mode), TIMES)
+    kept = select_available(harmonize_columns(source, ALIASES), [*TIMES, *ZONES, *MEASURES, "file_month", *keep])
+    return derive_date(tag_mode(kept.select([_typed(field, time_format) for field in kept.schema]), mode), TIMES)
 
 
 @cache
-def _typed(field: T.StructField) -> Column:
+def _typed(field: T.StructField, time_format: str | None) -> Column:
     value = F.col(field.name)
-    if field.name in TIMES:
-        value = to_timestamp(value, field.dataType)
+    if field.name in TIMES and isinstance(field.dataType, T.StringType) and not time_format:
+        value = recognize_timestamp(value)
+    elif field.name in TIMES:
+        value = to_timestamp(value, field.dataType, time_format)
     elif field.name in ZONES and isinstance(field.dataType, T.IntegralType):
         value = value.cast("long")
     elif field.name in ZONES + MEASURES:
@@ -127,29 +132,41 @@ def monthly_file_name(mode: str, month: str) -> str:
     return f"{mode}_tripdata_{month}.parquet"
 
 
-def read_year(spark: SparkSession, raw_dir: str, mode: str, year: int, allow_missing: bool) -> DataFrame | None:
+def year_pattern(raw_dir: str, mode: str, year: int) -> str:
+    """A glob pattern for all that ``read_year`` may read."""
+    return f"{raw_dir}/{{{monthly_file_name(mode, f'{year}-??')},{mode}_trips.parquet}}"
+
+
+def monthly_files(spark: SparkSession, raw_dir: str, mode: str, year: int) -> dict[str, str]:
+    """The paths of a mode's files of one year, by month. A half-written one is an error, not a missing month."""
+    present = filesystem.list_names(spark, raw_dir)
+    names = {month: monthly_file_name(mode, month) for month in months_of(year)}
+    paths = {month: f"{raw_dir}/{name}" for month, name in names.items() if name in present}
+    for path in paths.values():
+        if filesystem.exists(spark, f"{path}/_temporary") and not filesystem.exists(spark, f"{path}/_SUCCESS"):
+            raise OSError(f"{path} is only half written; land it again or remove it")
+    return paths
+
+
+def read_year(
+    spark: SparkSession, raw_dir: str, mode: str, year: int, allow_missing: bool, time_format: str | None = None
+) -> DataFrame | None:
     """A mode's harmonized deliveries of one year, or None if there are none.
 
-    ``raw_dir`` holds monthly files, whose names, types and sets of columns may differ, or else one table
-    ``<mode>_trips`` with a ``file_month`` column. A missing month is an error unless ``allow_missing``.
+    ``raw_dir`` holds monthly files, whose names, types and sets of columns may differ. A missing one is an error
+    unless ``allow_missing``. Or else it holds one table ``<mode>_trips``. Only then does the result have
+    ``file_month``: it takes a scan to tell which months a table lacks, so that is left to the caller's own.
     """
-    names = filesystem.list_names(spark, raw_dir)
-    paths = {
-        month: f"{raw_dir}/{name}"
-        for month in months_of(year)
-        if (name := monthly_file_name(mode, month)) in names
-        and not filesystem.exists(spark, f"{raw_dir}/{name}/_temporary")
-    }
-    if paths or f"{mode}_trips.parquet" not in names:
-        arrived, layouts = paths, _read_by_schema(spark, list(paths.values()))
-    else:
+    paths = monthly_files(spark, raw_dir, mode, year)
+    if not paths and filesystem.exists(spark, input_path(raw_dir, f"{mode}_trips")):
         table = load_trip_tables(spark, raw_dir, [mode])[mode].where(F.col("file_month").startswith(f"{year}-"))
-        arrived, layouts = [row.file_month for row in table.select("file_month").distinct().collect()], [table]
-    check_months(mode, year, arrived, allow_missing)
-    return stack(harmonize_trips(layout, mode) for layout in layouts) if arrived else None
+        return None if table.isEmpty() else harmonize_trips(table, mode, time_format)
+    check_months(mode, year, paths, allow_missing)
+    layouts = [layout.drop("file_month") for layout in read_by_schema(spark, list(paths.values()))]
+    return stack(harmonize_trips(layout, mode, time_format) for layout in layouts) if paths else None
 
 
-def _read_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+def read_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
     """One scan per distinct schema: a single scan cannot read a column that is long here and double there."""
     groups = defaultdict(list)
     for path, table in zip(paths, run_together(spark, [partial(spark.read.parquet, path) for path in paths])):

@@ -14,7 +14,7 @@ from citygrain.operators.columns import harmonize_columns, resolve_key, select_a
 from citygrain.runtime import materialize
 from citygrain.sources import filesystem
 from citygrain.sources.catalog import input_path, read_input
-from citygrain.sources.coordinate_systems import CITY_PLANE, coordinate_system
+from citygrain.sources.coordinate_systems import coordinate_system
 from citygrain.sources.files import suffix_of
 from citygrain.sources.shapefile import read_shapefiles
 
@@ -71,9 +71,18 @@ def _polygons(geometry: Column) -> Column:
     return F.transform(nested, lambda polygon: F.transform(polygon, ring))
 
 
+def _stem(path: str) -> str:
+    return path[: len(path) - len(suffix_of(path))]
+
+
+def layer_files(path: str) -> list[str]:
+    """Glob patterns for all that makes up a layer: its own path and the files beside it."""
+    return [path, _stem(path) + ".{prj,dbf,cpg,DBF,CPG}"]
+
+
 def declared_system(spark: SparkSession, path: str) -> str | None:
     """The text of the ``.prj`` file beside a layer, if there is one."""
-    beside = path[: len(path) - len(suffix_of(path))] + ".prj"
+    beside = f"{_stem(path)}.prj"
     return filesystem.read_text(spark, beside) if filesystem.exists(spark, beside) else None
 
 
@@ -100,11 +109,14 @@ def read_zone_layer(spark: SparkSession, path: str, system: str | None = None) -
     return ZoneLayer(shapes_from_geojson(features), coordinate_system(declaration))
 
 
+def zone_table_system(spark: SparkSession, folder: str) -> str:
+    """The system of a data folder's ``taxi_zones``: the city's plane, unless a ``.prj`` file says otherwise."""
+    return declared_system(spark, input_path(folder, "taxi_zones")) or "EPSG:2263"
+
+
 def load_zones(spark: SparkSession, data_dir: str) -> ZoneLayer:
-    """The layer ``taxi_zones``: in the city's plane, unless a ``.prj`` file beside it says otherwise."""
-    declaration = declared_system(spark, input_path(data_dir, "taxi_zones"))
     shapes = shapes_from_table(read_input(spark, data_dir, "taxi_zones"))
-    return ZoneLayer(shapes, coordinate_system(declaration) if declaration else CITY_PLANE)
+    return ZoneLayer(shapes, coordinate_system(zone_table_system(spark, data_dir)))
 
 
 def load_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain.functions.geometry import make_point
-from citygrain.functions.projections import Geographic
 from citygrain.operators.filters import all_present, in_box
-from citygrain.operators.point_in_polygon import join_within
 from citygrain.operators.ranking import top_k_distinct
 from citygrain.plans.features import NAME_EXAMPLES, load_zone_counts, load_zone_features, without_empty_categories
 from citygrain.plans.places import (
@@ -22,7 +20,7 @@ from citygrain.plans.places import (
 )
 from citygrain.runtime import materialize
 from citygrain.sources.catalog import read_input
-from citygrain.sources.places import load_later_listings, load_listings
+from citygrain.sources.places import load_later_listings, load_listings, with_parsed_positions
 from citygrain.sources.zones import load_zones, shapes_from_geojson
 from citygrain.study import CITY_BOX
 
@@ -41,7 +39,7 @@ def export_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listings_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings inside the city's box."""
-    return parsed_points(spark, data_dir).where(in_box(CITY_BOX))
+    return with_parsed_positions(parsed_points(spark, data_dir)).where(in_box(CITY_BOX))
 
 
 def rounded_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +49,7 @@ def rounded_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing with both coordinates as a point in degrees."""
-    listings = load_listings(spark, data_dir).where(all_present(_POSITION))
+    listings = with_parsed_positions(load_listings(spark, data_dir)).where(all_present(_POSITION))
     return listings.withColumn("point", make_point(F.col("longitude"), F.col("latitude"))).select("row_no", "point.*")
 
 
@@ -80,11 +78,9 @@ def export_in_feet(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(city_listings(load_later_listings(spark, data_dir))).select("row_no", "x", "y")
 
 
-def export_places_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place of the later export with the id and names of the GeoJSON feature around it."""
-    shapes = shapes_from_geojson(read_input(spark, data_dir, "zone_geojson")).where(F.isnotnull("taxi_zone_id"))
-    points = project(export_places(spark, data_dir), Geographic()).select("row_no", "x", "y")
-    return join_within(points, shapes).drop("x", "y")
+def geojson_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every polygon feature of the GeoJSON zone layer, with its id, names and geometry."""
+    return shapes_from_geojson(read_input(spark, data_dir, "zone_geojson"))
 
 
 def listings_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +105,8 @@ def categories_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def totals_and_categories_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's total beside its counts by category. They come from the same aggregation, so they need no join."""
-    return load_zone_counts(spark, data_dir)
+    """Each zone's total and example names beside its counts by category, all from one aggregation."""
+    return load_zone_features(spark, data_dir)
 
 
 def smallest_names_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:

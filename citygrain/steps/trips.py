@@ -26,9 +26,9 @@ def renamed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def available_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of all the columns that are kept for any mode, those that yellow trips have."""
-    renamed = harmonize_columns(read_input(spark, data_dir, "yellow_trips"), ALIASES)
-    return select_available(renamed, [*TIMES, *ZONES, *MEASURES])
+    """The columns that are kept, from each mode those that it has, stacked."""
+    renamed = [harmonize_columns(table, ALIASES) for table in load_trip_tables(spark, data_dir).values()]
+    return stack(select_available(table, [*TIMES, *ZONES, *MEASURES]) for table in renamed)
 
 
 def tagged_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ LAST_DAY = date(YEAR, 12, 31)
 LAST_TRAINING_DAY = date(YEAR, 10, 31)
 
 
+def days_of(year: int) -> tuple[date, date]:
+    """The year's first and last date."""
+    return date(year, 1, 1), date(year, 12, 31)
+
+
 def months_of(year: int) -> list[str]:
     """The year's twelve months as ``yyyy-MM``."""
     return [f"{year}-{month:02d}" for month in range(1, 13)]

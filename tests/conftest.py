@@ -7,6 +7,10 @@ import pytest
 from citygrain.session import build_session
 from tests.small_city import build_small_city
 
+# The event log is there for the row counts of tasks. These events hold whole plans, and would make it huge.
+SQL_EVENT = "org.apache.spark.sql.execution.ui.SparkListenerSQL"
+BULKY_EVENTS = ("ExecutionStart", "AdaptiveExecutionUpdate")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that whole queries run on")
@@ -20,6 +24,11 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(f"{SQL_EVENT}{kind}" for kind in BULKY_EVENTS),
         # A zone with daylight saving, so that any dependence on the session's clock shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -31,6 +40,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the test tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -148,6 +149,23 @@ def well_known_text(projection: str, metres_per_unit: float, **parameters: float
     return f'PROJCS["plane",{earth},PROJECTION["{projection}"],{values}UNIT["unit",{metres_per_unit}]]'
 
 
+@contextmanager
+def moved_rows(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that its tasks ``read``, ``shuffled`` and ``wrote``, according to the event log."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    flush, totals = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty, Counter()
+    flush()
+    start = log.stat().st_size
+    yield totals
+    flush()
+    with log.open("rb") as events:
+        events.seek(start)
+        for task in (json.loads(line) for line in events if line.startswith(b'{"Event":"SparkListenerTaskEnd"')):
+            totals["read"] += task["Task Metrics"]["Input Metrics"]["Records Read"]
+            totals["shuffled"] += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+            totals["wrote"] += task["Task Metrics"]["Output Metrics"]["Records Written"]
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -7,13 +7,18 @@ from types import SimpleNamespace
 
 import pytest
 
+from citygrain.jobs import output
+from citygrain.jobs.facts import build_clean_facts
+from citygrain.jobs.features import poi_zone_features
 from citygrain.plans.facts import aggregate_facts
 from citygrain.plans.features import load_zone_features
 from citygrain.plans.master import master_pooled_modes
+from citygrain.plans.places import poi_categories, poi_names
 from citygrain.plans.trips import clean_trips, load_clean_trips
 from citygrain.runtime import materialize, scratch_path
 from citygrain.sources.trip_records import reissues_harmonized
 from citygrain.sources.trips import in_files, load_trips
+from tests.support import moved_rows
 
 
 @pytest.fixture
@@ -34,6 +39,39 @@ def test_facts_filter_in_the_scans_and_shuffle_once(spark, data_dir, plan_of):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of) -> list[str]:
+    """The plans of the tables that jobs publish."""
+    plans, write = [], output.write_table
+
+    def explain_and_write(rows, *destination):
+        plans.append(plan_of(rows, "simple"))
+        return write(rows, *destination)
+
+    monkeypatch.setattr(output, "write_table", explain_and_write)
+    return plans
+
+
+def test_the_facts_job_reads_its_table_once(spark, data_dir, tmp_path, written_plans):
+    with moved_rows(spark) as moved:
+        report = build_clean_facts(spark, data_dir, str(tmp_path), modes=["hvfhv"])["hvfhv"].report
+    (plan,) = written_plans
+    assert plan.count("FileScan") == plan.count("Exchange") == 1 and "dispatching_base_num" not in plan
+    first_batch = int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize"))
+    assert report["rows_before"] <= moved["read"] <= report["rows_before"] + first_batch
+
+
+def test_the_feature_report_is_taken_after_the_last_shuffle(spark, data_dir, written_plans):
+    poi_zone_features(spark, data_dir)
+    last_stage, earlier_stages = written_plans[0].split("Exchange", 1)
+    assert "CollectMetrics" in last_stage and "CollectMetrics" not in earlier_stages
+
+
+@pytest.mark.parametrize("query", [poi_names, poi_categories])
+def test_coordinates_are_read_only_where_they_are_used(spark, data_dir, plan_of, query):
+    assert "the_geom" not in plan_of(query(spark, data_dir))
+
+
 def test_files_that_are_already_loaded_are_skipped_in_the_scan(spark, data_dir, plan_of):
     plan = plan_of(load_trips(spark, data_dir).where(~in_files(["fhv/2025-01", "fhv/2025-02", "green/2025-01"])))
     assert "Not(In(file_month, [2025-01,2025-02]))" in plan and "Not(EqualTo(file_month,2025-01))" in plan

@@ -140,6 +140,7 @@ def test_weather_flags_include_their_bounds_and_are_zero_for_null(spark):
 def test_json_must_be_whole(spark):
     broken = ['[{"a": 1}] x', '[{"a": 1}][]', '{"a": 1}', '[{"a": 1}, 2]', '[{"a": 1}, {"a"', "[{'a': 1}]", "", None]
     broken += ['[{"a": 1}]}', '[{"a": 1}]]', '[{"a": 1}],']
+    broken += ['[{"a": 1}],"x":1', '[],"value":[]', '[]},{"value":[]', "[]}, null] x", '[{"a": NaN}]']
     cases = {' [\n{"a": 1}]\n': [{"a": "1"}], "[]": []} | dict.fromkeys(broken)
     check(spark, lambda value: parse_json(value, "array<struct<a: string>>"), cases)
 

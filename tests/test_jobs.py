@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from citygrain.jobs.features import build_zone_features
 from citygrain.jobs.full_build import RawInputs, build_all
 from citygrain.jobs.landing import land_trips
 from citygrain.jobs.master import build_master
+from citygrain.jobs.text_times import ingest_text_trips
 from citygrain.jobs.weather import build_weather
 from citygrain.sources.trips import load_trips
 from citygrain.study import CITY_STATION
@@ -84,6 +86,11 @@ def responses(tmp_path) -> str:
     return str(folder)
 
 
+def write_month(folder: str | Path, month: str, pickups: list[str]) -> None:
+    trips = arrow_table("pickup_datetime string, PULocationID int", [(pickup, 7) for pickup in pickups])
+    pq.write_table(trips, Path(folder, f"yellow_tripdata_2025-{month}.parquet"))
+
+
 def csv_lines(folder: Path) -> list[str]:
     return [line for part in sorted(folder.glob("*.csv")) for line in part.read_text().splitlines()]
 
@@ -150,6 +157,12 @@ def test_features_report_places_that_all_miss_the_layer(spark, exports, tmp_path
     assert output.report == {"points_before_join": 4, "rows_after_join": 0, "matched_points": 0, "unmatched_points": 4}
 
 
+def test_features_report_a_place_in_two_shapes_as_one_point(spark, exports, tmp_path):
+    shapes = [feature({"LocationID": zone}, [rectangle(-74, 40.7, -73.9, 40.8)]) for zone in (7, 8)]
+    output = build_zone_features(spark, exports, write_geojson(tmp_path / "z.json", shapes), str(tmp_path / "features"))
+    assert output.report == {"points_before_join": 4, "rows_after_join": 6, "matched_points": 3, "unmatched_points": 1}
+
+
 def test_weather_from_landed_responses_is_sorted_csv(spark, responses, tmp_path, caplog):
     # A made-up response that is deliberately cut off.
     Path(responses, "3.json").write_text(f'[{{"STATION": "{CITY_STATION}", "DATE": "2025-01-05"}}, {{')
@@ -214,6 +227,77 @@ def test_a_restart_reuses_finished_stages_and_redoes_a_half_written_one(spark, d
     assert redone == {"weather_2025.csv", "zone_date_master_2025.parquet"}
 
 
+def test_a_run_redoes_the_stages_whose_arguments_or_inputs_differ(
+    spark, monthly_files, exports, zones, responses, tmp_path
+):
+    output = tmp_path / "out"
+
+    def run(*options: str):
+        inputs = ["--trips", monthly_files, "--places", exports, "--zones", zones, "--weather", responses]
+        main(["all", *inputs, "--output", str(output), *options])
+        return pq.read_table(output / "zone_date_master_2025.parquet")
+
+    assert sorted(run("--uncleaned")["trips_pickup_yellow"].to_pylist()) == [1, 1, 4]
+    features = set((output / "poi_zone_features.parquet").iterdir())
+    clean = run()
+    assert clean.column_names[2:5] == ["fare_amount_yellow", "trip_distance_yellow", "trips_pickup_yellow"]
+    assert clean["trips_pickup_yellow"].to_pylist() == [3]
+
+    write_month(monthly_files, "03", ["2025-01-05 08:00:00"])
+    assert run()["trips_pickup_yellow"].to_pylist() == [4]
+    assert set((output / "poi_zone_features.parquet").iterdir()) == features
+
+
+def test_american_times_are_recognized_and_others_can_be_named(spark, tmp_path, caplog):
+    write_month(tmp_path, "01", ["01/05/2025 12:00:00 PM", "1/5/2025 0:30", "05.01.2025 12.00"])
+    for time_format, trips in ((None, [2]), ("dd.MM.yyyy HH.mm", [1]), ("yyyyMMdd", [])):
+        facts = build_clean_facts(spark, str(tmp_path), str(tmp_path / "out"), time_format=time_format)["yellow"]
+        assert_rows(facts.table.select("date", "trips_pickup"), [(date(2025, 1, 5), count) for count in trips])
+    assert caplog.text.count("None of the yellow trips counts") == 1
+
+
+def test_each_files_time_format_is_told_from_its_values(spark, tmp_path, caplog):
+    write_month(tmp_path, "01", ["3/9/2025 2:30:00", "2/30/2025 1:00:00", "3/9/2025 24:00:00"])
+    write_month(tmp_path, "02", ["03/09/2025 12:05:00 AM", "03/09/2025 12:05:00 PM", "2025-03-09 08:00:00"])
+    write_month(tmp_path, "03", ["unknown", "13:00:00 PM"])
+    report = ingest_text_trips(spark, str(tmp_path), str(tmp_path / "out"), modes=["yellow", "fhv"])
+    at = partial(datetime, 2025, 3, 9)
+    expected = [
+        ("yellow", "2025-01", "us_24h", 3, 2, at(2, 30), at(2, 30), 1, 0),
+        ("yellow", "2025-02", "us_12h", 3, 0, at(0, 5), at(12, 5), 3, 0),
+        ("yellow", "2025-03", None, 2, 2, None, None, 0, 0),
+    ]
+    assert_rows(report, expected)
+    assert "yellow_tripdata_2025-03.parquet can be read" in caplog.text
+    assert_rows(pq.read_table(tmp_path / "out" / "yellow_zone_date_2025.parquet"), [(date(2025, 3, 9), 7, "yellow", 4)])
+
+
+def test_a_half_written_month_fails_the_job(spark, monthly_files, tmp_path):
+    Path(monthly_files, "yellow_tripdata_2025-03.parquet", "_temporary").mkdir(parents=True)
+    with pytest.raises(OSError, match="half written"):
+        build_clean_facts(spark, monthly_files, str(tmp_path / "out"))
+
+
+def test_the_months_that_a_table_lacks_come_out_of_the_aggregation(spark, tmp_path, caplog):
+    data = DataFolder(tmp_path / "data")
+    data.deliver("yellow_trips", [yellow_trip(f"2025-{month:02d}-05", origin=month % 2) for month in range(1, 12)])
+    with pytest.raises(FileNotFoundError, match="files: yellow_tripdata_2025-12.parquet$"):
+        build_raw_facts(spark, data.path, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    build_clean_facts(spark, data.path, str(tmp_path / "out"))
+    assert [line.split()[-1] for line in caplog.messages if "missing" in line] == ["yellow_tripdata_2025-12.parquet"]
+
+
+def test_formats_can_override_suffixes(spark, exports, zones, responses, tmp_path):
+    facts, features, weather, master = (str(tmp_path / name) for name in ("facts", "f", "w", "m.parquet"))
+    pq.write_table(arrow_table("date date, taxi_zone_id long", [(date(2025, 1, 5), 7)]), facts)
+    main(["features", "--places", exports, "--zones", zones, "--null-name", "?", "--output", features])
+    main(["weather", "--weather", responses, "--format", "parquet", "--output", weather])
+    inputs = ["--facts", facts, "--features", features, "--weather", weather, "--input-format", "parquet"]
+    main(["master", *inputs, "--format", "csv", "--output", master])
+    assert csv_lines(Path(master))[1].startswith('2025-01-05,7,3,"?; A')
+
+
 def test_the_stages_one_by_one_on_the_command_line(spark, monthly_files, exports, zones, responses, tmp_path):
     facts, features, weather, master = (
         str(tmp_path / name) for name in ("yellow_zone_date_2025.parquet", "f.parquet", "w.csv", "m.parquet")

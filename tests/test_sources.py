@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import struct
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +19,7 @@ from citygrain.sources.places import Coordinates, PlaceColumns, listings_from_re
 from citygrain.sources.trip_records import harmonize_records
 from citygrain.sources.weather import scan_responses
 from citygrain.sources.zones import read_zone_layer
+from citygrain.steps.places import geojson_shapes
 from tests.support import assert_rows, feature, rectangle, rows, table, write_geojson
 
 
@@ -55,6 +58,13 @@ def test_a_header_without_coordinates_is_refused(spark):
         listings_from_records(records, PlaceColumns())
 
 
+def test_more_headers_than_can_be_broadcast_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("citygrain.sources.places.MAX_LAYOUTS", 2)
+    records = table(spark, SCHEMAS["poi_csv_records"], [(n, "a.csv", f"lat,lon,c{n}", "1,2") for n in range(3)])
+    with pytest.raises(ValueError, match="different headers"):
+        listings_from_records(records, PlaceColumns())
+
+
 @settings(max_examples=4, deadline=None, derandomize=True)
 @given(st.lists(st.text('NA ,"\n\r\\#\'é', max_size=6), min_size=80, max_size=80), st.sampled_from([0, csv.QUOTE_ALL]))
 def test_raw_records_are_read_as_pythons_csv_wrote_them(spark, texts, quoting):
@@ -125,6 +135,15 @@ def test_geojson_ids_geometries_and_declared_system(spark, tmp_path):
     assert read_zone_layer(spark, in_feet).system == CITY_PLANE
 
 
+def test_every_polygon_feature_is_a_row_with_its_geometry(spark, tables):
+    expected = {}
+    for number, text in rows(pq.read_table(f"{tables}/zone_geojson.parquet")):
+        if geometry := json.loads(text)["geometry"]:
+            polygons = [geometry["coordinates"]] if geometry["type"] == "Polygon" else geometry["coordinates"]
+            expected[number] = [[[{"x": x, "y": y} for x, y in ring] for ring in polygon] for polygon in polygons]
+    assert dict(rows(geojson_shapes(spark, tables).select("feature_no", "polygons"))) == expected
+
+
 def test_a_layer_without_ids_is_refused(spark, tmp_path):
     path = write_geojson(tmp_path / "zones.geojson", [feature({"id": 1}, [rectangle(0, 0, 1, 1)])])
     with pytest.raises(ValueError, match="LocationID"):
