@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import partial
+from functools import cache, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citygrain.functions.dates import month_label
 from citygrain.incremental.facts import FactStore
 from citygrain.incremental.places import PlaceStore
 from citygrain.incremental.weather import WeatherStore
+from citygrain.operators.columns import stack
+from citygrain.operators.filters import in_year
 from citygrain.operators.reshape import attach
 from citygrain.plans.facts import FACT_TYPES, ZONE_DATE
 from citygrain.plans.features import FEATURE_TYPES, zone_features
@@ -19,6 +22,7 @@ from citygrain.plans.master import add_context, metric_pairs, widen_facts
 from citygrain.plans.places import locate
 from citygrain.plans.weather import WEATHER_TYPES, of_station
 from citygrain.runtime import materialize, materialized, run_together, scratch_path
+from citygrain.sources import filesystem
 from citygrain.sources.catalog import read_input
 from citygrain.sources.places import load_later_listings, load_listings
 from citygrain.sources.stored_table import StoredTable
@@ -26,23 +30,25 @@ from citygrain.sources.trip_records import reissues_harmonized
 from citygrain.sources.trips import load_trips
 from citygrain.sources.weather import load_observations
 from citygrain.sources.zones import ZoneLayer, load_zones
+from citygrain.study import CITY_STATION, YEAR, days_of
 
 
 class MasterStore:
     """The master table, partitioned by month, and the features and weather that new rows are joined to.
 
     Every method sets values and never adds to them, so that after a stop it can simply be called again. They may
-    be called from several threads.
+    be called from several threads. Features and weather are kept under ``context_path``, by default ``path``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, context_path: str | None = None):
+        context = context_path or path
         keys = {key: FACT_TYPES[key] for key in ZONE_DATE}
         facts = {f"{metric}_{mode}": FACT_TYPES[metric] for metric, mode in metric_pairs()}
         self.table = StoredTable(
             spark, f"{path}/rows", {**keys, **facts, **FEATURE_TYPES, **WEATHER_TYPES}, month_label("date")
         )
-        self._features = StoredTable(spark, f"{path}/features", {"taxi_zone_id": "bigint", **FEATURE_TYPES})
-        self._weather = StoredTable(spark, f"{path}/weather", {"date": "date", **WEATHER_TYPES})
+        self._features = StoredTable(spark, f"{context}/features", {"taxi_zone_id": "bigint", **FEATURE_TYPES})
+        self._weather = StoredTable(spark, f"{context}/weather", {"date": "date", **WEATHER_TYPES})
         self._writing = Lock()
 
     def read(self) -> DataFrame:
@@ -71,6 +77,10 @@ class MasterStore:
             self._weather.overwrite(self._weather.read().join(new, "date", "left_anti").union(new).coalesce(1))
             self._rejoin(self._weather, "date", months)
 
+    def refresh(self, months: Collection[str]) -> None:
+        """Join the rows of ``months`` again to features and weather that another store has changed."""
+        self.replace_facts(self.table.read(months).drop(*FEATURE_TYPES, *WEATHER_TYPES), months)
+
     def _with_context(self, wide_facts: DataFrame) -> DataFrame:
         return add_context(wide_facts, self._features.read(), self._weather.read())
 
@@ -80,16 +90,58 @@ class MasterStore:
             self.table.replace(attach(self.table.read(months).drop(*outdated), dimension.read(), key), months)
 
 
+class YearlyMasters:
+    """One stored master per year, opened by the year's first facts. They share their features and weather.
+
+    The methods are those of ``MasterStore``, and just as safe to repeat.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._context = MasterStore(spark, path)
+        self._writing = Lock()
+        self.of_year = cache(lambda year: MasterStore(spark, f"{path}/years/{year}", context_path=path))
+
+    def years(self) -> list[int]:
+        return [int(name) for name in filesystem.list_names(self.spark, f"{self.path}/years")]
+
+    def read(self) -> DataFrame:
+        """The rows of all years, with their ``study_year``."""
+        stores = [self._context, *map(self.of_year, self.years())]
+        return stack(store.read() for store in stores).select(F.year("date").alias("study_year"), "*")
+
+    def upsert_facts(self, wide_facts: DataFrame) -> None:
+        with materialized(wide_facts) as changed, self._writing:
+            for (year,) in changed.select(F.year("date")).distinct().collect():
+                self.of_year(year).upsert_facts(changed.where(in_year("date", year)))
+
+    def replace_features(self, features: DataFrame) -> None:
+        with self._writing:
+            self._context.replace_features(features)
+            for store in map(self.of_year, self.years()):
+                store.refresh(store.table.partitions())
+
+    def upsert_weather(self, days: DataFrame) -> None:
+        with materialized(days) as new, self._writing:
+            self._context.upsert_weather(new)
+            revised = set(self._context.table.partitions_of(new))
+            for store in map(self.of_year, self.years()):
+                if months := revised & set(store.table.partitions()):
+                    store.refresh(months)
+
+
 class Warehouse:
     """A master table with the stored facts, places and weather behind it.
 
     The three kinds of change are independent: apply any of them alone, in any order, and again after a stop.
     """
 
-    def __init__(self, spark: SparkSession, path: str, zones: ZoneLayer):
+    def __init__(self, spark: SparkSession, path: str, zones: ZoneLayer, year: int = YEAR, station: str = CITY_STATION):
         self.spark = spark
         self.zones = zones
-        self.facts = FactStore(spark, f"{path}/facts")
+        self.station = station
+        self.facts = FactStore(spark, f"{path}/facts", year)
         self.places = PlaceStore(spark, f"{path}/places")
         self.weather = WeatherStore(spark, f"{path}/weather")
         self.master = MasterStore(spark, f"{path}/master")
@@ -126,7 +178,7 @@ class Warehouse:
         self.master.replace_features(materialize(zone_features(locate(self.places.read(), self.zones))))
 
     def _publish_weather(self) -> None:
-        self.master.upsert_weather(of_station(self.weather.read()))
+        self.master.upsert_weather(of_station(self.weather.read(), self.station, *days_of(self.facts.year)))
 
 
 def master_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

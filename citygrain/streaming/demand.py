@@ -12,6 +12,7 @@ from citygrain.runtime import scratch_path
 from citygrain.sources.stored_table import Change, StoredTable
 from citygrain.sources.trips import arriving_trips
 from citygrain.streaming.runner import run_streams
+from citygrain.study import YEAR
 
 WINDOW = "60 minutes"
 SLIDE = "15 minutes"
@@ -19,7 +20,7 @@ SLIDE = "15 minutes"
 _TYPES = {"taxi_zone_id": "bigint", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "trips": "bigint"}
 
 
-def monitor_demand(trips: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
+def monitor_demand(trips: DataFrame, output_dir: str, interval: str | None = None, year: int = YEAR) -> DataFrame:
     """Add each batch's clean pickups to the stored windows that hold them.
 
     Any window of the year can still change, so the counts live in the table and not in streaming state. Trips are
@@ -35,7 +36,7 @@ def monitor_demand(trips: DataFrame, output_dir: str, interval: str | None = Non
         added = windows.select("taxi_zone_id", "window.start", "window.end", "trips").toDF(*_TYPES)
         table.add_counts(added, "trips", Change("trips", batch_id))
 
-    pickups = with_pickup_zone(clean_trips(trips)).select("taxi_zone_id", "pickup_datetime")
+    pickups = with_pickup_zone(clean_trips(trips, year)).select("taxi_zone_id", "pickup_datetime")
     run_streams(trips.sparkSession, {"windows": pickups.writeStream.foreachBatch(add)}, output_dir, interval)
     return table.read()
 

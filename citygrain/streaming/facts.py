@@ -1,16 +1,19 @@
 """Keep the facts and the master table current as trips and weather arrive.
 
-No trip is dropped for being late, so there is no watermark. The state needs none: cleaning confines the keys to one
-year's dates and the valid zones, however many trips there are.
+No trip is dropped for being late, so there is no watermark. The state needs none: cleaning confines the keys to the
+dates and the valid zones, which makes about 100,000 a year and mode, however many trips there are.
 """
 
 from __future__ import annotations
 
+from datetime import MAXYEAR, date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from citygrain.functions.dates import month_label
-from citygrain.incremental.master import MasterStore
+from citygrain.incremental.master import MasterStore, YearlyMasters
 from citygrain.plans.facts import FACT_KEYS, FACT_TYPES, ZONE_DATE, aggregate_facts, with_pickup_zone
 from citygrain.plans.features import load_zone_features
 from citygrain.plans.master import metric_pairs
@@ -21,34 +24,65 @@ from citygrain.sources.stored_table import StoredTable
 from citygrain.sources.trips import arriving_trips
 from citygrain.sources.weather import arriving_observations
 from citygrain.streaming.runner import run_streams
+from citygrain.study import CITY_STATION, YEAR
 
 STATE_PARTITIONS = 8
 
 
-def maintain_facts(trips: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
+def maintain_facts(trips: DataFrame, output_dir: str, interval: str | None = None, year: int = YEAR) -> DataFrame:
     """After each batch of harmonized ``trips``, upsert the clean facts that it changed."""
     spark = trips.sparkSession
     table = StoredTable(spark, f"{output_dir}/facts", FACT_TYPES, month_label("date"))
-    changed = aggregate_facts(clean_trips(trips)).writeStream.outputMode("update")
+    changed = aggregate_facts(clean_trips(trips, year)).writeStream.outputMode("update")
     writer = changed.foreachBatch(lambda facts, _: table.upsert(facts, FACT_KEYS))
     run_streams(spark, {"facts": writer}, output_dir, interval, STATE_PARTITIONS)
     return table.read()
 
 
 def maintain_master(
-    trips: DataFrame, observations: DataFrame, features: DataFrame, output_dir: str, interval: str | None = None
+    trips: DataFrame,
+    observations: DataFrame,
+    features: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    year: int = YEAR,
+    station: str = CITY_STATION,
 ) -> DataFrame:
-    """Upsert zone-dates as ``trips`` arrive, and set the weather of stored ones as ``observations`` do."""
+    """Upsert one year's zone-dates as ``trips`` arrive, and set the weather of stored ones as ``observations`` do."""
     store = MasterStore(trips.sparkSession, f"{output_dir}/master")
     store.replace_features(features)
-    facts = _wide_facts(clean_trips(trips)).writeStream.outputMode("update")
-    weather = latest_per_day(of_station(observations).where(F.isnotnull("date"))).writeStream.outputMode("update")
-    writers = {
+    writers = _master_writers(store, trips, observations, station, year, year)
+    run_streams(trips.sparkSession, writers, output_dir, interval, STATE_PARTITIONS)
+    return store.read()
+
+
+def maintain_yearly_masters(
+    trips: DataFrame,
+    observations: DataFrame,
+    features: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    first_year: int = YEAR,
+    station: str = CITY_STATION,
+) -> DataFrame:
+    """``maintain_master`` without an end: the first clean trip of each further year opens a master for it."""
+    stores = YearlyMasters(trips.sparkSession, f"{output_dir}/masters")
+    stores.replace_features(features)
+    writers = _master_writers(stores, trips, observations, station, first_year, MAXYEAR - 1)
+    run_streams(trips.sparkSession, writers, output_dir, interval, STATE_PARTITIONS)
+    return stores.read()
+
+
+def _master_writers(
+    store: MasterStore | YearlyMasters, trips: DataFrame, observations: DataFrame, station: str, first: int, last: int
+) -> dict[str, DataStreamWriter]:
+    records = of_station(observations, station, date(first, 1, 1), date(last, 12, 31)).where(F.isnotnull("date"))
+    facts = _wide_facts(clean_trips(trips, first, last)).writeStream.outputMode("update")
+    weather = latest_per_day(records).writeStream.outputMode("update")
+    return {
         "facts": facts.foreachBatch(lambda changed, _: store.upsert_facts(changed)),
         "weather": weather.foreachBatch(lambda changed, _: store.upsert_weather(changed)),
     }
-    run_streams(trips.sparkSession, writers, output_dir, interval, STATE_PARTITIONS)
-    return store.read()
 
 
 def _wide_facts(trips: DataFrame) -> DataFrame:
@@ -71,3 +105,12 @@ def stream_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table, kept current from streams of trips and of weather, whichever comes first."""
     trips, observations = arriving_trips(spark, data_dir), arriving_observations(spark, data_dir)
     return maintain_master(trips, observations, load_zone_features(spark, data_dir), scratch_path(spark, "master"))
+
+
+def stream_master_year_rollover(
+    spark: SparkSession, data_dir: str, first_year: int = YEAR - 1, station: str = CITY_STATION
+) -> DataFrame:
+    """The master tables of every year from ``first_year`` on, from streams that run across New Year."""
+    trips, observations = arriving_trips(spark, data_dir), arriving_observations(spark, data_dir)
+    features, output_dir = load_zone_features(spark, data_dir), scratch_path(spark, "masters")
+    return maintain_yearly_masters(trips, observations, features, output_dir, first_year=first_year, station=station)

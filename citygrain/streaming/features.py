@@ -2,59 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citygrain.functions.arithmetic import all_of
-from citygrain.incremental.places import latitude_band
-from citygrain.plans.features import FEATURE_TYPES, zone_features
+from citygrain.functions.arithmetic import or_zero
+from citygrain.operators.columns import stack, stack_in_order
+from citygrain.operators.prefilter import possibly_among
+from citygrain.operators.ranking import top_k_distinct
+from citygrain.plans.features import FEATURE_TYPES, NAME_EXAMPLES, NAME_SEPARATOR, zone_counts
 from citygrain.plans.places import IDENTITY, PLACE_TYPES, distinct_places, locate
 from citygrain.runtime import materialized, scratch_path
 from citygrain.sources.places import arriving_listings
-from citygrain.sources.stored_table import StoredTable
+from citygrain.sources.stored_table import Change, StoredTable
 from citygrain.sources.zones import ZoneLayer, load_zones
 from citygrain.streaming.runner import run_streams
 
-_ZONE = {"taxi_zone_id": "bigint"}
+PLACE_BUCKETS = 8
+
+_ZONE, _NAME = "taxi_zone_id", "feature_name"
+_MATCH = {**PLACE_TYPES, "place_hash": "bigint", _ZONE: "bigint"}
+_COUNTS = {name: kind for name, kind in FEATURE_TYPES.items() if name != "poi_name_examples"}
 
 
 def maintain_features(listings: DataFrame, zones: ZoneLayer, output_dir: str, interval: str | None = None) -> DataFrame:
-    """Locate each batch's places once, store them, and count anew the zones that gained or lost a place.
+    """Locate each batch's places once, append what they change to a ledger, and add that to the zones' features.
 
-    An earlier listing that arrives late displaces the stored one, perhaps from another zone. Features are
-    committed before places, so a batch that is replayed after a stop finds the same changes again, or none.
+    The ledger has a positive ``weight`` for a place in a zone, and a negative one that takes it back when an earlier
+    listing arrives late. It is never rewritten, and is cut to the batch's hashes in the scan, so what is shuffled and
+    written follows the size of the batch. Features are committed before the ledger, so a batch that is replayed
+    after a stop finds the same changes again.
     """
     spark = listings.sparkSession
-    places = StoredTable(spark, f"{output_dir}/places", {**PLACE_TYPES, **_ZONE}, latitude_band())
-    features = StoredTable(spark, f"{output_dir}/features", {**_ZONE, **FEATURE_TYPES})
+    bucket = F.pmod("place_hash", PLACE_BUCKETS)
+    ledger = StoredTable(spark, f"{output_dir}/places", {**_MATCH, "weight": "bigint"}, bucket)
+    features = StoredTable(spark, f"{output_dir}/features", {_ZONE: "bigint", **_COUNTS, "names": "array<string>"})
 
-    def apply(changes: DataFrame) -> None:
-        def changed(stored: DataFrame) -> DataFrame:
-            kept = stored.join(changes.where("displaced"), "row_no", "left_anti")
-            return kept.unionByName(changes.where(~F.col("displaced")).drop("displaced"))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        located = locate(distinct_places(batch), zones, "left").withColumn("place_hash", F.xxhash64(*IDENTITY))
+        with materialized(located.select(*_MATCH, F.lit(1).alias("weight"))) as arrived:
+            known = possibly_among(ledger.read(ledger.partitions_of(arrived)), arrived, "place_hash")
+            with materialized(_changes(known, arrived)) as changes:
+                features.overwrite(_updated(features.read(), changes, ledger.read()), Change("listings", batch_id))
+                ledger.append(changes, Change("listings", batch_id))
 
-        affected = F.col("taxi_zone_id").isin(changes.agg(F.collect_set("taxi_zone_id")).first()[0])
-        recounted = zone_features(changed(places.read()).where(affected))
-        features.overwrite(features.read().where(~affected).unionByName(recounted))
-        bands = places.partitions_of(changes)
-        places.replace(changed(places.read(bands)), bands)
+    run_streams(spark, {"listings": listings.writeStream.foreachBatch(update)}, output_dir, interval)
+    named = features.read().withColumn("poi_name_examples", F.array_join("names", NAME_SEPARATOR))
+    return named.select(_ZONE, *FEATURE_TYPES)
 
-    def update(batch: DataFrame, _: int) -> None:
-        with materialized(locate(distinct_places(batch), zones, "left").select(*places.types)) as arrived:
-            with materialized(_changes(places.read(places.partitions_of(arrived)), arrived)) as changes:
-                apply(changes)
 
-    run_streams(spark, {"listings": listings.writeStream.foreachBatch(update)}, output_dir, interval)
-    return features.read()
+def _changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Entries for the arrived listings that are now the first of their place, and against those they displace."""
+    weight, row_no, is_known = F.col("weight"), F.col("row_no"), F.col("input_no") == 1
+    both = stack_in_order([known, arrived], "input_no").groupBy(*_MATCH, "input_no")
+    both = both.agg(F.sum(weight).alias("weight")).where(weight > 0)
+    first = F.min(F.struct(row_no, "input_no")).over(Window.partitionBy(*IDENTITY))
+    judged = both.withColumn("is_first", F.struct(row_no, "input_no") == first)
+    return judged.where(F.col("is_first") != is_known).withColumn("weight", F.when(is_known, -weight).otherwise(weight))
+
+
+def _updated(features: DataFrame, changes: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Counts are added up. The ledger's names are needed only for a zone that loses one of its examples."""
+    changes = changes.where(F.isnotnull(_ZONE))
+    shown = features.select(_ZONE, F.explode("names").alias(_NAME))
+    lost = changes.where("weight < 0").join(shown, [_ZONE, _NAME], "left_semi")
+    in_depleted_zone = F.col(_ZONE).isin(lost.agg(F.collect_set(_ZONE)).first()[0])
 
+    offered = stack([shown, changes.where("weight > 0")]).where(~in_depleted_zone)
+    recounted = stack([ledger, changes]).where(in_depleted_zone).groupBy(_ZONE, _NAME)
+    recounted = recounted.agg(F.sum("weight").alias("weight")).where("weight > 0")
+    names = top_k_distinct(stack([offered, recounted]), [_ZONE], _NAME, NAME_EXAMPLES)
 
-def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrived rows that are now the first listing of their place, and the stored rows they ``displaced``."""
-    old, new = stored.alias("old"), arrived.alias("new")
-    same_place = all_of(F.col(f"old.{key}") == F.col(f"new.{key}") for key in IDENTITY)
-    earlier = F.col("new.row_no") < F.col("old.row_no")
-    added = new.join(old, same_place & ~earlier, "left_anti").withColumn("displaced", F.lit(False))
-    return added.union(old.join(new, same_place & earlier, "left_semi").withColumn("displaced", F.lit(True)))
+    parts = stack([features.drop("names"), zone_counts(changes, weight=F.col("weight")), names]).groupBy(_ZONE)
+    totals = [or_zero(F.sum(name)).alias(name) for name in _COUNTS]
+    return parts.agg(*totals, F.sort_array(F.collect_list(_NAME)).alias("names")).where("poi_count_total > 0")
 
 
 def stream_poi_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from citygrain.functions.dates import month_label, month_start, months_apart
 from citygrain.operators.columns import conform_to, stack
 from citygrain.plans.facts import FACT_KEYS, FACT_TYPES, with_pickup_zone
 from citygrain.plans.trips import clean_trips
-from citygrain.runtime import materialized, scratch_path
+from citygrain.runtime import scratch_path
 from citygrain.sources.stored_table import Change, StoredTable
 from citygrain.sources.trips import TRIP_TYPES, arriving_trips
 from citygrain.streaming.runner import run_streams
+from citygrain.study import MODES, YEAR, checked_modes
 
 # A month stays open until the deliveries of this many further months are through.
 GRACE_MONTHS = 1
@@ -24,19 +25,24 @@ _COUNTS = {name: FACT_TYPES[name] for name in (*FACT_KEYS, "trips_pickup")}
 
 
 class MonthlyClose:
-    """Three tables: running counts, ``final`` counts that are only ever appended to, and ``late`` trips."""
+    """Three tables: running counts, ``final`` counts that are only ever appended to, and ``late`` trips.
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    A month closes when the slowest of ``modes`` has delivered beyond its grace. List only the modes that deliver.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, year: int = YEAR, modes: Iterable[str] = MODES):
         self.spark = spark
         self.output_dir = output_dir
+        self.year = year
+        self.modes = checked_modes(modes)
         month = month_label("date")
-        self._running = StoredTable(spark, f"{output_dir}/running", _COUNTS, month)
+        self._running = StoredTable(spark, f"{output_dir}/running", {**_COUNTS, "file_month": "string"}, month)
         self.final = StoredTable(spark, f"{output_dir}/final", _COUNTS, month)
         self.late = StoredTable(spark, f"{output_dir}/late", {**TRIP_TYPES, "file_month": "string"})
 
     def follow(self, trips: DataFrame, interval: str | None = None) -> None:
-        """Take in a stream of harmonized trips whose deliveries come in ascending ``file_month``."""
-        clean = conform_to(clean_trips(trips), self.late.types)
+        """Take in a stream of harmonized trips in which each mode's deliveries come in ascending ``file_month``."""
+        clean = conform_to(clean_trips(trips, self.year), self.late.types)
         run_streams(self.spark, {"trips": clean.writeStream.foreachBatch(self._take)}, self.output_dir, interval)
 
     def close_all(self) -> None:
@@ -56,17 +62,20 @@ class MonthlyClose:
         is_late = (months_apart("date", delivered) > GRACE_MONTHS) | month_label("date").isin(self.final.partitions())
         self.late.append(batch.where(is_late), change)
 
-        by_delivery = with_pickup_zone(batch).groupBy(*FACT_KEYS, "file_month")
-        with materialized(by_delivery.agg(F.count("*").alias("trips_pickup"))) as counts:
-            self._running.add_counts(counts.where(~is_late).drop("file_month"), "trips_pickup", change)
-            first_open = counts.agg(month_label(F.add_months(F.max(delivered), -GRACE_MONTHS))).first()[0]
-        if first_open:
-            self._close([month for month in self._running.partitions() if month < first_open])
+        on_time = with_pickup_zone(batch.where(~is_late)).groupBy(*FACT_KEYS, "file_month")
+        self._running.add_counts(on_time.agg(F.count("*").alias("trips_pickup")), "trips_pickup", change)
+
+        # A mode's newest delivery may still be coming in, in further files.
+        first_open = month_label(F.add_months(F.max(delivered), -GRACE_MONTHS))
+        by_mode = dict(self._running.read().groupBy("trip_mode").agg(first_open).collect())
+        slowest = min(by_mode.get(mode, "") for mode in self.modes)
+        self._close([month for month in self._running.partitions() if month < slowest])
 
     def _close(self, months: Sequence[str]) -> None:
         due = set(months) - set(self.final.partitions())
         if due:
-            self.final.append(self._running.read(due))
+            counts = self._running.read(due).groupBy(*FACT_KEYS).agg(F.sum("trips_pickup").alias("trips_pickup"))
+            self.final.append(counts)
 
 
 def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:

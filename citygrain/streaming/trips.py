@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citygrain.functions.dates import month_label
 from citygrain.operators.columns import conform_to, stack_in_order
 from citygrain.operators.filters import in_year
+from citygrain.operators.prefilter import possibly_among
 from citygrain.plans.facts import FACT_KEYS, with_pickup_zone
 from citygrain.plans.features import load_zone_counts
 from citygrain.plans.trips import clean_trips, is_valid_zone, rejected_trips
@@ -20,7 +21,12 @@ from citygrain.study import YEAR
 
 
 def enrich_trips(
-    trips: DataFrame, features: DataFrame, weather: DataFrame, output_dir: str, interval: str | None = None
+    trips: DataFrame,
+    features: DataFrame,
+    weather: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    year: int = YEAR,
 ) -> DataFrame:
     """Append clean trips with their context to ``enriched``, and the others with a reason to ``quarantine``.
 
@@ -29,10 +35,10 @@ def enrich_trips(
     """
     spark = trips.sparkSession
     zones = features.where(is_valid_zone("taxi_zone_id")).select("taxi_zone_id", "poi_count_culture_attraction")
-    days = weather.where(in_year("date", YEAR)).select("date", "temp_avg", "rainy_day")
+    days = weather.where(in_year("date", year)).select("date", "temp_avg", "rainy_day")
     attractions, days = run_together(spark, [lambda: materialize(zones), lambda: materialize(days)])
 
-    enriched = clean_trips(trips).join(F.broadcast(days), "date", "left")
+    enriched = clean_trips(trips, year).join(F.broadcast(days), "date", "left")
     for end in ("pickup", "dropoff"):
         at_end = attractions.toDF(f"{end}_location_id", f"{end}_attractions")
         enriched = enriched.join(F.broadcast(at_end), f"{end}_location_id", "left")
@@ -41,29 +47,32 @@ def enrich_trips(
     )
     writers = {
         name: rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
-        for name, rows in {"enriched": enriched, "quarantine": rejected_trips(trips)}.items()
+        for name, rows in {"enriched": enriched, "quarantine": rejected_trips(trips, year)}.items()
     }
     run_streams(spark, writers, output_dir, interval)
     return spark.read.schema(enriched.schema).parquet(f"{output_dir}/enriched")
 
 
-def store_distinct_trips(trips: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
+def store_distinct_trips(trips: DataFrame, output_dir: str, interval: str | None = None, year: int = YEAR) -> DataFrame:
     """Append each clean trip once, however long after the first its copies arrive.
 
-    ``dropDuplicates`` would keep a second copy of every trip as state forever. Here the stored table is the
-    memory: copies share their date, so a batch is compared only with the stored trips of its own dates.
+    ``dropDuplicates`` would keep a second copy of every trip as state forever. Here the stored table is the memory.
+    It is read only for the batch's dates, and cut to the batch's hashes in the scan, so what is shuffled for the exact
+    comparison follows the size of the batch and not that of the table.
     """
-    table = StoredTable(trips.sparkSession, f"{output_dir}/trips", TRIP_TYPES, month_label("date"))
+    types = {**TRIP_TYPES, "trip_hash": "bigint"}
+    table = StoredTable(trips.sparkSession, f"{output_dir}/trips", types, month_label("date"))
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         dates = [row.date for row in batch.select("date").distinct().collect()] if table.partitions() else []
         stored = table.read({f"{day:%Y-%m}" for day in dates}).where(F.col("date").isin(dates))
-        first_seen = stack_in_order([stored, batch], "input_no").groupBy(*TRIP_TYPES).agg(F.min("input_no").alias("at"))
+        both = stack_in_order([possibly_among(stored, batch, "trip_hash"), batch], "input_no")
+        first_seen = both.groupBy(*types).agg(F.min("input_no").alias("at"))
         table.append(first_seen.where(F.col("at") == 2), Change("trips", batch_id))
 
-    clean = conform_to(clean_trips(trips), TRIP_TYPES)
+    clean = conform_to(clean_trips(trips, year), TRIP_TYPES).withColumn("trip_hash", F.xxhash64(*TRIP_TYPES))
     run_streams(trips.sparkSession, {"trips": clean.writeStream.foreachBatch(append_unseen)}, output_dir, interval)
-    return table.read()
+    return table.read().drop("trip_hash")
 
 
 def count_distinct_trips(stored: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +22,21 @@ from citygrain.sources.trips import arriving_trips
 from citygrain.sources.weather import arriving_observations
 from citygrain.sources.zones import load_zones
 from citygrain.streaming.demand import monitor_demand
-from citygrain.streaming.facts import maintain_facts, maintain_master
+from citygrain.streaming.facts import maintain_facts, maintain_master, maintain_yearly_masters
 from citygrain.streaming.features import maintain_features
 from citygrain.streaming.month_close import MonthlyClose
 from citygrain.streaming.trips import count_distinct_trips, enrich_trips, store_distinct_trips
 from citygrain.streaming.weather import maintain_weather
 from citygrain.study import MODES
-from tests.support import DataFolder, assert_defined_by, assert_rows, rectangle, stopping_at_commit, yellow_trip
+from tests.support import (
+    DataFolder,
+    assert_defined_by,
+    assert_rows,
+    moved_rows,
+    rectangle,
+    stopping_at_commit,
+    yellow_trip,
+)
 
 TRIPS = [f"{mode}_trips" for mode in MODES]
 WEATHER = ["weather_observations"]
@@ -144,6 +153,65 @@ def test_an_earlier_listing_that_arrives_last_can_empty_a_zone(spark, feed):
     assert_rows(features.select("taxi_zone_id", "poi_name_examples", "poi_count_health"), [(2, "Mill", 1)])
 
 
+def assert_cost_follows_the_batch(spark, deliver: Callable[[int], None], job: Callable[[], object]) -> None:
+    """Of ten equal deliveries, the last moves hardly more rows than the second."""
+    costs = []
+    for batch in ([0], [1], range(2, 9), [9]):
+        for number in batch:
+            deliver(number)
+        with moved_rows(spark) as moved:
+            job()
+        costs.append(moved)
+    assert all(0 < costs[3][kind] < 1.25 * costs[1][kind] for kind in ("shuffled", "wrote"))
+
+
+def test_deduplication_does_not_reshuffle_the_stored_trips(spark, feed):
+    def deliver(number: int) -> None:
+        fares = range(500 * number, 500 * number + 520)
+        feed.deliver("yellow_trips", [yellow_trip(f"2025-01-0{fare % 9 + 1}", fare_amount=fare) for fare in fares])
+
+    def job():
+        return store_distinct_trips(arriving_trips(spark, feed.path, ["yellow"]), feed.output)
+
+    assert_cost_follows_the_batch(spark, deliver, job)
+    assert job().count() == 5020
+
+
+def test_features_do_not_redo_their_history_and_replace_a_lost_example(spark, feed):
+    feed.deliver("taxi_zones", [(1, None, None, [[rectangle(-74.1, 40.6, -73.9, 40.8)]])])
+    zones = load_zones(spark, feed.path)._replace(system=Geographic())
+
+    def deliver(number: int) -> None:
+        feed.deliver("poi_places", [(n + 1, "POINT (-74 40.7)", f"P{n:04d}") for n in range(number, 5000, 10)])
+
+    def job():
+        return maintain_features(arriving_listings(spark, feed.path), zones, feed.output)
+
+    assert_cost_follows_the_batch(spark, deliver, job)
+    feed.deliver("poi_places", [(0, "POINT (-74 40.7)", "p0003", "clinic")])
+    names = "; ".join(f"P{n:04d}" for n in range(11) if n != 3)
+    assert_rows(job().select("poi_count_total", "poi_count_health", "poi_name_examples"), [(5000, 1, names)])
+
+
+def test_streams_of_other_years_and_stations(spark, feed):
+    def masters():
+        trips, observations = arriving_trips(spark, feed.path), arriving_observations(spark, feed.path)
+        return maintain_yearly_masters(trips, observations, features, feed.output, first_year=2025, station="B")
+
+    features = materialize(load_zone_features(spark, feed.path))
+    feed.deliver("yellow_trips", map(yellow_trip, ["2024-12-31", "2025-12-31"]))
+    records = [(1, "B", "2026-01-01", "3"), (2, "A", "2026-01-01", "9"), (3, "B", "2027-01-01", "1")]
+    feed.deliver("weather_observations", records)
+    masters()
+    feed.deliver("yellow_trips", map(yellow_trip, ["2025-12-31", "2026-01-01"]))
+    feed.deliver("weather_observations", [(4, "B", "2025-12-31", "2")])
+    assert_rows(masters().select("study_year", "trips_pickup_yellow", "tmax"), [(2025, 2, 2.0), (2026, 1, 3.0)])
+    assert sorted(path.name for path in Path(feed.output, "masters", "years").iterdir()) == ["2025", "2026"]
+
+    facts = maintain_facts(arriving_trips(spark, feed.path), f"{feed.output}/next", year=2026)
+    assert_rows(facts.select("date", "trips_pickup"), [(date(2026, 1, 1), 1)])
+
+
 def test_closed_months_are_never_rewritten(spark, feed):
     def arrive(condition) -> None:
         for name in TRIPS:
@@ -164,8 +232,18 @@ def test_closed_months_are_never_rewritten(spark, feed):
     assert_defined_by(books.counts(), "stream_month_close", feed.source)
 
 
+def test_a_fast_mode_does_not_close_a_month_on_a_slow_one(spark, feed):
+    for start in ("2025-01-05", "2025-01-05", "2025-01-05", "2025-03-05"):
+        feed.deliver("yellow_trips", [yellow_trip(start)])
+        time.sleep(0.01)
+    feed.deliver("fhv_trips", [{"file_month": "2025-06", "pickup_datetime": datetime(2025, 6, 5), "pulocationid": 1}])
+    books = MonthlyClose(spark, feed.output, modes=["yellow", "fhv"])
+    books.follow(arriving_trips(spark, feed.path, books.modes, files_per_batch=1))
+    assert_rows(books.counts(), [(date(2025, 1, 5), 1, "yellow", 3, 0)])
+
+
 def test_a_delivery_out_of_order_goes_to_the_late_trips(spark, feed):
-    books = MonthlyClose(spark, feed.output)
+    books = MonthlyClose(spark, feed.output, modes=["yellow"])
     for starts in (["2025-01-05", "2025-03-05"], ["2025-01-05"]):
         feed.deliver("yellow_trips", map(yellow_trip, starts))
         books.follow(arriving_trips(spark, feed.path))
