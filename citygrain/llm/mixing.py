@@ -85,7 +85,7 @@ class Mix:
         words, size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
         targets = _water_fill(sources, self.budget, self.max_epochs)
         targets = targets.withColumns({"epochs": F.call_function("div", words, size), "owed": words % size})
-        return materialize(targets.join(_last_draws(sized, targets), "origin", "left"))
+        return materialize(targets.join(_with_fillers(sized, _cutoffs(sized, targets)), "origin", "left"))
 
 
 def _origin() -> Column:
@@ -94,7 +94,8 @@ def _origin() -> Column:
 
 
 def _repeats() -> Column:
-    return (F.col("epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)).cast("int")
+    in_partial_epoch = (F.col("draw") < F.col("cutoff")) | (F.col("draw") == F.col("filler"))
+    return (F.col("epochs") + F.when(in_partial_epoch, 1).otherwise(0)).cast("int")
 
 
 def _water_fill(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -111,8 +112,8 @@ def _water_fill(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame
         level = raised
 
 
-def _last_draws(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source, the draw up to which its documents hold, as nearly as possible, the ``owed`` words.
+def _cutoffs(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each source, the first draw (``cutoff``) that would exceed the ``owed`` words, and the ``gap`` before it.
 
     This is a radix selection on partial sums, so no task sorts a whole source.
     """
@@ -123,5 +124,12 @@ def _last_draws(sized: DataFrame, targets: DataFrame) -> DataFrame:
         cells = inside.groupBy("origin", "owed", F.shiftright("draw", shift).alias("prefix"))
         cells = cells.agg(F.sum("size").alias("size")).withColumn("owed", F.col("owed") - through + F.col("size"))
         search = materialize(cells.where("owed >= 0 AND owed < size"))
-    overshoots = (2 * F.col("owed") < F.col("size")).cast("long")
-    return search.select("origin", (F.col("prefix") - overshoots).alias("last_draw"))
+    return search.select("origin", F.col("prefix").alias("cutoff"), F.col("owed").alias("gap"))
+
+
+def _with_fillers(sized: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Each ``cutoff`` with the draw (``filler``) of the remaining document that closes the gap best, if one helps."""
+    remaining = sized.join(cutoffs, "origin").where(F.col("draw") >= F.col("cutoff"))
+    offers = remaining.groupBy(*cutoffs.columns, "draw").agg(F.abs(F.sum("size") - F.col("gap")).alias("miss"))
+    best = F.min(F.when(F.col("miss") < F.col("gap"), F.struct("miss", "draw")))
+    return offers.groupBy("origin", "cutoff").agg(best["draw"].alias("filler"))

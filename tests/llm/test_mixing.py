@@ -50,7 +50,7 @@ def test_excess_cascades_and_the_sample_meets_the_targets_under_any_partitioning
     for source, target in targets.items():
         own = [row for row in report if row.source == source]
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= 20 / 2 + 0.5
+        assert abs(sum(row.taken for row in own) - target) <= 0.5
         assert all(abs(row.repeats - target / max(sizes[source], 1)) < 1 for row in own)
 
     mixed = mix.apply(docs.repartition(5)).toArrow()
