@@ -7,6 +7,8 @@ docstrings say what becomes of nulls, repeated rows and other odd input; an empt
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from citygrain.llm.queries import PACKING_END_ID, PACKING_VOCABULARY, WEIGHT_CYC
 from citygrain.llm.tables import load_documents
 from citygrain.llm.tokenizing import vocabulary_path
 from citygrain.runtime import materialize, workspace
+from citygrain.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in steps:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces, as Parquet")
+    given = parser.parse_args()
+    run(build_session(), given.data).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
