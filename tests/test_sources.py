@@ -18,7 +18,7 @@ from citygrain.sources.files import MISSING_TOKENS, read_csv, read_table, write_
 from citygrain.sources.places import Coordinates, PlaceColumns, listings_from_records
 from citygrain.sources.trip_records import harmonize_records
 from citygrain.sources.weather import scan_responses
-from citygrain.sources.zones import read_zone_layer
+from citygrain.sources.zones import load_zones, read_zone_layer
 from citygrain.steps.places import geojson_shapes
 from tests.support import assert_rows, feature, rectangle, rows, table, write_geojson
 
@@ -174,3 +174,13 @@ def test_shapefile_holes_go_to_the_ring_around_them(spark, tmp_path):
     assert layer.system == CITY_PLANE
     shapes = layer.shapes.select("taxi_zone_id", "zone_name", "polygons")
     assert rows(shapes) == [(7, "Île", [[land, lake], [island, pond]]), (9, None, [[land]])]
+
+
+def test_a_published_shapefile_has_the_shapes_of_the_zone_table(spark, data_dir, tmp_path):
+    published = pq.read_table(f"{data_dir}/zone_shapefiles.parquet").sort_by("layer_no").to_pylist()[0]
+    for kind in ("shp", "dbf", "prj", "cpg"):
+        if content := published[kind]:
+            (tmp_path / f"zones.{kind}").write_bytes(content.encode() if isinstance(content, str) else content)
+    layers = (read_zone_layer(spark, str(tmp_path / "zones.shp")), load_zones(spark, data_dir))
+    found, expected = (set(map(repr, rows(layer.shapes.select("taxi_zone_id", "polygons")))) for layer in layers)
+    assert found == expected
