@@ -3,12 +3,7 @@
 1. Every text gets a DartMinHash signature, cut into bands. Texts with the same shingles become one *node*.
 2. Nodes that agree in a band share a bucket. A bucket's *anchor* is its best-connected node, and the buckets of one
    anchor form a *neighborhood*. So every candidate pair lies in a neighborhood, and no pair is ever listed.
-3. A neighborhood is cut into blocks of bounded size, each with the anchor. A task computes the exact similarities in a
-   block and returns only a spanning forest. A huge group of near copies collapses here, in linear time.
-4. Where a neighborhood has several blocks, the *strays* outside its largest class meet the other blocks too, so no
-   link is lost to the cutting. This costs the number of stray blocks times the number of blocks.
-
-The classes are the connected components of the verified links.
+3. ``near_links`` verifies the neighborhoods on the whole texts. The classes are the connected components of its links.
 """
 
 from __future__ import annotations
@@ -18,15 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.llm.batches import slices
 from citygrain.llm.columns import document_key
 from citygrain.llm.darts import band_hashes, signatures
-from citygrain.llm.shingles import similarities, weighted_shingles
-from citygrain.operators.components import connected_components
-from citygrain.runtime import Store, materialize, runs_in_tasks, spread, workspace
+from citygrain.llm.near_links import Linker
+from citygrain.llm.shingles import weighted_shingles
+from citygrain.runtime import Store, materialize, runs_in_tasks, workspace
 
 _SLICE_BYTES, _SLICE_ROWS = 1 << 17, 48
 _DIGEST_BYTES = 16
@@ -79,15 +74,11 @@ class NearDuplicates:
         nodes = sketches.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("rows"))
         nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-        members = store(self._neighborhoods(sketches, nodes, store))
+        members = store(_neighborhoods(sketches, nodes, store))
         candidates = nodes.join(members, "node", "left_semi").join(texts, "key")
         candidates = store(candidates.select("node", "text").distinct())
-        crowds = store(members.groupBy("anchor").agg(self._blocks(F.sum("load")).alias("blocks")).where("blocks > 1"))
-
-        labels = connected_components(self._links(_own_blocks(members, crowds), candidates))
-        crowded = store(_labelled(members.join(crowds, "anchor", "left_semi"), labels))
-        merges = connected_components(self._links(self._stray_tiles(crowded, store), candidates))
-        nodes = store(_labelled(_labelled(nodes, labels).withColumn("node", F.col("label")), merges))
+        linker = Linker(candidates, store, self.threshold, self.shingle_words, self.block_texts, self.block_shingles)
+        nodes = store(linker.labelled(nodes, members))
 
         classes = store(nodes.groupBy("label").agg(F.min("key").alias("keeper"), F.sum("rows").alias("class_size")))
         return sketches.select("key", "digest").join(store(nodes.drop("key").join(classes, "label")), "digest")
@@ -98,43 +89,16 @@ class NearDuplicates:
         schema = f"key {texts.schema['key'].dataType.simpleString()}, digest binary, size long, bands array<long>"
         return texts.mapInArrow(lambda batches: (_sketch(batch, *shape) for batch in batches), schema)
 
-    def _neighborhoods(self, sketches: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
-        """Each ``anchor`` with every ``node`` of its buckets, and the ``load`` that the node puts on a block."""
-        load = F.greatest("size", F.lit(self.block_shingles // self.block_texts))
-        distinct = sketches.join(nodes.drop("digest"), "key").select("node", load.alias("load"), "bands")
-        entries = distinct.select("node", "load", F.explode("bands").alias("bucket"))
-        shared = store(entries.groupBy("bucket").count().where("count > 1"))
-        mates = entries.join(shared, "bucket").groupBy("node", "load")
-        mates = mates.agg(F.sum("count").alias("mates"), F.collect_set("bucket").alias("buckets"))
-        entries = store(mates).withColumn("bucket", F.explode("buckets"))
-        anchors = store(entries.groupBy("bucket").agg(F.max(F.struct("mates", "node"))["node"].alias("anchor")))
-        return entries.join(anchors, "bucket").select("anchor", "node", "load").distinct()
-
-    def _blocks(self, load: Column) -> Column:
-        return F.ceil(load / self.block_shingles)
-
-    def _stray_tiles(self, crowded: DataFrame, store: Store) -> DataFrame:
-        """Deal the nodes of crowded neighborhoods to tiles: pairs of blocks, of which at least one holds strays."""
-        loads = crowded.groupBy("anchor", "label").agg(F.sum("load").alias("load"))
-        layouts = loads.groupBy("anchor").agg(
-            F.max(F.struct("load", "label"))["label"].alias("largest"),
-            self._blocks(F.sum("load") - F.max("load")).alias("stray_blocks"),
-            self._blocks(F.max("load")).alias("main_blocks"),
-        )
-        rows = crowded.join(store(layouts.where("stray_blocks > 0")), "anchor")
-        strays, mains, is_stray = F.col("stray_blocks"), F.col("main_blocks"), F.col("label") != F.col("largest")
-        rows = rows.withColumn("own", F.when(is_stray, _block_of(strays)).otherwise(strays + _block_of(mains)))
-        others = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
-        rows = rows.withColumn("others", F.array_remove(others, F.col("own")))
-        return rows.select("anchor", "node", "label", "own", "others")
-
-    def _links(self, dealt: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The links between labels in every tile. A node's tiles pair its ``own`` block with each of its ``others``."""
-        rows = dealt.join(candidates, "node").withColumn("other", F.explode("others"))
-        tile = F.array("anchor", F.least("own", "other"), F.greatest("own", "other"))
-        tiles = spread(rows.select(tile.alias("tile"), "label", "text"), "tile").groupBy("tile")
-        shingle_words, threshold = self.shingle_words, self.threshold
-        return tiles.applyInArrow(lambda tile: _spanning_links(tile, shingle_words, threshold), "a long, b long")
+
+def _neighborhoods(sketches: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
+    """Each ``anchor`` with every ``node`` of its buckets, and that node's ``size``."""
+    entries = sketches.join(nodes.drop("digest"), "key").select("node", "size", F.explode("bands").alias("bucket"))
+    shared = store(entries.groupBy("bucket").count().where("count > 1"))
+    mates = entries.join(shared, "bucket").groupBy("node", "size")
+    mates = mates.agg(F.sum("count").alias("mates"), F.collect_set("bucket").alias("buckets"))
+    entries = store(mates).withColumn("bucket", F.explode("buckets"))
+    anchors = store(entries.groupBy("bucket").agg(F.max(F.struct("mates", "node"))["node"].alias("anchor")))
+    return entries.join(anchors, "bucket").select("anchor", "node", "size").distinct()
 
 
 @runs_in_tasks
@@ -149,32 +113,3 @@ def _sketch(batch: pa.RecordBatch, shingle_words: int, bands: int, band_size: in
         hashes.append(band_hashes(signatures(sets, bands * band_size), bands).ravel())
     hashes = pa.FixedSizeListArray.from_arrays(np.concatenate(hashes), bands).cast(pa.list_(pa.int64()))
     return pa.record_batch({"key": batch["key"], "digest": digests, "size": np.concatenate(sizes), "bands": hashes})
-
-
-def _spanning_links(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
-    """One link per label, to the first label that it is connected with in this tile."""
-    labels = tile["label"].to_numpy()
-    linked = (similarities(tile["text"].combine_chunks(), shingle_words) >= threshold) | (labels[:, None] == labels)
-    roots = np.arange(len(labels))
-    while not np.array_equal(lower := np.where(linked, roots, len(roots)).min(axis=1), roots):
-        roots = lower[lower]
-    _, once = np.unique(labels, return_index=True)
-    return pa.table({"a": labels[once], "b": labels[roots[once]]})
-
-
-def _block_of(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("anchor", "node"), blocks)
-
-
-def _own_blocks(members: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Deal each node to one block of its neighborhood, and the anchor to all. Every block is a tile by itself."""
-    blocks = F.coalesce("blocks", F.lit(1))
-    is_anchor = F.col("node") == F.col("anchor")
-    own = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_of(blocks)))
-    rows = members.join(crowds, "anchor", "left").withColumn("own", F.explode(own))
-    return rows.select("anchor", "node", F.col("node").alias("label"), "own", F.array("own").alias("others"))
-
-
-def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """Set ``label`` to the node's component, or to the node itself if it has no link."""
-    return nodes.join(components, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")

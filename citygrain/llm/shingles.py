@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from citygrain.llm.batches import GOLDEN, expand, offsets_of, slices, token_hashes
+from citygrain.llm.batches import GOLDEN, expand, offsets_of, scramble, slices, token_hashes
 from citygrain.llm.columns import WHITE_SPACE
 from citygrain.runtime import runs_in_tasks
 
@@ -56,21 +56,29 @@ def weighted_shingles(texts: pa.LargeStringArray, size: int) -> WeightedSets:
     return WeightedSets(len(texts), owners[firsts[:-1]], shingles[firsts[:-1]], np.diff(firsts))
 
 
-def similarities(texts: pa.Array, shingle_words: int) -> np.ndarray:
-    """The matrix of exact weighted Jaccard similarities of a few texts.
+def occurrences(texts: pa.Array, shingle_words: int) -> pa.ListArray:
+    """For each text, a long for the first, the second, ... occurrence of each of its shingles.
 
-    The first, second, ... occurrence of a shingle are columns of a 0/1 matrix, whose product with itself sums the
-    smaller weights. Columns that only one text has cannot contribute and are left out.
+    The plain Jaccard similarity of these sets is the weighted one of the shingles.
     """
-    owners, units, done = [], [], 0
+    sizes, units = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for run in slices(texts, _SLICE_BYTES):
         sets = weighted_shingles(run, shingle_words)
         entry, occurrence = expand(sets.weights)
-        owners.append(done + sets.owners[entry])
-        units.append(sets.elements[entry] + occurrence.view(np.uint64) * GOLDEN)
-        done += len(run)
-    owners, units = np.concatenate(owners), np.concatenate(units)
-    sizes = np.bincount(owners, minlength=done)
+        sizes.append(sets.totals().astype(np.int64))
+        units.append(scramble(sets.elements)[entry] + occurrence.view(np.uint64))
+    return pa.ListArray.from_arrays(offsets_of(np.concatenate(sizes)), np.concatenate(units).view(np.int64))
+
+
+def similarities(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """The matrix of exact weighted Jaccard similarities of a few texts.
+
+    The occurrences are the columns of a 0/1 matrix, whose product with itself counts those that two texts share.
+    Columns that only one text has cannot contribute and are left out.
+    """
+    held, count = occurrences(texts, shingle_words), len(texts)
+    sizes, units = np.diff(held.offsets.to_numpy()), held.values.to_numpy()
+    owners = np.repeat(np.arange(count), sizes)
 
     order = np.argsort(units)
     repeats = np.zeros(len(units) + 1, bool)
@@ -78,10 +86,10 @@ def similarities(texts: pa.Array, shingle_words: int) -> np.ndarray:
     shared = repeats[:-1] | repeats[1:]
     owners, columns = owners[order[shared]], np.cumsum(~repeats[:-1][shared]) - 1
 
-    common, width = np.zeros((done, done)), max(1, _MATRIX_CELLS // done)
+    common, width = np.zeros((count, count)), max(1, _MATRIX_CELLS // count)
     for first in range(0, columns.max(initial=-1) + 1, width):
         start, end = np.searchsorted(columns, [first, first + width])
-        incidence = np.zeros((columns[end - 1] - first + 1, done), np.float32)
+        incidence = np.zeros((columns[end - 1] - first + 1, count), np.float32)
         incidence[columns[start:end] - first, owners[start:end]] = 1
         common += incidence.T @ incidence
     np.fill_diagonal(common, sizes)

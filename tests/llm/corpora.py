@@ -1,19 +1,29 @@
-"""Small corpora for the tests. All texts are made up."""
+"""Small corpora and shared checks for the tests. All texts are made up."""
 
 from __future__ import annotations
 
+import os
 import random
+from collections import defaultdict
 from collections.abc import Iterable
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from citygrain.llm.queries import PACKING_VOCABULARY
+from citygrain.llm.tokenizing import vocabulary_path
 from tests.support import table
 
+needs_vocabularies = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+
 SYLLABLES = {
     "de": ("sch", "ung", "keit", "ver", "ü", "ein", "lich", "zu"),
     "en": ("th", "ing", "er", "wh", "ly", "an", "ou", "ed"),
@@ -29,6 +39,14 @@ def prose(seed: int, words: int, lang: str = "en") -> str:
     return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(2, 4))) for _ in range(words))
 
 
+def edited(text: str, edits: int, draw: random.Random) -> str:
+    """A made-up near copy, with some words deliberately replaced."""
+    words = text.split()
+    for at in draw.sample(range(len(words)), edits):
+        words[at] = f"typo{draw.getrandbits(30)}"
+    return " ".join(words)
+
+
 def odd_texts() -> list[str | None]:
     return [None, "", " \n\t ", "x", "42 ?!", "naïve 中文 \N{GRINNING FACE}\x00", "a" * 5000, prose(-1, 30_000)]
 
@@ -54,3 +72,23 @@ def defined_by(statement: str, **tables: pa.Table) -> pa.Table:
         for name, content in tables.items():
             connection.register(name, content)
         return connection.sql(statement).to_arrow_table()
+
+
+def expected_pieces(records: list[tuple], capacity: int) -> list[tuple]:
+    tokenizer, pieces = Tokenizer.from_file(vocabulary_path(PACKING_VOCABULARY)), []
+    for doc_id, text in records:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        for piece, (start, end) in enumerate(pairwise([0, *range(len(ids), 0, -capacity)[::-1]])):
+            pieces.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
+    return pieces
+
+
+def assert_gapless(placed: list[tuple], capacity: int) -> int:
+    """``placed`` holds sequence, offset and length. Returns the number of sequences."""
+    sequences = defaultdict(list)
+    for sequence, offset, length in sorted(placed):
+        sequences[sequence].append((offset, length))
+    for offsets, lengths in (zip(*slots) for slots in sequences.values()):
+        assert offsets == (0, *accumulate(lengths[:-1])) and sum(lengths) <= capacity
+    assert sorted(sequences) == list(range(len(sequences)))
+    return len(sequences)

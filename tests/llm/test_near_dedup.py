@@ -10,17 +10,20 @@ import pytest
 
 from citygrain.llm.darts import signatures
 from citygrain.llm.near_dedup import NearDuplicates
+from citygrain.llm.near_links import Linker
 from citygrain.llm.queries import near_duplicate_classes
 from citygrain.llm.shingles import WeightedSets, similarities
+from citygrain.runtime import materialize
 from tests.llm.corpora import (
     assert_clashing_columns_intact,
     documents,
+    edited,
     odd_texts,
     prose,
     stored,
     with_clashing_columns,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, table
 
 
 def shingles(text: str | None) -> Counter:
@@ -47,14 +50,6 @@ def brute_force(records: list[tuple]) -> list[tuple]:
     return [(doc_id, min(members), len(members)) for doc_id, members in classes.items()]
 
 
-def edited(text: str, edits: int, draw: random.Random) -> str:
-    """A made-up near copy, with some words deliberately replaced."""
-    words = text.split()
-    for at in draw.sample(range(len(words)), edits):
-        words[at] = f"typo{draw.getrandbits(30)}"
-    return " ".join(words)
-
-
 @pytest.mark.parametrize("scale", [0.01, 1, 500])
 def test_signatures_agree_as_often_as_the_weighted_sets_overlap(scale):
     weights = np.random.default_rng(0).exponential(scale, (2, 60))
@@ -84,6 +79,17 @@ def test_no_link_is_lost_when_neighborhoods_are_cut_into_blocks(spark):
     assert_rows(NearDuplicates(block_texts=8).classes(documents(spark, records)), brute_force(records))
 
 
+def test_texts_that_merely_share_a_passage_are_not_compared_further(spark):
+    passage = prose(0, 100)
+    texts = [f"{passage} {prose(seed, 15)}" for seed in range(1, 30)]
+    texts += [f"{texts[0]} more", f"{texts[1]} more"]
+    labels = [*range(29), 0, 30]
+    members = [(0, node, shingles(text).total(), labels[node]) for node, text in enumerate(texts)]
+    linker = Linker(table(spark, "node long, text string", enumerate(texts)), materialize, 0.8, 5, 8, 1 << 19)
+    promising = linker.promising(table(spark, "anchor long, node long, size long, label long", members))
+    assert_rows(promising.select("node"), [(1,), (30,)])
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     *short, long = odd_texts()
     kept = [(0, None), *enumerate(short[3:], 3), (8, long), (9, "twice"), (9, "same id"), (None, "no id")]

@@ -2,13 +2,11 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter, defaultdict
-from itertools import accumulate, pairwise
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from citygrain.llm.bin_plan import plan_bins
 from citygrain.llm.packing import assemble_sequences, cut_pieces, pack
@@ -16,7 +14,10 @@ from citygrain.llm.queries import PACKING_VOCABULARY, packed_pieces
 from citygrain.llm.tokenizing import vocabulary_path
 from tests.llm.corpora import (
     assert_clashing_columns_intact,
+    assert_gapless,
     documents,
+    expected_pieces,
+    needs_vocabularies,
     odd_texts,
     prose,
     stored,
@@ -24,6 +25,8 @@ from tests.llm.corpora import (
 )
 from tests.support import assert_rows, rows, table
 
+pytestmark = needs_vocabularies
+
 
 def packed_one_by_one(lengths: list[int], capacity: int) -> list[list[int]]:
     large, bins = sorted(length for length in lengths if 3 * length > capacity), []
@@ -42,26 +45,6 @@ def packed_one_by_one(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def expected_pieces(records: list[tuple], capacity: int) -> list[tuple]:
-    tokenizer, pieces = Tokenizer.from_file(vocabulary_path(PACKING_VOCABULARY)), []
-    for doc_id, text in records:
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        for piece, (start, end) in enumerate(pairwise([0, *range(len(ids), 0, -capacity)[::-1]])):
-            pieces.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
-    return pieces
-
-
-def assert_gapless(placed: list[tuple], capacity: int) -> int:
-    """``placed`` holds sequence, offset and length. Returns the number of sequences."""
-    sequences = defaultdict(list)
-    for sequence, offset, length in sorted(placed):
-        sequences[sequence].append((offset, length))
-    for offsets, lengths in (zip(*slots) for slots in sequences.values()):
-        assert offsets == (0, *accumulate(lengths[:-1])) and sum(lengths) <= capacity
-    assert sorted(sequences) == list(range(len(sequences)))
-    return len(sequences)
-
-
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 12)))
 def test_the_plan_for_a_histogram_is_that_for_single_items(histogram):

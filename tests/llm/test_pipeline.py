@@ -9,15 +9,19 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import (
     assert_clashing_columns_intact,
+    assert_gapless,
     documents,
+    edited,
+    expected_pieces,
+    needs_vocabularies,
     odd_texts,
     prose,
     with_clashing_columns,
 )
-from tests.llm.test_near_dedup import edited
-from tests.llm.test_packing import assert_gapless, expected_pieces
 from tests.support import arrow_table, assert_rows, rows
 
+pytestmark = needs_vocabularies
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 

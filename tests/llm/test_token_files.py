@@ -16,9 +16,11 @@ from citygrain.llm.elias_fano import EliasFano, encode_ascending
 from citygrain.llm.queries import PACKING_VOCABULARY, STORAGE_VOCABULARY, stored_tokens
 from citygrain.llm.token_files import TokenShard, read_token_files, write_token_files
 from citygrain.llm.tokenizing import Encoder, vocabulary_path
-from tests.llm.corpora import documents, odd_texts, stored, with_clashing_columns
+from tests.llm.corpora import documents, needs_vocabularies, odd_texts, stored, with_clashing_columns
 from tests.support import assert_rows
 
+pytestmark = needs_vocabularies
+
 FRAGMENTS = [
     *["the", "Word", "'s", "'ll", "İ", "ß", "ΟΔΟΣ", "é", "e\N{COMBINING ACUTE ACCENT}", "中", "7", "<|endoftext|>"],
     *" \n\t\r.,!'\x00\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{GRINNING FACE}",
