@@ -26,8 +26,8 @@ from citygrain.llm.batches import slices, utf8
 from citygrain.runtime import runs_in_tasks
 from citygrain.sources import filesystem
 
-_SLICE_BYTES = 4 << 20
-_CACHE_BYTES = 48 << 20
+_SLICE_BYTES = 2 << 20
+_CACHE_BYTES = 24 << 20
 
 # The code points of the Latin, Greek and Cyrillic alphabets.
 _ALPHABETS = range(0x530)
@@ -128,6 +128,8 @@ class Encoder:
             ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
             yield slice(first, first + len(run)), ids, offsets + np.arange(len(offsets))
             first += len(run)
+            # Arrow would keep the freed buffers, of ever different sizes, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     def _text_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
