@@ -94,7 +94,8 @@ def _publish_facts(masked: DataFrame, path: str, mode: str, year: int, allow_mis
     facts = groups.where(F.isnotnull("date")).drop("months")
 
     def check_table() -> None:
-        arrived = [label for number, label in enumerate(months_of(year), 1) if audit.get["months"] >> number & 1]
+        seen = audit.get["months"]
+        arrived = [label for number, label in enumerate(months_of(year), 1) if seen >> number & 1]
         check_months(mode, year, arrived, allow_missing)
 
     if from_table and not allow_missing:
@@ -104,9 +105,10 @@ def _publish_facts(masked: DataFrame, path: str, mode: str, year: int, allow_mis
     output = publish(facts.sortWithinPartitions(*ZONE_DATE), path)
     if from_table and allow_missing:
         check_table()
-    if audit.get["rows_before"] and not audit.get["rows_after"]:
+    report = {name: value for name, value in audit.get.items() if name != "months"}
+    if report["rows_before"] and not report["rows_after"]:
         log.warning("None of the %s trips counts; are the year and the time format right?", mode)
-    return output.reporting({name: value for name, value in audit.get.items() if name != "months"})
+    return output.reporting(report)
 
 
 def quarantine_trips(trips: DataFrame, path: str, year: int = YEAR) -> Output:

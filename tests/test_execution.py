@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from citygrain.analysis.joinability import joinability_by_grain
 from citygrain.jobs import output
 from citygrain.jobs.facts import build_clean_facts
 from citygrain.jobs.features import poi_zone_features
@@ -61,6 +62,12 @@ def test_the_facts_job_reads_its_table_once(spark, data_dir, tmp_path, written_p
     assert report["rows_before"] <= moved["read"] <= report["rows_before"] + first_batch
 
 
+def test_all_grains_are_counted_from_one_scan_of_the_trips(spark, data_dir):
+    with moved_rows(spark) as moved:
+        joinability_by_grain(spark, data_dir).collect()
+    assert 0 < moved["read"] <= load_trips(spark, data_dir).count()
+
+
 def test_the_feature_report_is_taken_after_the_last_shuffle(spark, data_dir, written_plans):
     poi_zone_features(spark, data_dir)
     last_stage, earlier_stages = written_plans[0].split("Exchange", 1)
