@@ -65,7 +65,8 @@ def test_the_facts_job_reads_its_table_once(spark, data_dir, tmp_path, written_p
 def test_all_grains_are_counted_from_one_scan_of_the_trips(spark, data_dir):
     with moved_rows(spark) as moved:
         joinability_by_grain(spark, data_dir).collect()
-    assert 0 < moved["read"] <= load_trips(spark, data_dir).count()
+    # The constant list of grains is read as one more row.
+    assert 0 < moved["read"] <= load_trips(spark, data_dir).count() + 1
 
 
 def test_the_feature_report_is_taken_after_the_last_shuffle(spark, data_dir, written_plans):
