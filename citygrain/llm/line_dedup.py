@@ -1,19 +1,27 @@
 """Remove runs of lines that repeat anywhere in the corpus, by content-defined chunking.
 
-A rolling hash runs over the hashes of a text's lines, and the text is cut wherever that hash has a local minimum.
-A cut depends only on the few lines around it, so a passage is cut the same way wherever it stands, except at its
-edges. Chunks have three lines on average and at least two, unless the whole text is one line.
+A rolling hash runs over the hashes of a text's lines and chooses two kinds of boundaries, neither of which moves
+when a passage is shifted:
+
+1. A *stretch* lasts as long as the hash of each two adjacent lines recurs in the corpus, as in frequency-based
+   chunking (Lu, Jin and Du, 2010). That frees a passage from its surroundings, even if it has only two lines.
+2. A stretch is cut into *chunks* wherever the hash has a local minimum, so that stretches which overlap only in part
+   still have chunks in common. Chunks have three lines on average and at least two.
+
+Hashes only cut. A chunk is removed if its bytes equal those of an earlier one.
 """
 
 from __future__ import annotations
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citygrain.llm.columns import WORD, document_key, let, with_results
+from citygrain.llm.columns import WORD, document_key, let, scan, with_results
 from citygrain.operators.columns import with_computed
+from citygrain.runtime import Store, materialize, workspace
 
 WINDOW_LINES = 2
 
@@ -21,13 +29,13 @@ WINDOW_LINES = 2
 def line_chunks(text: Column, window: int = WINDOW_LINES) -> Column:
     """The text as an array of chunks, each an array of lines. Joined by line feeds they give the text again."""
 
-    def between(lines: Column, cuts: Column) -> Column:
+    def cut_at(lines: Column, cuts: Column) -> Column:
         ends = F.slice(cuts, 2, F.size(cuts) - 1)
-        return F.transform(ends, lambda end, i: F.slice(lines, cuts[i] + 1, end - cuts[i]))
+        return F.transform(ends, lambda end, i: _between(lines, cuts[i], end))
 
     def chunks(lines: Column) -> Column:
         rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling(hashes, window))
-        return let(let(rolling, _cuts), lambda cuts: between(lines, cuts))
+        return let(let(rolling, _cuts), lambda cuts: cut_at(lines, cuts))
 
     return let(F.split(text, "\n"), chunks)
 
@@ -62,17 +70,21 @@ def remove_repeated_chunks(documents: DataFrame, window: int = WINDOW_LINES) ->
     Of the multi-line chunks that are the same byte for byte, in one document or in several, only the first by
     ``doc_id`` and position stays. So no content leaves the corpus, and a later copy of a text becomes empty.
 
-    Odd input: null, empty and one-line texts and blank chunks stay as they are. Rows with the same id and text are
-    one document and get the same result. A null ``doc_id`` comes last. An empty table gives no rows. Other columns
-    pass through, unless they have the name of a count, which replaces them.
+    Odd input: null, empty and one-line texts, blank chunks and a single line among blank ones stay as they are. Rows
+    with the same id and text are one document and get the same result. A null ``doc_id`` comes last. An empty table
+    gives no rows. Other columns pass through, unless they have the name of a count, which replaces them.
     """
     text = F.coalesce("text", F.lit(""))
     keyed = documents.select(document_key().alias("key"), "text", _other_columns())
-    chunks = keyed.select("key", F.posexplode(line_chunks(text, window)).alias("position", "lines"))
-    rows = keyed.join(_surviving_positions(chunks), "key", "left")
-
-    positions = F.coalesce("positions", F.array().cast("array<int>"))
-    lines = let(line_chunks(text, window), lambda parts: F.flatten(F.transform(positions, lambda at: parts[at])))
+    with workspace() as store:
+        stretches = store(_stretches(keyed, store))
+        firsts = _first_occurrences(_chunks(keyed.join(stretches, "key"), window))
+        # Removal starts and stops at the ends of a stretch, and pauses between the ends of a chunk that stays.
+        turns = stretches.select("key", F.flatten("stretches").alias("ends")).union(firsts).groupBy("key")
+        turns = materialize(turns.agg(F.sort_array(F.flatten(F.collect_list("ends"))).alias("turns")))
+    rows = keyed.join(turns, "key", "left")
+
+    lines = let(F.split(text, "\n"), lambda own: F.coalesce(_kept(own, F.col("turns")), own))
     n_lines = F.regexp_count(text, F.lit("\n")) + 1
     results = {
         "text": F.when(F.col("text").isNotNull(), F.array_join("lines", "\n")),
@@ -93,14 +105,66 @@ def _other_columns() -> Column:
     return F.struct("*").dropFields("text").alias("row")
 
 
-def _surviving_positions(chunks: DataFrame) -> DataFrame:
-    """For each document, the ascending ``positions`` of its chunks that stay.
+def _between(lines: Column, start: Column, end: Column) -> Column:
+    return F.slice(lines, start + 1, end - start)
+
+
+def _stretches(texts: DataFrame, store: Store) -> DataFrame:
+    """For each ``key`` that has any, its ``stretches``: the numbers of lines before the start and the end of each.
+
+    Only hashes are shuffled. The recurring ones are stored, so that adaptive execution can split a hot one in the join.
+    """
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    pairs = texts.select("key", F.posexplode_outer(let(hashes, lambda own: _rolling(own, 2))).alias("line", "pair"))
+    pairs, place = pairs.where("line > 0"), F.xxhash64("key", "line")
+    recurring = store(pairs.groupBy("pair").agg((F.min(place) != F.max(place)).alias("recurs")).where("recurs"))
+    found = pairs.join(recurring, "pair", "left_semi").groupBy("key")
+    found = found.agg(F.sort_array(F.collect_set("line")).alias("lines"))
+
+    def without_neighbor(step: int) -> Column:
+        return F.filter("lines", lambda line, i: ~F.get("lines", i + step).eqNullSafe(line + step))
+
+    stretches = F.zip_with(without_neighbor(-1), without_neighbor(1), lambda first, last: F.array(first - 1, last + 1))
+    return found.select("key", stretches.alias("stretches"))
+
+
+def _chunks(texts: DataFrame, window: int) -> DataFrame:
+    """Every chunk of the ``stretches``: its ``body``, its ``ends`` in the text and whether it is ``protected``."""
+
+    def passage(lines: Column, ends: Column) -> Column:
+        own = _between(lines, ends[0], ends[1])
+        lone = F.size(F.filter(own, lambda line: line.rlike(WORD))) < 2
+        return F.struct(ends[0].alias("start"), F.array_join(own, "\n").alias("passage"), lone.alias("lone"))
+
+    def chunk(lines: Column, through: Column) -> Column:
+        end = F.col("start") + through
+        return F.struct(F.array_join(lines, "\n").alias("body"), F.array(end - F.size(lines), end).alias("ends"))
+
+    def located(chunks: Column) -> Column:
+        return F.zip_with(chunks, scan(F.transform(chunks, F.size), operator.add), chunk)
+
+    passages = let(F.split("text", "\n"), lambda lines: F.transform("stretches", lambda ends: passage(lines, ends)))
+    rows = texts.select("key", F.inline(passages))
+    rows = rows.select("key", "lone", F.inline(let(line_chunks(F.col("passage"), window), located)))
+    return rows.select("key", "body", "ends", (F.col("lone") | ~F.col("body").rlike(WORD)).alias("protected"))
+
+
+def _first_occurrences(chunks: DataFrame) -> DataFrame:
+    """The ``key`` and ``ends`` of the chunks that stay.
 
     Chunks are grouped by a fingerprint, which sorts quickly, and by their bytes, which decide. Every task passes on
     only its first occurrence of a chunk and nothing is joined back to the others, so a common chunk is no hot key.
     """
-    chunks = chunks.withColumns({"body": F.array_join("lines", "\n"), "place": F.struct("key", "position")})
-    protected = (F.size("lines") < 2) | ~F.col("body").rlike(WORD)
-    firsts = chunks.groupBy(F.xxhash64("body"), "body", F.when(protected, F.col("place")))
-    firsts = firsts.agg(F.min("place").alias("first")).select("first.*")
-    return firsts.groupBy("key").agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    place = F.struct("key", "ends")
+    equal = chunks.groupBy(F.xxhash64("body"), "body", F.when(F.col("protected"), place))
+    return equal.agg(F.min(place).alias("first")).select("first.*")
+
+
+def _kept(lines: Column, turns: Column) -> Column:
+    """The lines before the first turn, between the second and the third, and so on. Null without turns."""
+
+    def alternate(edges: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(edges) - 2, F.lit(2))
+        return F.flatten(F.transform(starts, lambda i: _between(lines, edges[i], edges[i + 1])))
+
+    return F.when(turns.isNotNull(), let(F.concat(F.array(F.lit(0)), turns, F.array(F.size(lines))), alternate))

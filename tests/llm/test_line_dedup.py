@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 from citygrain.llm.line_dedup import line_chunks, remove_repeated_chunks, without_repeated_chunks
 from citygrain.llm.queries import texts_without_repeats
@@ -19,16 +21,36 @@ def lines(first: int, count: int) -> list[str]:
     return [prose(seed, 5) for seed in range(first, first + count)]
 
 
+def runs_of(texts: list[str]) -> list[list[str]]:
+    """Each text cut between all two lines that follow each other nowhere else."""
+    counts = Counter(pair for text in texts for pair in pairwise(text.split("\n")))
+    results = []
+    for text in texts:
+        runs = [text.split("\n")[:1]]
+        for pair in pairwise(text.split("\n")):
+            if counts[pair] == 1:
+                runs.append([])
+            runs[-1].append(pair[1])
+        results.append(["\n".join(run) for run in runs])
+    return results
+
+
 def brute_force(spark, records: list[tuple]) -> list[tuple]:
     """Read the corpus in order and skip every multi-line chunk that has been seen."""
+    runs = runs_of([text or "" for _, text in records])
+    stretches = sorted({run for own in runs for run in own if sum(bool(line.strip()) for line in run.split("\n")) > 1})
+    chunks = dict(zip(stretches, evaluate(spark, line_chunks, stretches)))
     seen, results = set(), []
-    for (doc_id, text), chunks in zip(records, evaluate(spark, line_chunks, [text or "" for _, text in records])):
+    for (doc_id, text), own in zip(records, runs):
         kept = []
-        for chunk in map(tuple, chunks):
-            if len(chunk) < 2 or not "".join(chunk).strip() or chunk not in seen:
-                kept += chunk
-            seen.add(chunk)
-        total = sum(map(len, chunks))
+        for run in own:
+            if run not in chunks:
+                kept += run.split("\n")
+            for chunk in map(tuple, chunks.get(run, ())):
+                if not "".join(chunk).strip() or chunk not in seen:
+                    kept += chunk
+                seen.add(chunk)
+        total = (text or "").count("\n") + 1
         results.append((doc_id, text and "\n".join(kept), total if text else 0, total - len(kept)))
     return results
 
@@ -52,6 +74,19 @@ def test_only_the_first_of_equal_chunks_stays(spark):
     assert_rows(remove_repeated_chunks(documents(spark, records[::-1])), expected)
 
 
+def test_a_passage_of_any_length_goes_whole_and_single_lines_stay(spark):
+    passages = [lines(100 * size, size) for size in (2, 3, 4, 17)] + [["alone"], ["", "Heading", ""]]
+    records, expected = [], []
+    for number, passage in enumerate(passages):
+        for copy in range(9):
+            doc_id = len(records)
+            before, after = lines(10_000 + 10 * doc_id, copy % 3), lines(10_005 + 10 * doc_id, copy // 3)
+            stays = copy == 0 or number >= 4
+            records.append((doc_id, "\n".join(before + passage + after)))
+            expected.append((doc_id, "\n".join(before + passage * stays + after)))
+    assert_rows(remove_repeated_chunks(documents(spark, records)).select("doc_id", "text"), expected)
+
+
 def test_odd_rows(spark):
     text = "\n".join(lines(0, 7))
     untouched = [*enumerate(odd_texts() * 2), (50, text), (50, text), (50, "same id\nother text")]
