@@ -54,12 +54,18 @@ def _rolling(hashes: Column, window: int) -> Column:
 
 
 def _cuts(rolling: Column) -> Column:
-    """The numbers of lines before each cut, from 0 to all. No cut leaves the first or the last line alone."""
+    """The numbers of lines before each cut, from 0 to all. No cut leaves a line alone.
+
+    Where one line is repeated in a row, the hash is flat and has no minimum. Such a run is cut into pairs.
+    """
     count = F.size(rolling)
 
     def is_cut(before: Column) -> Column:
-        lowest = F.get(rolling, before - 1) < F.least(F.get(rolling, before - 2), F.get(rolling, before))
-        return (before == 0) | (before == count) | (before.between(2, count - 2) & lowest)
+        previous, own, following = (F.get(rolling, before + step) for step in (-2, -1, 0))
+        lowest = own < F.least(previous, following)
+        # The first line's hash has a short window, so it differs even in such a run.
+        flat = ((own == previous) | (before == 2)) & (own == following) & (before % 2 == 0)
+        return (before == 0) | (before == count) | (before.between(2, count - 2) & (lowest | flat))
 
     return F.filter(F.sequence(F.lit(0), count), is_cut)
 

@@ -87,6 +87,11 @@ def test_a_passage_of_any_length_goes_whole_and_single_lines_stay(spark):
     assert_rows(remove_repeated_chunks(documents(spark, records)).select("doc_id", "text"), expected)
 
 
+def test_a_line_repeated_in_a_row_shrinks_to_one_chunk(spark):
+    text = "\n".join(["first", *["again"] * 1000, "last"])
+    assert_rows(remove_repeated_chunks(documents(spark, [(1, text)])), [(1, "first\nagain\nagain\nlast", 1002, 998)])
+
+
 def test_odd_rows(spark):
     text = "\n".join(lines(0, 7))
     untouched = [*enumerate(odd_texts() * 2), (50, text), (50, text), (50, "same id\nother text")]
