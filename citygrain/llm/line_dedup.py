@@ -81,14 +81,18 @@ def remove_repeated_chunks(documents: DataFrame, window: int = WINDOW_LINES) ->
     gives no rows. Other columns pass through, unless they have the name of a count, which replaces them.
     """
     text = F.coalesce("text", F.lit(""))
-    keyed = documents.select(document_key().alias("key"), "text", _other_columns())
+    keyed = documents.select(document_key().alias("key"), "text", _other_columns().alias("others"))
     with workspace() as store:
-        stretches = store(_stretches(keyed, store))
-        firsts = _first_occurrences(_chunks(keyed.join(stretches, "key"), window))
-        # Removal starts and stops at the ends of a stretch, and pauses between the ends of a chunk that stays.
-        turns = stretches.select("key", F.flatten("stretches").alias("ends")).union(firsts).groupBy("key")
-        turns = materialize(turns.agg(F.sort_array(F.flatten(F.collect_list("ends"))).alias("turns")))
-    rows = keyed.join(turns, "key", "left")
+        stretches = materialize(_stretches(keyed, store))
+
+    def joined(decisions: DataFrame, how: str, **computed: Column) -> DataFrame:
+        """Both joins keep whole rows, so they share one shuffle of the corpus. ``decisions`` grow with it too."""
+        return with_computed(keyed.join(decisions.hint("merge"), "key", how), row=F.col("others"), **computed)
+
+    firsts = _first_occurrences(_chunks(joined(stretches, "inner", lines=F.split(text, "\n")), window))
+    # Removal starts and stops at the ends of a stretch, and pauses between the ends of a chunk that stays.
+    turns = stretches.select("key", F.flatten("stretches").alias("ends")).union(firsts).groupBy("key")
+    turns = turns.agg(F.sort_array(F.flatten(F.collect_list("ends"))).alias("turns"))
 
     lines = let(F.split(text, "\n"), lambda own: F.coalesce(_kept(own, F.col("turns")), own))
     n_lines = F.regexp_count(text, F.lit("\n")) + 1
@@ -97,7 +101,7 @@ def remove_repeated_chunks(documents: DataFrame, window: int = WINDOW_LINES) ->
         "n_lines": F.when(text == "", 0).otherwise(F.col("n_lines")),
         "removed_lines": F.col("n_lines") - F.size("lines"),
     }
-    return with_results(with_computed(rows, lines=lines, n_lines=n_lines), documents.columns, results)
+    return with_results(joined(turns, "left", lines=lines, n_lines=n_lines), documents.columns, results)
 
 
 def without_repeated_chunks(documents: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
@@ -124,7 +128,7 @@ def _stretches(texts: DataFrame, store: Store) -> DataFrame:
     pairs = texts.select("key", F.posexplode_outer(let(hashes, lambda own: _rolling(own, 2))).alias("line", "pair"))
     pairs, place = pairs.where("line > 0"), F.xxhash64("key", "line")
     recurring = store(pairs.groupBy("pair").agg((F.min(place) != F.max(place)).alias("recurs")).where("recurs"))
-    found = pairs.join(recurring, "pair", "left_semi").groupBy("key")
+    found = pairs.join(recurring.hint("merge"), "pair", "left_semi").groupBy("key")
     found = found.agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
     def without_neighbor(step: int) -> Column:
@@ -135,10 +139,10 @@ def _stretches(texts: DataFrame, store: Store) -> DataFrame:
 
 
 def _chunks(texts: DataFrame, window: int) -> DataFrame:
-    """Every chunk of the ``stretches``: its ``body``, its ``ends`` in the text and whether it is ``protected``."""
+    """Every chunk of the ``stretches``: its ``body``, its ``ends`` in ``lines`` and whether it is ``protected``."""
 
-    def passage(lines: Column, ends: Column) -> Column:
-        own = _between(lines, ends[0], ends[1])
+    def passage(ends: Column) -> Column:
+        own = _between(F.col("lines"), ends[0], ends[1])
         lone = F.size(F.filter(own, lambda line: line.rlike(WORD))) < 2
         return F.struct(ends[0].alias("start"), F.array_join(own, "\n").alias("passage"), lone.alias("lone"))
 
@@ -149,8 +153,7 @@ def _chunks(texts: DataFrame, window: int) -> DataFrame:
     def located(chunks: Column) -> Column:
         return F.zip_with(chunks, scan(F.transform(chunks, F.size), operator.add), chunk)
 
-    passages = let(F.split("text", "\n"), lambda lines: F.transform("stretches", lambda ends: passage(lines, ends)))
-    rows = texts.select("key", F.inline(passages))
+    rows = texts.select("key", F.inline(F.transform("stretches", passage)))
     rows = rows.select("key", "lone", F.inline(let(line_chunks(F.col("passage"), window), located)))
     return rows.select("key", "body", "ends", (F.col("lone") | ~F.col("body").rlike(WORD)).alias("protected"))
 

@@ -92,6 +92,15 @@ def test_a_line_repeated_in_a_row_shrinks_to_one_chunk(spark):
     assert_rows(remove_repeated_chunks(documents(spark, [(1, text)])), [(1, "first\nagain\nagain\nlast", 1002, 998)])
 
 
+def test_the_texts_are_shuffled_once(spark, tmp_path, capsys):
+    documents(spark, [(doc_id, "\n".join(lines(doc_id, 9))) for doc_id in range(9)]).write.parquet(f"{tmp_path}/docs")
+    kept = without_repeated_chunks(spark.read.parquet(f"{tmp_path}/docs"))
+    kept.collect()
+    kept.explain()
+    final_plan = capsys.readouterr().out.split("Initial Plan")[0].splitlines()
+    assert sum("FileScan" in step and "text#" in step for step in final_plan) == 1
+
+
 def test_odd_rows(spark):
     text = "\n".join(lines(0, 7))
     untouched = [*enumerate(odd_texts() * 2), (50, text), (50, text), (50, "same id\nother text")]
