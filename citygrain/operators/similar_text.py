@@ -1,8 +1,11 @@
 """Find all pairs of texts that are at most two edits apart, without comparing all pairs.
 
-Two such texts become equal when at most two characters are deleted from each (Mor and Fraenkel, 1982). So every text
-is filed under the hashes of its deletion variants, and only texts that share one are compared. A variant keeps all
-characters but two, so names with a long common stem don't meet unless their other characters nearly agree too.
+Two edits leave at least one third of a text untouched (Li, Deng, Wang and Feng, 2011). So texts are filed in a few
+buckets each, by their thirds, and compared where they meet. Pairs that don't match are never shuffled from there.
+
+Names with a common stem crowd into one bucket, which is then split further. Similar texts become equal when at most
+two characters are deleted from each (Mor and Fraenkel, 1982), so only those that share such a variant are compared.
+A variant keeps all characters but two, which tells any stem's names apart; but a name has hundreds of them.
 """
 
 from __future__ import annotations
@@ -20,14 +23,63 @@ MAX_EDITS = 2
 # Variants are made of this many characters from each end of a text. That bounds their number and loses no pair.
 END_CHARS = 32
 
+# In a bucket of more texts than this, comparing them all may cost more than making their variants.
+BUCKET_SIZE = 512
+
 
-def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str], end_chars: int = END_CHARS) -> DataFrame:
+def similar_texts(
+    left: DataFrame, right: DataFrame, block: Sequence[str], end_chars: int = END_CHARS, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """The distinct ``left_text`` and ``right_text`` of each block that are at most two ``edits`` apart.
 
-    Both inputs have the ``block`` columns and ``text``. An edit inserts, deletes or replaces one code point.
+    Both inputs have the ``block`` columns and ``text``, and are read several times. An edit inserts, deletes or
+    replaces one code point. The result depends on neither ``end_chars`` nor ``bucket_size``.
     """
+    spark, block = left.sparkSession, list(block)
+    sides = [_by_possible_thirds(left, block), _by_thirds(right, block)]
+    sizes = sides[0].select("bucket").union(sides[1].select("bucket")).groupBy("bucket").count()
+    crowded = materialize(sizes.where(F.col("count") > bucket_size).select("bucket"))
+
+    left, right = (side.join(crowded, "bucket", "left_anti") for side in sides)
+    left, right = left.withColumnRenamed("text", "left_text"), right.withColumnRenamed("text", "right_text")
+    # Spark would judge by the stored rows, not by the filed ones, whether a side is small enough to broadcast.
+    pairs = left.join(right.hint("merge"), ["bucket", *block]).drop("bucket")
+
+    crowds = [side.join(crowded, "bucket", "left_semi").drop("bucket").distinct() for side in sides]
+    crowds = run_together(spark, [partial(materialize, crowd) for crowd in crowds])
+    pairs = pairs.unionByName(candidate_pairs(*crowds, block, end_chars))
+
     edits = F.levenshtein("left_text", "right_text", MAX_EDITS)
-    return candidate_pairs(left, right, block, end_chars).withColumn("edits", edits).where(F.col("edits") >= 0)
+    return pairs.withColumn("edits", edits).where(F.col("edits") >= 0).distinct()
+
+
+def _by_thirds(texts: DataFrame, block: list[str]) -> DataFrame:
+    """Each text in the ``bucket`` of its first, middle and last third."""
+    return _in_buckets(texts, block, _third(F.length("text")), shifts=[0])
+
+
+def _by_possible_thirds(texts: DataFrame, block: list[str]) -> DataFrame:
+    """Each text in the ``bucket`` of every third that it can have kept of a similar text, whatever that one's length.
+
+    If neither end was kept, each took one edit, so the middle has moved by one character at most.
+    """
+    length = F.length("text")
+    widths = F.sequence(_third(F.greatest(length - MAX_EDITS, F.lit(0))), _third(length + MAX_EDITS))
+    return _in_buckets(texts, block, F.explode(widths), shifts=[-1, 0, 1])
+
+
+def _third(length: Column) -> Column:
+    return F.floor(length / 3).cast("int")
+
+
+def _in_buckets(texts: DataFrame, block: list[str], widths: Column, shifts: Sequence[int]) -> DataFrame:
+    """A row for each end of a text and each shift of its middle, with a hash of that piece and the block."""
+    text, width = F.col("text"), F.col("width")
+    middles = [("middle", F.substring(text, width + 1 + shift, width)) for shift in shifts]
+    pieces = [("first", F.left(text, width)), *middles, ("last", F.right(text, width))]
+    buckets = F.array_distinct(F.array(*[F.xxhash64(*block, F.lit(part), piece) for part, piece in pieces]))
+    sized = texts.select(*block, "text", widths.alias("width"))
+    return sized.select(*block, "text", F.explode(buckets).alias("bucket"))
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, block: Sequence[str], end_chars: int = END_CHARS) -> DataFrame:

@@ -15,7 +15,7 @@ from citygrain.operators.similar_text import candidate_pairs, similar_texts
 from citygrain.operators.spatial_search import lowest_within, nearest
 from citygrain.plans.places import city_listings, load_places, project
 from citygrain.sources.places import load_later_listings
-from tests.support import assert_rows, rows, table
+from tests.support import assert_rows, moved_rows, rows, table
 
 
 def scattered(seed: int, count: int = 240) -> np.ndarray:
@@ -141,6 +141,38 @@ def test_names_with_a_common_stem_are_not_all_compared(spark, count):
     assert count <= candidate_pairs(names, names, ["block"]).count() < 1.5 * count
 
 
+@pytest.mark.parametrize(("end_chars", "bucket_size"), [(3, 0), (32, 0), (32, 100), (32, 10**6)])
+def test_every_two_edits_are_found_however_crowded_the_buckets(spark, end_chars, bucket_size):
+    def mistyped(texts: set[str]) -> set[str]:
+        cuts = [(text[:at], text[at + gone :]) for text in texts for at in range(len(text) + 1) for gone in (0, 1)]
+        return {start + new + end for start, end in cuts for new in ("", "ü")}
+
+    # Made-up texts without a repeated character, and their copies with all possible pairs of typing errors.
+    right = {"abé青\N{TICKET} cdefg"[:length] for length in range(12)}
+    left = mistyped(mistyped(right))
+    pairs = [(1, one, other, edit_distance(one, other)) for one in left for other in right]
+    records = [[(1, text) for text in side] * 2 + [(1, None), (None, "ab")] for side in (left, right)]
+    sides = [table(spark, "block int, text string", side) for side in records]
+    assert_rows(similar_texts(*sides, ["block"], end_chars, bucket_size), [pair for pair in pairs if pair[-1] <= 2])
+
+
+def test_rows_moved_for_a_name_stay_few_as_blocks_fill_up(spark):
+    random = np.random.default_rng(11)
+
+    def moved_per_name(count: int) -> float:
+        # Made-up names, dealt over the same hundred blocks at every size.
+        names = ["".join(random.choice(list("abcdefghij"), length)) for length in random.integers(12, 36, count)]
+        records = list(zip(random.integers(100, size=count).tolist(), names))
+        sides = [table(spark, "block int, text string", records[side::2]) for side in (0, 1)]
+        with moved_rows(spark) as moved:
+            similar_texts(*sides, ["block"]).collect()
+        return (moved["shuffled"] + moved["wrote"]) / count
+
+    sparse, dense = moved_per_name(400), moved_per_name(4000)
+    assert dense < 1.1 * sparse
+    assert dense < 20
+
+
 def test_fuzzy_links_of_the_later_export(spark, tables):
     listings, places = (
         rows(project(side).select("row_no", "feature_name_norm", "x", "y"))
