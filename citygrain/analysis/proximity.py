poi_fuzzy_link: shuffle the names of a small cell once

Symptom: Linking 12 MB of places and listings wrote and read 305 MB of shuffle.
Evidence: similar_texts filed every name under 3 to 12 thirds, however few names its cell held. Counting and joining those 3.8 million rows took 162 MB.
Fix: Blocks of up to 2,048 texts are joined on the block alone, and the thirds are tested in that join. Only crowded blocks are still filed by thirds. The links are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 584 -> 538 s, shuffle 3.55 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.76 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 111 MB; at 6 GB of input CPU 2704 -> 1785 s, shuffle 20.94 -> 7.66 GB, spill 1.81 -> 0.00 GB, read 4.19 -> 5.07 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 910 -> 302 MB; with hot keys, at 1 GB of input CPU 680 -> 562 s, shuffle 3.55 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.76 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 111 MB.

@@ -54,12 +54,13 @@ def link_listings(listings: DataFrame, places: DataFrame, radius: float = SAME_P
     sides = [_points(side, "feature_name_norm").toDF("point_id", "x", "y", "text") for side in (listings, places)]
     listings, places = run_together(listings.sparkSession, [partial(materialize, side) for side in sides])
     x, y, side, has_name = F.col("x"), F.col("y"), 2 * radius, F.col("text") != ""
-    homed = listings.where(has_name).withColumn("home", grid_cell(x, y, side))
-    in_reach = places.where(has_name).withColumn("home", F.explode(cells_around(x, y, radius, side)))
-    spellings = similar_texts(homed, in_reach, ["home"]).withColumnRenamed("left_text", "text")
+    home = ["column", "row"]
+    homed = listings.where(has_name).withColumns({name: grid_cell(x, y, side)[name] for name in home})
+    in_reach = places.where(has_name).select("text", F.inline(cells_around(x, y, radius, side)))
+    spellings = similar_texts(homed, in_reach, home).withColumnRenamed("left_text", "text")
 
     targets = places.toDF("target_id", "x", "y", "right_text")
-    links = lowest_within(homed.join(spellings, ["home", "text"]).drop("home", "text"), targets, radius, ["right_text"])
+    links = lowest_within(homed.join(spellings, [*home, "text"]).drop(*home, "text"), targets, radius, ["right_text"])
     best = keep_first(links.select("point_id", "target_id", "edits"), ["point_id"], ["edits", "target_id"])
     return listings.select("point_id").join(best, "point_id", "left").toDF("csv_row_no", "place_row_no", "name_edits")
 

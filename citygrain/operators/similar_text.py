@@ -1,7 +1,8 @@
 """Find all pairs of texts that are at most two edits apart, without comparing all pairs.
 
-Two edits leave at least one third of a text untouched (Li, Deng, Wang and Feng, 2011). So texts are filed in a few
-buckets each, by their thirds, and compared where they meet. Pairs that don't match are never shuffled from there.
+Two edits leave at least one third of a text untouched (Li, Deng, Wang and Feng, 2011). The texts of a small block are
+shuffled once, and their thirds are looked for in the join. Those of a crowded block are filed in a few buckets each, by
+their thirds, and compared where they meet. Pairs that don't match are never shuffled from there.
 
 Names with a common stem crowd into one bucket, which is then split further. Similar texts become equal when at most
 two characters are deleted from each (Mor and Fraenkel, 1982), so only those that share such a variant are compared.
@@ -16,6 +17,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citygrain.operators.crowds import Crowds
+from citygrain.operators.ranking import top_k
 from citygrain.runtime import materialize, run_together, spread
 
 MAX_EDITS = 2
@@ -26,16 +29,65 @@ END_CHARS = 32
 # In a bucket of more texts than this, comparing them all may cost more than making their variants.
 BUCKET_SIZE = 512
 
+# In a block of more texts than this, going through all pairs may cost more than filing the texts by their thirds.
+BLOCK_SIZE = 2048
+
 
 def similar_texts(
-    left: DataFrame, right: DataFrame, block: Sequence[str], end_chars: int = END_CHARS, bucket_size: int = BUCKET_SIZE
+    left: DataFrame,
+    right: DataFrame,
+    block: Sequence[str],
+    end_chars: int = END_CHARS,
+    bucket_size: int = BUCKET_SIZE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """The distinct ``left_text`` and ``right_text`` of each block that are at most two ``edits`` apart.
 
     Both inputs have the ``block`` columns and ``text``, and are read several times. An edit inserts, deletes or
-    replaces one code point. The result depends on neither ``end_chars`` nor ``bucket_size``.
+    replaces one code point. The result does not depend on ``end_chars``, ``bucket_size`` or ``block_size``.
     """
-    spark, block = left.sparkSession, list(block)
+    block = list(block)
+    crowds = Crowds(left.select(*block).union(right.select(*block)), block, block_size)
+    in_small_blocks = _pairs_by_block(crowds.outside(left), crowds.outside(right), block)
+    in_crowded_blocks = _pairs_by_bucket(crowds.inside(left), crowds.inside(right), block, end_chars, bucket_size)
+    return _matches(in_small_blocks).unionByName(_matches(in_crowded_blocks).distinct())
+
+
+def _matches(pairs: DataFrame) -> DataFrame:
+    edits = F.levenshtein("left_text", "right_text", MAX_EDITS)
+    return pairs.withColumn("edits", edits).where(F.col("edits") >= 0)
+
+
+def _pairs_by_block(left: DataFrame, right: DataFrame, block: list[str]) -> DataFrame:
+    """The distinct pairs of a block of nearly one length whose ``left_text`` holds a third of ``right_text``."""
+    # Unlike ``distinct``, this drops repeats within the sort that the join needs anyway.
+    left, right = (top_k(spread(side, *block), [*block, "text"], ["text"], 1) for side in (left, right))
+    text, length = F.col("text"), F.length("text")
+    width = _third(length)
+    left = left.select(*block, text.alias("left_text"), length.alias("left_length"))
+    right = right.select(
+        *block,
+        text.alias("right_text"),
+        length.alias("right_length"),
+        F.left(text, width).alias("first_third"),
+        F.substring(text, width + 1, width).alias("middle_third"),
+        F.right(text, width).alias("last_third"),
+    )
+    lengths_agree = F.abs(F.col("left_length") - F.col("right_length")) <= MAX_EDITS
+    keeps_a_third = (
+        F.startswith("left_text", "first_third")
+        | F.endswith("left_text", "last_third")
+        | F.contains("left_text", "middle_third")
+    )
+    pairs = left.join(right.hint("merge"), block).where(lengths_agree & keeps_a_third)
+    return pairs.select(*block, "left_text", "right_text")
+
+
+def _pairs_by_bucket(
+    left: DataFrame, right: DataFrame, block: list[str], end_chars: int, bucket_size: int
+) -> DataFrame:
+    """The pairs of a block that share a bucket and, where that is crowded, a variant."""
+    spark = left.sparkSession
     sides = [_by_possible_thirds(left, block), _by_thirds(right, block)]
     sizes = sides[0].select("bucket").union(sides[1].select("bucket")).groupBy("bucket").count()
     crowded = materialize(sizes.where(F.col("count") > bucket_size).select("bucket"))
@@ -47,10 +99,7 @@ def similar_texts(
 
     crowds = [side.join(crowded, "bucket", "left_semi").drop("bucket").distinct() for side in sides]
     crowds = run_together(spark, [partial(materialize, crowd) for crowd in crowds])
-    pairs = pairs.unionByName(candidate_pairs(*crowds, block, end_chars))
-
-    edits = F.levenshtein("left_text", "right_text", MAX_EDITS)
-    return pairs.withColumn("edits", edits).where(F.col("edits") >= 0).distinct()
+    return pairs.unionByName(candidate_pairs(*crowds, block, end_chars))
 
 
 def _by_thirds(texts: DataFrame, block: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from citygrain.analysis.proximity import poi_fuzzy_link
+from citygrain.analysis.proximity import link_listings, poi_fuzzy_link
 from citygrain.operators.clusters import chain_clusters, density_clusters
 from citygrain.operators.components import connected_components
 from citygrain.operators.similar_text import candidate_pairs, similar_texts
@@ -132,6 +132,7 @@ def test_similar_texts(spark, end_chars):
     ]
     sides = [table(spark, "block int, text string", side) for side in (left, right)]
     assert_rows(similar_texts(*sides, ["block"], end_chars), expected)
+    assert_rows(similar_texts(*sides, ["block"], end_chars, block_size=10), expected)
 
 
 @pytest.mark.parametrize("count", [500, 2000])
@@ -141,8 +142,10 @@ def test_names_with_a_common_stem_are_not_all_compared(spark, count):
     assert count <= candidate_pairs(names, names, ["block"]).count() < 1.5 * count
 
 
-@pytest.mark.parametrize(("end_chars", "bucket_size"), [(3, 0), (32, 0), (32, 100), (32, 10**6)])
-def test_every_two_edits_are_found_however_crowded_the_buckets(spark, end_chars, bucket_size):
+@pytest.mark.parametrize(
+    ("end_chars", "bucket_size", "block_size"), [(3, 0, 0), (32, 0, 0), (32, 100, 0), (32, 10**6, 0), (32, 0, 10**6)]
+)
+def test_every_two_edits_are_found_however_crowded_the_buckets(spark, end_chars, bucket_size, block_size):
     def mistyped(texts: set[str]) -> set[str]:
         cuts = [(text[:at], text[at + gone :]) for text in texts for at in range(len(text) + 1) for gone in (0, 1)]
         return {start + new + end for start, end in cuts for new in ("", "ü")}
@@ -153,7 +156,8 @@ def test_every_two_edits_are_found_however_crowded_the_buckets(spark, end_chars,
     pairs = [(1, one, other, edit_distance(one, other)) for one in left for other in right]
     records = [[(1, text) for text in side] * 2 + [(1, None), (None, "ab")] for side in (left, right)]
     sides = [table(spark, "block int, text string", side) for side in records]
-    assert_rows(similar_texts(*sides, ["block"], end_chars, bucket_size), [pair for pair in pairs if pair[-1] <= 2])
+    found = similar_texts(*sides, ["block"], end_chars, bucket_size, block_size)
+    assert_rows(found, [pair for pair in pairs if pair[-1] <= 2])
 
 
 def test_rows_moved_for_a_name_stay_few_as_blocks_fill_up(spark):
@@ -173,6 +177,30 @@ def test_rows_moved_for_a_name_stay_few_as_blocks_fill_up(spark):
     assert dense < 20
 
 
+def test_names_of_small_blocks_are_shuffled_once(spark):
+    random = np.random.default_rng(12)
+    # Made-up names, forty to a block.
+    records = [(number // 40, "".join(random.choice(list("abcdefghij"), 20))) for number in range(4000)]
+    sides = [table(spark, "block int, text string", records[side::2]) for side in (0, 1)]
+    with moved_rows(spark) as moved:
+        similar_texts(*sides, ["block"]).collect()
+    assert moved["shuffled"] < 1.5 * len(records)
+
+
+def test_links_with_missing_values_and_repeated_rows(spark):
+    schema = "row_no long, feature_name_norm string, latitude double, longitude double"
+    here, next_door, elsewhere = (40.75, -73.98), (40.7501, -73.98), (40.76, -73.98)
+    # Made-up places, and listings of them with deliberate typing errors.
+    places = [(1, "old mill", *elsewhere), (2, "old hill", *here), (3, "old mill", *next_door), (4, "", *here)]
+    places += [(5, None, *here), (6, "a", *here), (7, "old mill", None, None)]
+    listings = [(1, "old mill", *here), (2, "od mil", *here), (3, "", *here), (4, None, *here), (5, "bc", *here)]
+    listings += [(6, "old mill", None, None), (7, "old pill", *here), (7, "new pier", *elsewhere)]
+    links = [(1, 3, 0), (2, 3, 2), (3, None, None), (4, None, None), (5, 6, 2), (6, None, None), (7, 2, 1), (7, 2, 1)]
+    assert_rows(link_listings(table(spark, schema, listings * 2), table(spark, schema, places * 2)), links * 2)
+    assert_rows(link_listings(table(spark, schema, listings[:1]), table(spark, schema, [])), [(1, None, None)])
+    assert_rows(link_listings(table(spark, schema, []), table(spark, schema, places)), [])
+
+
 def test_fuzzy_links_of_the_later_export(spark, tables):
     listings, places = (
         rows(project(side).select("row_no", "feature_name_norm", "x", "y"))
