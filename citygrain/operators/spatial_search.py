poi_fuzzy_link: search level by level only in crowded cells

Symptom: Picking the place in reach for names that already match took 81 of the query's 165 MB of shuffle.
Evidence: lowest_within grouped all places by position (9 MB) and counted them on six grids (45 MB), only to find that no cell was crowded. Each listing also went to four cells (12 MB).
Fix: One count on a coarser grid finds the crowded cells. Only their places are grouped and searched level by level; the others are joined directly. The results are unchanged, also those of poi_entity_clusters and attraction_hotspots, which share the search.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 584 -> 538 s, shuffle 3.55 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.76 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 111 MB; at 6 GB of input CPU 2704 -> 1785 s, shuffle 20.94 -> 7.66 GB, spill 1.81 -> 0.00 GB, read 4.19 -> 5.07 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 910 -> 302 MB; with hot keys, at 1 GB of input CPU 680 -> 562 s, shuffle 3.55 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.76 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 111 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygrain.functions.geometry import box_distance, cells_around, distance, grid_cell, make_box, segment_distance
+from citygrain.operators.crowds import Crowds
 from citygrain.runtime import materialize, spread
 
 # The number of targets that a cell of the last level may hold.
@@ -123,15 +124,22 @@ def lowest_within(
     """The points that have a target within ``radius`` and equal in ``by``, with the lowest such ``target_id``.
 
     Both sides have ``x`` and ``y``. Target ids are unique, and so is ``point_id`` among points equal in ``by``.
+    Targets are read several times, so they should be stored. Only crowded cells are searched level by level.
     """
-    tx, ty = F.col("tx"), F.col("ty")
-    sites = targets.groupBy(*by, F.col("x").alias("tx"), F.col("y").alias("ty"))
-    sites = materialize(sites.agg(F.min("target_id").alias("target_id"))).withColumn("box", make_box(tx, ty, tx, ty))
-    grids = _Grids(sites, by, side=2 * radius)
-    probes = points.withColumn("cell", F.explode(cells_around(F.col("x"), F.col("y"), radius, grids.side)))
-
+    x, y, tx, ty = map(F.col, ("x", "y", "tx", "ty"))
+    # A point reaches four cells of twice the radius, but on average only one and a half of the next coarser grid.
+    side = 2 * radius * _FINER
+    probes = materialize(points).withColumn("cell", F.explode(cells_around(x, y, radius, side)))
+    targets = targets.select(*by, "target_id", x.alias("tx"), y.alias("ty"), grid_cell(x, y, side).alias("cell"))
+    crowds = Crowds(targets, [*by, "cell"], leaf_size)
+    in_small_cells = crowds.outside(probes).join(crowds.outside(targets), [*by, "cell"])
+
+    sites = crowds.inside(targets).groupBy(*by, "tx", "ty").agg(F.min("target_id").alias("target_id"))
+    grids = _Grids(materialize(sites).withColumn("box", make_box(tx, ty, tx, ty)), by, side)
     lowest_id = F.col("lowest_id")
     found = F.min(F.when(_to_target() <= radius, lowest_id)).over(Window.partitionBy("point_id", *by))
     promising = (_to_box() <= radius) & (lowest_id <= F.coalesce(found, lowest_id))
-    near = grids.candidates(probes, "target_id", promising, leaf_size).where(_to_target() <= radius)
+    in_crowded_cells = grids.candidates(crowds.inside(probes), "target_id", promising, leaf_size).drop("box")
+
+    near = in_small_cells.unionByName(in_crowded_cells).where(_to_target() <= radius)
     return near.groupBy(*points.columns).agg(F.min("target_id").alias("target_id"))

@@ -82,6 +82,24 @@ def test_lowest_target_within_a_radius(spark, leaf_size):
     assert_rows(found.select("point_id", "target_id"), expected)
 
 
+@pytest.mark.parametrize("leaf_size", [1, 1000])
+def test_lowest_target_with_missing_values_and_repeated_rows(spark, leaf_size):
+    points = [(1, 7, 0.0, 0.0), (2, None, 0.0, 0.0), (3, 7, None, 0.0), (4, 7, 50.0, 0.0), (5, 8, 0.0, 0.0)]
+    targets = [(1, None, 0.0, 0.0), (2, 7, 0.0, None), (3, 7, 6.0, 8.0), (4, 7, 1.0, 1.0), (5, 7, 6.0, 8.0)]
+    points = table(spark, "point_id long, kind int, x double, y double", points * 2)
+    targets = table(spark, "target_id long, kind long, x double, y double", targets * 2)
+    assert_rows(lowest_within(points, targets, 10.0, ["kind"], leaf_size), [(1, 7, 0.0, 0.0, 3)])
+
+
+def test_one_crowd_does_not_send_every_point_down_the_levels(spark):
+    random = np.random.default_rng(13)
+    positions = np.vstack([random.uniform(0, 10**5, (2000, 2)), random.uniform(0, 1, (100, 2))])
+    with moved_rows(spark) as moved:
+        found = lowest_within(as_table(spark, positions), as_table(spark, positions, "target_id"), 10.0).collect()
+    assert len(found) == len(positions)
+    assert moved["shuffled"] < 8 * len(positions)
+
+
 def test_components_of_a_chain_a_hub_and_scraps(spark):
     nodes = np.random.default_rng(6).permutation(1200).tolist()
     chain, star, scraps = nodes[:600], nodes[600:1100], list(zip(nodes[1100::2], nodes[1101::2]))
