attraction_nearest_transit: drop far cells before the shuffle

Symptom: 7 MB of places caused 66 MB of shuffle, 16 times as much as a tenth of the rows did.
Evidence: One crowded cell sent every attraction down all grid levels. On a level too fine to broadcast, a row for each cell visited was shuffled before any was ruled out: 498,190 rows and 15 MB for 28,587 positions.
Fix: nearest first measures the targets in a point's own cell, and that distance filters cells and targets in the joins. So a point can stop at the first cell that is not crowded, as it now does in lowest_within too. poi_nearest_zone stores its points, which nearest now reads in two jobs. The results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 383 -> 349 s, shuffle 0.88 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 169 -> 168 MB; at 6 GB of input CPU 908 -> 763 s, shuffle 7.00 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.71 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 1 GB of input CPU 324 -> 335 s, shuffle 0.88 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 169 -> 168 MB.

@@ -32,7 +32,8 @@ def poi_nearest_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest zone of every place that lies in none, such as one on a pier or in a lake."""
     lost = load_located_places(spark, data_dir, "left").where(F.isnull("taxi_zone_id"))
     borders = zone_edges(load_zones(spark, data_dir).shapes).withColumnRenamed("taxi_zone_id", "target_id")
-    closest = nearest(lost.withColumnRenamed("row_no", "point_id"), borders, TIE_FEET)
+    points = materialize(lost.withColumnRenamed("row_no", "point_id").select("point_id", "x", "y"))
+    closest = nearest(points, borders, TIE_FEET)
     return closest.toDF("row_no", "taxi_zone_id", "distance_feet")
 
 

@@ -23,6 +23,9 @@ class Crowds:
         sizes = rows.groupBy(self._hash.alias("crowd")).count()
         self._hashes = materialize(sizes.where(F.col("count") > size).select("crowd"))
 
+    def is_empty(self) -> bool:
+        return self._hashes.isEmpty()
+
     def inside(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` whose key is crowded."""
         return table.join(self._hashes, self._hash == self._hashes["crowd"], "left_semi")

@@ -1,30 +1,34 @@
 """Exact searches around points, in work that grows with the number of points and not with the number of pairs.
 
-Targets are summarized on grids that get four times finer per level, down to a level on which no cell is crowded.
-Each point walks down these levels by equi-joins, following only the cells that can still hold its answer, and is
-compared with single targets only on the last level. Sparse data needs no levels at all.
+Targets are summarized on grids that get four times finer per level, for as long as a cell is crowded. Each point
+walks down these levels by equi-joins, following only the cells that can still hold its answer, and is compared with
+single targets only in cells that are not crowded. Sparse data needs no levels at all.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygrain.functions.geometry import box_distance, cells_around, distance, grid_cell, make_box, segment_distance
+from citygrain.operators.columns import stack
 from citygrain.operators.crowds import Crowds
 from citygrain.runtime import materialize, spread
 
-# The number of targets that a cell of the last level may hold.
+# The number of targets that a cell may hold without being crowded.
 LEAF_SIZE = 64
 _FINER = 4
 _MAX_DEPTH = 18
-_LEVELS_PER_JOB = 6
 _BROADCAST_CELLS = 100_000
 
+# Takes probes, the targets in their cells and the level, and gives the probes in their cells of the next level.
+_Step = Callable[[DataFrame, DataFrame, int], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Grids:
@@ -32,6 +36,7 @@ class _Grids:
 
     targets: DataFrame
     by: Sequence[str]
+    leaf_size: int
     side: float
     west: float = 0.0
     south: float = 0.0
@@ -43,36 +48,77 @@ class _Grids:
     def _target_cell(self, level: int) -> Column:
         return self.cell(F.col("tx"), F.col("ty"), level)
 
-    def _depth(self, leaf_size: int) -> int:
-        """The first level without a crowded cell. One job measures several levels, which is nearly always enough."""
-        for first in range(0, _MAX_DEPTH, _LEVELS_PER_JOB):
-            cells = F.array(*[self._target_cell(first + step) for step in range(_LEVELS_PER_JOB)])
-            counts = self.targets.select(*self.by, F.posexplode(cells)).groupBy(*self.by, "pos", "col").count()
-            (last_crowded,) = counts.where(F.col("count") > leaf_size).agg(F.coalesce(F.max("pos"), F.lit(-1))).first()
-            if last_crowded + 1 < _LEVELS_PER_JOB:
-                return first + last_crowded + 1
-        return _MAX_DEPTH
-
-    def _children(self, level: int, first_by: str) -> DataFrame:
+    def _filed(self, targets: DataFrame, level: int) -> DataFrame:
+        return targets.withColumn("cell", self._target_cell(level))
+
+    @property
+    def _keys(self) -> list[str]:
+        return [*self.by, "cell"]
+
+    @cached_property
+    def _depth(self) -> int:
+        """The number of top levels: those with a crowded cell and so few cells in all that they are broadcast."""
+        few = [level for level in range(_MAX_DEPTH) if self.top_cells * _FINER ** (2 * level + 2) <= _BROADCAST_CELLS]
+        if not few:
+            return 0
+        cells = F.array(*map(self._target_cell, few))
+        counts = self.targets.select(*self.by, F.posexplode(cells)).groupBy(*self.by, "pos", "col").count()
+        (depth,) = counts.where(F.col("count") > self.leaf_size).agg(F.coalesce(F.max("pos") + 1, F.lit(0))).first()
+        return depth
+
+    @cached_property
+    def _lower_levels(self) -> list[tuple[Crowds, DataFrame]]:
+        """The crowded cells of each level below the top ones, and the targets in those cells."""
+        levels, targets = [], self.targets
+        for level in range(self._depth, _MAX_DEPTH):
+            filed = self._filed(targets, level)
+            crowds = Crowds(filed, self._keys, self.leaf_size)
+            if crowds.is_empty():
+                break
+            targets = materialize(crowds.inside(filed).drop("cell"))
+            levels.append((crowds, targets))
+        return levels
+
+    def _children(self, targets: DataFrame, level: int, first_by: str) -> DataFrame:
         """Per occupied cell of the next level: its parent ``cell``, its targets' ``box`` and their first position."""
         cells = [self._target_cell(level).alias("cell"), self._target_cell(level + 1).alias("child")]
-        children = self.targets.groupBy(*self.by, *cells).agg(
+        children = targets.groupBy(*self.by, *cells).agg(
             make_box(F.min("box.west"), F.min("box.south"), F.max("box.east"), F.max("box.north")).alias("box"),
             F.min("target_id").alias("lowest_id"),
             F.min_by("tx", first_by).alias("tx"),
             F.min_by("ty", first_by).alias("ty"),
         )
-        most_cells = self.top_cells * _FINER ** (2 * level + 2)
-        return F.broadcast(children) if most_cells <= _BROADCAST_CELLS else children
+        return F.broadcast(children) if level < self._depth else children
+
+    def _pairs(self, probes: DataFrame, step: _Step, how: str) -> DataFrame:
+        """Join probes below the top levels to their cell's targets. Those in a crowded cell ``step`` down first."""
+        level, targets, pairs = self._depth, self.targets, []
+        for crowds, crowded_targets in self._lower_levels:
+            probes = materialize(probes)
+            pairs.append(crowds.outside(probes).join(crowds.outside(self._filed(targets, level)), self._keys, how))
+            probes = step(crowds.inside(probes), crowded_targets, level)
+            level, targets = level + 1, crowded_targets
+        return stack([*pairs, probes.join(self._filed(targets, level), self._keys, how)])
+
+    def neighbors(self, points: DataFrame, x: Column, y: Column) -> DataFrame:
+        """Pair each point with the targets of an uncrowded cell that holds ``x``, ``y``; with nulls if it is empty."""
+
+        def step(probes: DataFrame, _: DataFrame, level: int) -> DataFrame:
+            return probes.withColumn("cell", self.cell(x, y, level + 1))
+
+        return self._pairs(points.withColumn("cell", self.cell(x, y, self._depth)), step, "left")
 
-    def candidates(self, probes: DataFrame, first_by: str, promising: Column, leaf_size: int) -> DataFrame:
+    def candidates(self, probes: DataFrame, first_by: str, promising: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Lead ``probes`` from their top-level ``cell`` through ``promising`` cells; pair them with those targets."""
-        keys, carried = [*self.by, "cell"], [name for name in probes.columns if name != "cell"]
-        depth = self._depth(leaf_size)
-        for level in range(depth):
-            visits = probes.join(self._children(level, first_by), keys).withColumn("promising", promising)
-            probes = visits.where("promising").select(*carried, F.col("child").alias("cell"))
-        return probes.join(self.targets.withColumn("cell", self._target_cell(depth)), keys)
+        carried = [name for name in probes.columns if name != "cell"]
+
+        def step(probes: DataFrame, targets: DataFrame, level: int) -> DataFrame:
+            visits = probes.join(self._children(targets, level, first_by), self._keys)
+            return promising(visits).select(*carried, F.col("child").alias("cell"))
+
+        for level in range(self._depth):
+            probes = step(probes, self.targets, level)
+        return self._pairs(probes, step, "inner")
 
 
 def _to_target() -> Column:
@@ -89,7 +135,7 @@ def nearest(points: DataFrame, segments: DataFrame, tolerance: float, leaf_size:
 
     Segments are ``target_id``, ``x1``, ``y1``, ``x2``, ``y2``; equal ends make one a point. Targets within
     ``tolerance`` of the smallest distance tie, and the lowest id wins. Without segments, both values are null.
-    Points that share a position are searched for once.
+    Points that share a position are searched for once. They are read several times, so they should be stored.
     """
     ends = ("x1", "y1", "x2", "y2")
     box = make_box(F.least("x1", "x2"), F.least("y1", "y2"), F.greatest("x1", "x2"), F.greatest("y1", "y2"))
@@ -101,20 +147,27 @@ def nearest(points: DataFrame, segments: DataFrame, tolerance: float, leaf_size:
         return points.select("point_id", no_target.alias("target_id"), F.lit(None).cast("double").alias("distance"))
 
     side = 1.001 * max(east - west, north - south) or 1.0
-    grids = _Grids(targets, (), side, west, south, top_cells=1)
+    grids = _Grids(targets, (), leaf_size, side, west, south, top_cells=1)
     x = F.greatest(F.lit(west), F.least("x", F.lit(east)))
     y = F.greatest(F.lit(south), F.least("y", F.lit(north)))
+    # A point's reach is the distance to the closest target it has seen. It starts with those of its own cell, which
+    # rule out most other cells in the join, before a row for them is sorted or shuffled.
+    closest = F.min(_to_target())
+    reaches = grids.neighbors(points.select("x", "y").distinct(), x, y).groupBy("x", "y").agg(closest.alias("reach"))
+    in_reach = F.isnull("reach") | (_to_box() <= F.col("reach") + 2 * tolerance)
     # Spark would shuffle again for every window over doubles, so they are partitioned by a hash of the position.
-    positions = points.select("x", "y").distinct().withColumn("spot", F.xxhash64("x", "y"))
-    probes = spread(positions, "spot").withColumn("cell", grids.cell(x, y, 0))
-
-    of_point = Window.partitionBy(*positions.columns)
-    promising = _to_box() <= F.min(_to_target()).over(of_point) + 2 * tolerance
-    measured = grids.candidates(probes, "tx", promising, leaf_size).select(
-        *positions.columns, "target_id", segment_distance(F.col("x"), F.col("y"), F.struct(*ends)).alias("distance")
-    )
+    position = ("x", "y", "spot")
+    of_point = Window.partitionBy(*position)
+    probes = spread(reaches.withColumn("spot", F.xxhash64("x", "y")), "spot").withColumn("cell", grids.cell(x, y, 0))
+
+    def promising(visits: DataFrame) -> DataFrame:
+        return visits.where(in_reach).withColumn("reach", F.least("reach", closest.over(of_point))).where(in_reach)
+
+    near = grids.candidates(probes, "tx", promising).where(in_reach)
+    to_segment = segment_distance(F.col("x"), F.col("y"), F.struct(*ends))
+    measured = spread(near.select(*position, "target_id", to_segment.alias("distance")), "spot")
     tied = measured.withColumn("ties", F.col("distance") <= F.min("distance").over(of_point) + tolerance).where("ties")
-    found = tied.groupBy(*positions.columns).agg(*[F.min(name).alias(name) for name in ("target_id", "distance")])
+    found = tied.groupBy(*position).agg(*[F.min(name).alias(name) for name in ("target_id", "distance")])
     return points.select("point_id", "x", "y").join(found, ["x", "y"]).select("point_id", "target_id", "distance")
 
 
@@ -135,11 +188,14 @@ def lowest_within(
     in_small_cells = crowds.outside(probes).join(crowds.outside(targets), [*by, "cell"])
 
     sites = crowds.inside(targets).groupBy(*by, "tx", "ty").agg(F.min("target_id").alias("target_id"))
-    grids = _Grids(materialize(sites).withColumn("box", make_box(tx, ty, tx, ty)), by, side)
+    grids = _Grids(materialize(sites).withColumn("box", make_box(tx, ty, tx, ty)), by, leaf_size, side)
     lowest_id = F.col("lowest_id")
     found = F.min(F.when(_to_target() <= radius, lowest_id)).over(Window.partitionBy("point_id", *by))
-    promising = (_to_box() <= radius) & (lowest_id <= F.coalesce(found, lowest_id))
-    in_crowded_cells = grids.candidates(crowds.inside(probes), "target_id", promising, leaf_size).drop("box")
 
+    def promising(visits: DataFrame) -> DataFrame:
+        in_reach = visits.where(_to_box() <= radius)
+        return in_reach.withColumn("found", found).where(lowest_id <= F.coalesce("found", lowest_id))
+
+    in_crowded_cells = grids.candidates(crowds.inside(probes), "target_id", promising).drop("box")
     near = in_small_cells.unionByName(in_crowded_cells).where(_to_target() <= radius)
     return near.groupBy(*points.columns).agg(F.min("target_id").alias("target_id"))

@@ -73,6 +73,38 @@ def test_nearest_of_none_or_one(spark, segments, expected):
     assert_rows(nearest(as_table(spark, np.zeros((1, 2))), targets, 1e-6), [expected])
 
 
+@pytest.mark.parametrize("leaf_size", [1, 1000])
+def test_nearest_with_missing_values_repeated_rows_and_near_ties(spark, leaf_size):
+    sites = [(1, None, 0.0), (2, -5.0000005, 0.0), (3, 3.0, 4.0), (4, 3.0, 4.5), (5, 3.0, 4.0), (6, 900.0, 900.0)]
+    records = [(number, x, y, x, y) for number, x, y in sites]
+    segments = table(spark, "target_id long, x1 double, y1 double, x2 double, y2 double", records * 2)
+    points = [(1, 0.0, 0.0), (2, None, 0.0), (3, 3.0, 4.0), (3, 900.0, 5000.0), (None, 3.0, 5.0)]
+    points = table(spark, "point_id long, x double, y double", points * 2)
+    expected = [(1, 2, 5.0), (3, 3, 0.0), (3, 6, 4100.0), (None, 4, 0.5)]
+    assert_rows(nearest(points, segments, 1e-6, leaf_size), expected * 2)
+    assert_rows(nearest(points.limit(0), segments, 1e-6, leaf_size), [])
+
+
+@pytest.fixture
+def tiny_broadcasts(spark):
+    """Makes Spark shuffle a few thousand targets, as it would millions of them."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_nearest_moves_few_rows_per_point_among_dense_targets(spark, tiny_broadcasts):
+    random = np.random.default_rng(14)
+    # The outlier stretches the grids, so that the others are told apart only on levels too fine to broadcast.
+    points, sites = random.uniform(0, 100, (3000, 2)), np.vstack([random.uniform(0, 100, (3000, 2)), [[25000, 25000]]])
+    records = [(number, *site, *site) for number, site in enumerate(sites)]
+    segments = table(spark, "target_id long, x1 double, y1 double, x2 double, y2 double", records)
+    with moved_rows(spark) as moved:
+        found = nearest(as_table(spark, points), segments, 1e-6).toArrow()
+    assert_rows(found, [(number, int(row.argmin()), row.min()) for number, row in enumerate(distances(points, sites))])
+    assert moved["shuffled"] + moved["wrote"] < 25 * len(points)
+
+
 @pytest.mark.parametrize("leaf_size", [3, 1000])
 def test_lowest_target_within_a_radius(spark, leaf_size):
     points, targets = scattered(4), scattered(5)
